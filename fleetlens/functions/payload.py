@@ -43,6 +43,28 @@ _RAW_ENVELOPE = T.StructType([
 ])
 
 
+# A JSON number literal.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def _as_written(payload: Column, name: str, parsed: Column) -> Column:
+    """The member's text, with a fractional or exponent number given exactly as written.
+
+    The JSON reader hands numbers back re-printed (``60.190530`` becomes
+    ``60.19053``).  For those, the literal is taken from the raw payload:
+    the first ``"name": <number>`` directly inside the ``VP`` object, used
+    only when it has the same value as the parsed member (or both overflow),
+    so a look-alike elsewhere in the text can never be picked up.  Whole
+    numbers and strings are already exact and skip the extraction.
+    """
+    pattern = r'"VP"\s*:\s*\{[^{}]*?"' + name + r'"\s*:\s*(' + _NUMBER + r")\s*[,}]"
+    raw = F.regexp_extract(payload, pattern, 1)
+    raw_value, parsed_value = raw.try_cast("double"), parsed.try_cast("double")
+    same = (raw_value == parsed_value) | (F.abs(raw_value) == float("inf")) & parsed.startswith('"')
+    return (F.when(parsed.rlike("[.eEI]") & (raw != "") & F.coalesce(same, F.lit(False)), raw)
+            .otherwise(parsed))
+
+
 def decode(payload: Column) -> Column:
     """A struct of ``malformed``, ``vp_present`` and the six report texts.
 
@@ -61,6 +83,6 @@ def decode(payload: Column) -> Column:
                  | (corrupt & F.when(corrupt, reparsed[_CORRUPT].isNotNull() | reparsed.isNull())))
     vp = parsed["VP"]
     vp_present = ~malformed & ~corrupt & vp.isNotNull()
-    fields = {name: F.when(vp_present, vp[name]) for name in REPORT_FIELDS}
+    fields = {name: F.when(vp_present, _as_written(payload, name, vp[name])) for name in REPORT_FIELDS}
     return F.struct(malformed.alias("malformed"), vp_present.alias("vp_present"),
                     *[col.alias(name) for name, col in fields.items()])

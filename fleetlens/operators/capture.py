@@ -53,8 +53,8 @@ def capture_windows(validated: DataFrame, first_arrival, last_arrival) -> DataFr
     lo = F.greatest(F.col("start_us"), F.lit(int(first_arrival)))
     hi = F.least(F.col("end_us") - 1, F.lit(int(last_arrival)))
     windows = windows.where(lo <= hi)
-    bucket = F.explode(F.sequence(F.floor(lo / BUCKET_MICROS), F.floor(hi / BUCKET_MICROS)))
-    return windows.select("request_id", "start_us", "end_us", bucket.cast("long").alias("bucket"))
+    buckets = F.sequence(F.floor(lo / BUCKET_MICROS).cast("long"), F.floor(hi / BUCKET_MICROS).cast("long"))
+    return windows.select("request_id", "start_us", "end_us", F.explode(buckets).alias("bucket"))
 
 
 def _with_bucket(messages: DataFrame) -> DataFrame:

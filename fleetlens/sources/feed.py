@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.schemas import FEED_MESSAGES
+from fleetlens.sources.tables import parquet_stream
 
 
 def read_feed_messages(spark: SparkSession, path: str, streaming: bool = False,
@@ -21,10 +22,7 @@ def read_feed_messages(spark: SparkSession, path: str, streaming: bool = False,
     """Read landed messages with the fixed schema, as a batch or as a stream of new files."""
     if not streaming:
         return spark.read.schema(FEED_MESSAGES).parquet(path)
-    reader = spark.readStream.schema(FEED_MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return parquet_stream(spark, path, FEED_MESSAGES, max_files_per_trigger)
 
 
 def check_duration(duration_s) -> float:

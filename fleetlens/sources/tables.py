@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.schemas import TABLE_SCHEMAS
+from fleetlens.sources.snapshots import is_directory
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -24,13 +25,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files of a dataset, given as a folder of part files or one file.
+
+    A stream watches a folder; for a single-file dataset it watches the
+    file's folder and picks files by the dataset's name.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    folder, name = os.path.split(path.rstrip("/"))
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored table as a stream of files arriving in its folder."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    return parquet_stream(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name], max_files_per_trigger)
 
 
 def feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

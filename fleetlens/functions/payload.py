@@ -15,7 +15,7 @@ accepted: text after a complete top-level object is ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,3 +86,24 @@ def decode(payload: Column) -> Column:
     fields = {name: F.when(vp_present, _as_written(payload, name, vp[name])) for name in REPORT_FIELDS}
     return F.struct(malformed.alias("malformed"), vp_present.alias("vp_present"),
                     *[col.alias(name) for name, col in fields.items()])
+
+
+def with_decoded(messages: DataFrame, name: str = "decoded") -> DataFrame:
+    """Add the :func:`decode` struct of each message's payload as column ``name``.
+
+    The struct is produced by a one-element ``explode``.  Catalyst does not
+    push filters through a generator, so a later filter on a report field
+    reads the decoded column instead of being rewritten into a fresh JSON
+    parse for every field it mentions.  Inputs with fewer partitions than the
+    session's parallelism (a single small file, say) are first spread
+    round-robin over the cores, since parsing dominates the cost; inputs that
+    already have enough partitions are left as they are.
+    """
+    if not messages.isStreaming:
+        target = messages.sparkSession.sparkContext.defaultParallelism
+        if messages.rdd.getNumPartitions() < target:
+            messages = messages.repartition(target)
+    # The struct is built in a projection (which shares the one JSON parse
+    # among all fields) and only then passed through the generator.
+    staged = messages.withColumn("__decoded", decode(F.col("payload")))
+    return staged.withColumn(name, F.explode(F.array(F.col("__decoded")))).drop("__decoded")

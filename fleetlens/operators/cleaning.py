@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.geodesy import valid_point
 from fleetlens.functions.parsing import finite, report_time, strict_double, utc_date
-from fleetlens.functions.payload import decode
+from fleetlens.functions.payload import with_decoded
 from fleetlens.schemas import POSITION_COLUMNS, REPORT_FIELDS
 
 JOURNEY_TOPIC = "/hfp/v2/journey/ongoing/vp"
@@ -46,7 +46,7 @@ def filter_journey_topic(messages: DataFrame, prefix: str = JOURNEY_TOPIC) -> Da
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """One row per message: id, ``malformed``, ``vp_present`` and the six report texts."""
-    return messages.select("id", decode(F.col("payload")).alias("d")).select("id", "d.*")
+    return with_decoded(messages.select("id", "payload"), "d").select("id", "d.*")
 
 
 def _complete() -> Column:
@@ -109,8 +109,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     included once) and ``reason``, null for an accepted report.  Topic
     filtering is left to the caller.
     """
-    d = decode(F.col("payload"))
-    decoded = messages.withColumn("__d", d)
+    decoded = with_decoded(messages, "__d")
     cols = {name: F.col("__d")[name] for name in REPORT_FIELDS}
     malformed, vp_present = F.col("__d")["malformed"], F.col("__d")["vp_present"]
     complete = ~malformed & vp_present

@@ -108,16 +108,23 @@ def _cells(points: DataFrame, radius_m: float, cell_deg: float) -> DataFrame:
             .withColumn("lat_lo", lat_lo).withColumn("lat_hi", lat_hi))
 
 
-def _ranked_within(history: DataFrame, pending: DataFrame, radius_m: float, by_vehicle: bool,
-                   limit: int) -> DataFrame:
-    """Per pending point, its nearest reports (or vehicles) within the radius, ranked."""
+def _ranked_within(history: DataFrame, pending: DataFrame, radius_m: float, by_vehicle: bool):
+    """Per pending point, its nearest reports (or vehicles) within the radius, ranked.
+
+    Returns None when no point is pending.  One small aggregate over the
+    cell list gives the latitude range to scan, the largest n (the literal
+    limit of the ranking) and the size that decides the broadcast.
+    """
     cell_deg = max(math.degrees(1.01 * radius_m / MIN_CURVATURE_RADIUS), 1e-4)
     cells = _cells(pending, radius_m, cell_deg)
-    bounds = cells.agg(F.min("lat_lo"), F.max("lat_hi")).first()
+    stats = cells.agg(F.count(F.lit(1)).alias("rows"), F.min("lat_lo").alias("lo"),
+                      F.max("lat_hi").alias("hi"), F.max("n").alias("n")).first()
+    if not stats["rows"]:
+        return None
     cells = cells.select("plat", "plon", "cy", "cx")
-    if cells.count() <= BROADCAST_CELLS_MAX:
+    if stats["rows"] <= BROADCAST_CELLS_MAX:
         cells = F.broadcast(cells)
-    near = history.where(F.col("latitude").between(float(bounds[0]), float(bounds[1])))
+    near = history.where(F.col("latitude").between(float(stats["lo"]), float(stats["hi"])))
     near = near.withColumns({"cy": F.floor(F.col("latitude") / F.lit(cell_deg)).cast("long"),
                              "cx": F.floor(F.col("longitude") / F.lit(cell_deg)).cast("long")})
     pairs = with_geodesic_distance(near.join(cells, ["cy", "cx"]), F.col("latitude"), F.col("longitude"),
@@ -128,7 +135,7 @@ def _ranked_within(history: DataFrame, pending: DataFrame, radius_m: float, by_v
         per_vehicle = Window.partitionBy("plat", "plon", "vehicle_number").orderBy(*order)
         pairs = pairs.withColumn("__v", F.row_number().over(per_vehicle)).where(F.col("__v") == 1).drop("__v")
     per_point = Window.partitionBy("plat", "plon").orderBy(*order)
-    return pairs.withColumn("rank", F.row_number().over(per_point)).where(F.col("rank") <= limit)
+    return pairs.withColumn("rank", F.row_number().over(per_point)).where(F.col("rank") <= int(stats["n"]))
 
 
 def _fill_without_position(history: DataFrame, short: DataFrame, by_vehicle: bool) -> DataFrame:
@@ -167,17 +174,16 @@ def nearest_for_points(points: DataFrame, history: DataFrame, by_vehicle: bool =
     valid_rows = rows.where(valid_point(F.col("latitude"), F.col("longitude")))
     pending = points.select("plat", "plon", F.col("n").cast("long").alias("n")).checkpoint()
     parts = []
-    counts = None
     for radius in SEARCH_RADII_M:
-        limit = pending.agg(F.max("n")).first()[0]
-        if limit is None:
+        ranked = _ranked_within(valid_rows, pending, radius, by_vehicle)
+        if ranked is None:
             break
-        ranked = _ranked_within(valid_rows, pending, radius, by_vehicle, int(limit)).checkpoint()
+        ranked = ranked.checkpoint()
         counts = ranked.groupBy("plat", "plon").agg(F.count(F.lit(1)).alias("found"))
-        status = pending.join(counts, ["plat", "plon"], "left").fillna(0, ["found"])
+        status = pending.join(counts, ["plat", "plon"], "left").fillna(0, ["found"]).checkpoint()
         done = status.where(F.col("found") >= F.col("n")).select("plat", "plon", "n")
         parts.append(ranked.join(done, ["plat", "plon"]).where(F.col("rank") <= F.col("n")).drop("n"))
-        pending = status.where(F.col("found") < F.col("n")).select("plat", "plon", "n").checkpoint()
+        pending = status.where(F.col("found") < F.col("n")).select("plat", "plon", "n")
         if radius == SEARCH_RADII_M[-1]:
             short = status.where(F.col("found") < F.col("n"))
             parts.append(ranked.join(short.select("plat", "plon"), ["plat", "plon"]))

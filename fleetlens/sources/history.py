@@ -31,6 +31,10 @@ def with_event_date(positions: DataFrame) -> DataFrame:
 def append_positions(positions: DataFrame, root: str, batch_id: int) -> None:
     """Append one batch of positions below ``root``, replacing an earlier copy of the same batch."""
     rows = with_event_date(positions.select(*POSITION_COLUMNS)).withColumn("batch", F.lit(int(batch_id)))
+    # Sorting each task's rows by date, route and latitude before writing keeps
+    # Parquet row groups narrow in those columns, so route lists and geofence
+    # boxes skip most row groups when the history is scanned.
+    rows = rows.sortWithinPartitions("event_date", "batch", "route_number", "latitude")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date", "batch").parquet(root))
 

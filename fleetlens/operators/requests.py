@@ -173,23 +173,31 @@ def nearest_for_points(points: DataFrame, history: DataFrame, by_vehicle: bool =
     rows = history.select("id", *RESULT_COLUMNS[:-1])
     valid_rows = rows.where(valid_point(F.col("latitude"), F.col("longitude")))
     pending = points.select("plat", "plon", F.col("n").cast("long").alias("n")).checkpoint()
+    # A point that wants at least as many reports (or vehicles) as have a
+    # valid position needs all of them; it skips the narrower rounds.
+    units = valid_rows.select("vehicle_number").distinct() if by_vehicle else valid_rows
+    available = units.count()
     parts = []
     for radius in SEARCH_RADII_M:
-        ranked = _ranked_within(valid_rows, pending, radius, by_vehicle)
+        final = radius == SEARCH_RADII_M[-1]
+        active = pending if final else pending.where(F.col("n") < available)
+        ranked = _ranked_within(valid_rows, active, radius, by_vehicle)
         if ranked is None:
-            break
+            continue
         ranked = ranked.checkpoint()
         counts = ranked.groupBy("plat", "plon").agg(F.count(F.lit(1)).alias("found"))
-        status = pending.join(counts, ["plat", "plon"], "left").fillna(0, ["found"]).checkpoint()
+        status = active.join(counts, ["plat", "plon"], "left").fillna(0, ["found"]).checkpoint()
         done = status.where(F.col("found") >= F.col("n")).select("plat", "plon", "n")
         parts.append(ranked.join(done, ["plat", "plon"]).where(F.col("rank") <= F.col("n")).drop("n"))
-        pending = status.where(F.col("found") < F.col("n")).select("plat", "plon", "n")
-        if radius == SEARCH_RADII_M[-1]:
+        if final:
             short = status.where(F.col("found") < F.col("n"))
             parts.append(ranked.join(short.select("plat", "plon"), ["plat", "plon"]))
             filled = _fill_without_position(rows, short, by_vehicle)
             if filled is not None:
                 parts.append(filled)
+        else:
+            pending = (status.where(F.col("found") < F.col("n")).select("plat", "plon", "n")
+                       .unionByName(pending.where(F.col("n") >= available)))
     columns = ["plat", "plon", "rank"] + RESULT_COLUMNS
     if not parts:
         return spark.createDataFrame([], NEAREST_SCHEMA)

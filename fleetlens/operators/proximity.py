@@ -6,9 +6,11 @@ after every number, then the smaller report id.
 
 Plans, for one query point:
 
-* :func:`closest_positions` is a projection followed by ``orderBy(...).limit(n)``,
-  which Spark runs as a per-partition top-n heap (``TakeOrderedAndProject``):
-  one pass over the history, no shuffle.
+* :func:`closest_positions` and :func:`closest_vehicles` search outward from
+  the point in rounds of growing radius (``operators.nearest``): the first
+  round reads only the reports inside a small box, which reaches the Parquet
+  scan as range filters, and the answer is exact once n reports or vehicles
+  lie within the radius.
 * :func:`closest_approach` ranks each vehicle's reports with ``row_number``;
   Spark inserts a partial ``WindowGroupLimit`` before the shuffle, so each map
   task ships at most one row per vehicle and a vehicle holding a large share
@@ -26,13 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geodesy import box_filter, check_point, radius_box, with_geodesic_distance
+from fleetlens.operators.nearest import RESULT_COLUMNS, nearest_for_points
 
 DEFAULT_N = 3
-RESULT_COLUMNS = ["route_number", "vehicle_number", "speed", "latitude", "longitude", "distance"]
-
-# Above this many rows a top-n is no longer kept as an in-memory heap per
-# task; see :func:`ordered_top`.
-HEAP_TOP_N_MAX = 100_000
 
 
 def resolve_n(n) -> int:
@@ -74,19 +72,12 @@ def within_radius(positions: DataFrame, *, latitude, longitude, radius_m: float
             .where(F.col("distance") <= radius_m))
 
 
-def ordered_top(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ``order``.
-
-    Small n uses Spark's per-task top-n heap.  For large n the heap would
-    hold n rows in every task, so the rows are first cut to those whose
-    count allows it: when n covers the whole input the result is simply the
-    sorted input, with no limit at all.
-    """
-    if n <= HEAP_TOP_N_MAX:
-        return df.orderBy(*order).limit(n)
-    if n >= df.count():
-        return df.orderBy(*order)
-    return df.orderBy(*order).limit(n)
+def _nearest(positions: DataFrame, latitude, longitude, n, key) -> DataFrame:
+    lat, lon = check_point(latitude, longitude)
+    n = resolve_n(n)
+    point = positions.sparkSession.createDataFrame([(lat, lon, n)], "plat double, plon double, n long")
+    ranked = nearest_for_points(point, positions, key=key)
+    return ranked.orderBy("rank").select(*RESULT_COLUMNS)
 
 
 def closest_positions(positions: DataFrame, *, latitude, longitude, n=DEFAULT_N) -> DataFrame:
@@ -95,10 +86,7 @@ def closest_positions(positions: DataFrame, *, latitude, longitude, n=DEFAULT_N)
     Stored duplicates are separate reports, so a vehicle may appear more than
     once.
     """
-    n = resolve_n(n)
-    ranked = with_distance(positions.select("id", *RESULT_COLUMNS[:-1]), latitude=latitude,
-                           longitude=longitude)
-    return ordered_top(ranked, nearest_order(), n).select(*RESULT_COLUMNS)
+    return _nearest(positions, latitude, longitude, n, key=None)
 
 
 def closest_positions_in_window(positions: DataFrame, *, latitude, longitude, start, end,
@@ -127,10 +115,7 @@ def closest_approach(positions: DataFrame, *, latitude, longitude,
 def closest_vehicles(positions: DataFrame, *, latitude, longitude, n=DEFAULT_N,
                      key: Sequence[str] = ("vehicle_number",)) -> DataFrame:
     """The n vehicles that ever came nearest the point, each at its nearest report."""
-    n = resolve_n(n)
-    nearest = closest_approach(positions.select("id", *RESULT_COLUMNS[:-1]),
-                               latitude=latitude, longitude=longitude, key=key)
-    return ordered_top(nearest, nearest_order(), n).select(*RESULT_COLUMNS)
+    return _nearest(positions, latitude, longitude, n, key=tuple(key))
 
 
 def closest_route_vehicles(positions: DataFrame, *, latitude, longitude, n=DEFAULT_N) -> DataFrame:

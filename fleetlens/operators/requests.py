@@ -6,56 +6,26 @@ then answers all valid requests of one kind at once, as a distributed
 spatial search rather than one scan of the history per request and without
 pairing every request with every report:
 
-1. Requests are reduced to distinct points, each with the largest count
-   asked there; requests with equal point and count get equal answers, and
-   a point asked for by many requests is searched once.
-2. The search runs in rounds of growing radius (500 m, 4 km, 32 km, ...,
-   finally the whole Earth).  In each round the history is bucketed into a
-   latitude/longitude grid whose cell size follows the radius, every pending
-   point lists the cells covering a conservative box around it, and an
-   equi-join on the cell pairs points with nearby reports only.  Exact
-   geodesic distances are computed for those pairs and cut at the radius.
-3. A point is finished once it has at least n reports (or n distinct
-   vehicles) within the radius: nothing outside the radius can be nearer,
-   so its top n is exact.  Points not yet finished go to the next round.
-4. Points still short after the whole-Earth round asked for more reports or
-   vehicles than have a valid position; their lists are completed with
-   reports that have no valid position, by smaller id, which is where the
-   order puts null distances.
-
-Each round ranks candidates with ``row_number`` under a literal limit, so
-Spark keeps at most n rows per point in every map task before the shuffle;
-a point with millions of reports nearby still moves only n rows per task.
-Round results are checkpointed to keep the plan short.
+Requests are first reduced to distinct points, each with the largest count
+asked there: requests with equal point and count get equal answers, and a
+point asked for by many requests is searched once.  The search itself is
+:func:`fleetlens.operators.nearest.nearest_for_points`.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.config import checkpoint_root
-from fleetlens.functions.geodesy import MIN_CURVATURE_RADIUS, valid_point, with_geodesic_distance
+from fleetlens.functions.geodesy import valid_point
 from fleetlens.functions.parsing import integer_prefix, strict_double
-from fleetlens.operators.proximity import DEFAULT_N, RESULT_COLUMNS
-from fleetlens.operators.ranking import with_global_position
-
-# Search radii in metres; the last one exceeds any distance on the Earth.
-SEARCH_RADII_M = (500.0, 4_000.0, 32_000.0, 256_000.0, 2_048_000.0, 20_100_000.0)
-
-# Cell lists up to this many rows are broadcast to the history scan;
-# beyond it both sides are shuffled on the cell.
-BROADCAST_CELLS_MAX = 2_000_000
+from fleetlens.operators.nearest import RESULT_COLUMNS, nearest_for_points
+from fleetlens.operators.proximity import DEFAULT_N
 
 INT_MAX = 2 ** 31 - 1
 
 ANSWER_COLUMNS = ["request_id", "rank"] + RESULT_COLUMNS
 
-NEAREST_SCHEMA = ("plat double, plon double, rank int, route_number string, vehicle_number string, "
-                  "speed double, latitude double, longitude double, distance double")
-
 
 def _strip(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
@@ -86,127 +56,6 @@ def validate_proximity_requests(requests: DataFrame) -> DataFrame:
         error.alias("error"))
 
 
-def _cells(points: DataFrame, radius_m: float, cell_deg: float) -> DataFrame:
-    """Grid cells covering a conservative box of ``radius_m`` around each point."""
-    dlat = 1.01 * radius_m / MIN_CURVATURE_RADIUS
-    lat_r = F.radians(F.col("plat"))
-    lat_lo = F.greatest(F.degrees(lat_r - dlat), F.lit(-90.0))
-    lat_hi = F.least(F.degrees(lat_r + dlat), F.lit(90.0))
-    polar = F.abs(lat_r) + dlat >= math.pi / 2 - 1e-9
-    dlon = F.degrees(F.lit(dlat) / F.cos(F.abs(lat_r) + dlat))
-    lon_lo, lon_hi = F.col("plon") - dlon, F.col("plon") + dlon
-    whole = polar | (lon_lo < -180.0) | (lon_hi > 180.0)
-
-    def cell(value: Column) -> Column:
-        return F.floor(value / F.lit(cell_deg)).cast("long")
-
-    lon_from = F.when(whole, cell(F.lit(-180.0))).otherwise(cell(lon_lo))
-    lon_to = F.when(whole, cell(F.lit(180.0))).otherwise(cell(lon_hi))
-    return (points
-            .withColumn("cy", F.explode(F.sequence(cell(lat_lo), cell(lat_hi))))
-            .withColumn("cx", F.explode(F.sequence(lon_from, lon_to)))
-            .withColumn("lat_lo", lat_lo).withColumn("lat_hi", lat_hi))
-
-
-def _ranked_within(history: DataFrame, pending: DataFrame, radius_m: float, by_vehicle: bool):
-    """Per pending point, its nearest reports (or vehicles) within the radius, ranked.
-
-    Returns None when no point is pending.  One small aggregate over the
-    cell list gives the latitude range to scan, the largest n (the literal
-    limit of the ranking) and the size that decides the broadcast.
-    """
-    cell_deg = max(math.degrees(1.01 * radius_m / MIN_CURVATURE_RADIUS), 1e-4)
-    cells = _cells(pending, radius_m, cell_deg)
-    stats = cells.agg(F.count(F.lit(1)).alias("rows"), F.min("lat_lo").alias("lo"),
-                      F.max("lat_hi").alias("hi"), F.max("n").alias("n")).first()
-    if not stats["rows"]:
-        return None
-    cells = cells.select("plat", "plon", "cy", "cx")
-    if stats["rows"] <= BROADCAST_CELLS_MAX:
-        cells = F.broadcast(cells)
-    near = history.where(F.col("latitude").between(float(stats["lo"]), float(stats["hi"])))
-    near = near.withColumns({"cy": F.floor(F.col("latitude") / F.lit(cell_deg)).cast("long"),
-                             "cx": F.floor(F.col("longitude") / F.lit(cell_deg)).cast("long")})
-    pairs = with_geodesic_distance(near.join(cells, ["cy", "cx"]), F.col("latitude"), F.col("longitude"),
-                                   F.col("plat"), F.col("plon"))
-    pairs = pairs.where(F.col("distance") <= radius_m).drop("cy", "cx")
-    order = [F.col("distance").asc(), F.col("id").asc()]
-    if by_vehicle:
-        per_vehicle = Window.partitionBy("plat", "plon", "vehicle_number").orderBy(*order)
-        pairs = pairs.withColumn("__v", F.row_number().over(per_vehicle)).where(F.col("__v") == 1).drop("__v")
-    per_point = Window.partitionBy("plat", "plon").orderBy(*order)
-    return pairs.withColumn("rank", F.row_number().over(per_point)).where(F.col("rank") <= int(stats["n"]))
-
-
-def _fill_without_position(history: DataFrame, short: DataFrame, by_vehicle: bool) -> DataFrame:
-    """Complete the lists of points that found fewer than n: reports with no valid position, by id."""
-    no_point = ~F.coalesce(valid_point(F.col("latitude"), F.col("longitude")), F.lit(False))
-    if by_vehicle:
-        flags = history.withColumn("__bad", no_point)
-        w = Window.partitionBy("vehicle_number").orderBy(F.col("__bad").asc(), F.col("id").asc())
-        firsts = flags.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1)
-        candidates = firsts.where(F.col("__bad")).drop("__bad", "__r")
-    else:
-        candidates = history.where(no_point)
-    available = candidates.count()
-    need = short.withColumn("need", F.least(F.col("n") - F.col("found"), F.lit(available)))
-    most = need.agg(F.max("need")).first()[0] or 0
-    if most <= 0:
-        return None
-    top = candidates.orderBy("id").limit(most) if most <= 100_000 else candidates
-    numbered = with_global_position(top.select("id", *RESULT_COLUMNS[:-1]), [F.col("id").asc()], "__pos")
-    numbered = numbered.where(F.col("__pos") <= most)
-    slots = need.where(F.col("need") > 0).select(
-        "plat", "plon", "found", F.explode(F.sequence(F.lit(1), F.col("need").cast("long"))).alias("__pos"))
-    filled = slots.join(numbered, "__pos")
-    return filled.select("plat", "plon", (F.col("found") + F.col("__pos")).cast("int").alias("rank"),
-                         *RESULT_COLUMNS[:-1], F.lit(None).cast("double").alias("distance"))
-
-
-def nearest_for_points(points: DataFrame, history: DataFrame, by_vehicle: bool = False) -> DataFrame:
-    """For each distinct (plat, plon) with count n: its n nearest reports or vehicles, ranked from 1.
-
-    Output: plat, plon, rank and the result columns of the ranked report.
-    """
-    spark = points.sparkSession
-    checkpoint_root(spark)
-    rows = history.select("id", *RESULT_COLUMNS[:-1])
-    valid_rows = rows.where(valid_point(F.col("latitude"), F.col("longitude")))
-    pending = points.select("plat", "plon", F.col("n").cast("long").alias("n")).checkpoint()
-    # A point that wants at least as many reports (or vehicles) as have a
-    # valid position needs all of them; it skips the narrower rounds.
-    units = valid_rows.select("vehicle_number").distinct() if by_vehicle else valid_rows
-    available = units.count()
-    parts = []
-    for radius in SEARCH_RADII_M:
-        final = radius == SEARCH_RADII_M[-1]
-        active = pending if final else pending.where(F.col("n") < available)
-        ranked = _ranked_within(valid_rows, active, radius, by_vehicle)
-        if ranked is None:
-            continue
-        ranked = ranked.checkpoint()
-        counts = ranked.groupBy("plat", "plon").agg(F.count(F.lit(1)).alias("found"))
-        status = active.join(counts, ["plat", "plon"], "left").fillna(0, ["found"]).checkpoint()
-        done = status.where(F.col("found") >= F.col("n")).select("plat", "plon", "n")
-        parts.append(ranked.join(done, ["plat", "plon"]).where(F.col("rank") <= F.col("n")).drop("n"))
-        if final:
-            short = status.where(F.col("found") < F.col("n"))
-            parts.append(ranked.join(short.select("plat", "plon"), ["plat", "plon"]))
-            filled = _fill_without_position(rows, short, by_vehicle)
-            if filled is not None:
-                parts.append(filled)
-        else:
-            pending = (status.where(F.col("found") < F.col("n")).select("plat", "plon", "n")
-                       .unionByName(pending.where(F.col("n") >= available)))
-    columns = ["plat", "plon", "rank"] + RESULT_COLUMNS
-    if not parts:
-        return spark.createDataFrame([], NEAREST_SCHEMA)
-    result = parts[0].select(*columns)
-    for part in parts[1:]:
-        result = result.unionByName(part.select(*columns))
-    return result
-
-
 def answer_requests(validated: DataFrame, history: DataFrame, endpoint: str) -> DataFrame:
     """Answers to valid requests of one endpoint: one row per request and rank.
 
@@ -219,6 +68,6 @@ def answer_requests(validated: DataFrame, history: DataFrame, endpoint: str) ->
     asked = validated.where((F.col("endpoint") == endpoint) & F.col("error").isNull())
     asked = asked.select("request_id", F.col("latitude").alias("plat"), F.col("longitude").alias("plon"), "n")
     points = asked.groupBy("plat", "plon").agg(F.max("n").alias("n"))
-    ranked = nearest_for_points(points, history, by_vehicle=(endpoint == "unique-closest"))
+    ranked = nearest_for_points(points, history, key=("vehicle_number",) if endpoint == "unique-closest" else None)
     answers = asked.join(ranked, ["plat", "plon"]).where(F.col("rank") <= F.col("n"))
     return answers.select("request_id", F.col("rank").cast("int").alias("rank"), *RESULT_COLUMNS)

@@ -74,7 +74,10 @@ def test_window_equals_all_history_without_null_times(spark, sf001):
     assert inside.collect() == plain.collect()
 
 
-def test_single_point_top_n_has_no_shuffle(spark, sf001):
-    plan = prox.closest_positions(position_history(spark, sf001), latitude=LAT, longitude=LON)._jdf \
-        .queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+def test_single_point_search_starts_with_a_pushed_box(spark, sf001):
+    from fleetlens.operators import nearest
+    point = spark.createDataFrame([(LAT, LON, 3)], "plat double, plon double, n long")
+    ranked = nearest._ranked_within(position_history(spark, sf001), point, 500.0, None)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(latitude,60.17" in plan
+    assert "BroadcastHashJoin" in plan

@@ -81,7 +81,8 @@ def with_geodesic_distance(df: DataFrame, lat1, lon1, lat2, lon2, out: str = "di
     constant point is folded into literals.  The distance is null unless
     both points are valid (see :func:`valid_point`).
 
-    Every intermediate value is its own column, computed once per row.  The
+    Each iteration is three projections; values used more than once within one
+    are computed once by the generated code.  The
     result passes through a one-element ``explode``: Catalyst does not push
     filters through a generator, so a later ``distance <= r`` is evaluated on
     the finished column instead of being rewritten, alias by alias, into the
@@ -103,14 +104,14 @@ def with_geodesic_distance(df: DataFrame, lat1, lon1, lat2, lon2, out: str = "di
     df = put(df, lam=c("L"))
     su1, cu1, su2, cu2 = c("su1"), c("cu1"), c("su2"), c("cu2")
     for step in range(iterations + 1):
-        df = put(df, sl=F.sin(c("lam")), cl=F.cos(c("lam")))
-        a = cu2 * c("sl")
-        b = cu1 * su2 - su1 * cu2 * c("cl")
-        df = put(df, ss=F.sqrt(a * a + b * b), cs=su1 * su2 + cu1 * cu2 * c("cl"))
-        df = put(df, sig=F.atan2(c("ss"), c("cs")),
-                 sa=F.when(c("ss") == 0, F.lit(0.0)).otherwise(cu1 * cu2 * c("sl") / c("ss")))
-        df = put(df, c2a=1 - c("sa") * c("sa"))
-        df = put(df, c2sm=F.when(c("c2a") == 0, F.lit(0.0)).otherwise(c("cs") - 2 * su1 * su2 / c("c2a")))
+        sl, cl = F.sin(c("lam")), F.cos(c("lam"))
+        a = cu2 * sl
+        b = cu1 * su2 - su1 * cu2 * cl
+        df = put(df, sl=sl, ss=F.sqrt(a * a + b * b), cs=su1 * su2 + cu1 * cu2 * cl)
+        sa = F.when(c("ss") == 0, F.lit(0.0)).otherwise(cu1 * cu2 * c("sl") / c("ss"))
+        c2a = 1 - sa * sa
+        df = put(df, sig=F.atan2(c("ss"), c("cs")), sa=sa, c2a=c2a,
+                 c2sm=F.when(c2a == 0, F.lit(0.0)).otherwise(c("cs") - 2 * su1 * su2 / c2a))
         if step < iterations:
             k = WGS84_F / 16 * c("c2a") * (4 + WGS84_F * (4 - 3 * c("c2a")))
             df = put(df, lam=c("L") + (1 - k) * WGS84_F * c("sa") * (

@@ -132,22 +132,23 @@ def _fill_without_position(history: DataFrame, short: DataFrame, key) -> DataFra
                          *RESULT_COLUMNS[:-1], F.lit(None).cast("double").alias("distance"))
 
 
-def nearest_for_points(points: DataFrame, history: DataFrame, key=None) -> DataFrame:
+def nearest_for_points(points: DataFrame, history: DataFrame, key=None, largest_n: int | None = None) -> DataFrame:
     """For each distinct (plat, plon) with count n: its n nearest reports, ranked from 1.
 
     With ``key`` (a tuple of columns such as ``("vehicle_number",)``) the n
     nearest distinct vehicles instead, each at its nearest report.  Output:
     plat, plon, rank and the result columns of the ranked report.
+    ``largest_n``, when the caller knows it, saves a pass over ``points``.
     """
     spark = points.sparkSession
     checkpoint_root(spark)
     rows = history.select("id", *RESULT_COLUMNS[:-1])
     valid_rows = rows.where(valid_point(F.col("latitude"), F.col("longitude")))
-    pending = points.select("plat", "plon", F.col("n").cast("long").alias("n")).checkpoint()
+    pending = points.select("plat", "plon", F.col("n").cast("long").alias("n"))
     # A point that wants at least as many reports (or vehicles) as have a
     # valid position needs all of them and skips the narrower rounds.  The
     # count is a scan of its own, so it is made only for very large n.
-    largest = pending.agg(F.max("n")).first()[0] or 0
+    largest = largest_n if largest_n is not None else (pending.agg(F.max("n")).first()[0] or 0)
     available = largest + 1
     if largest > COUNT_BEFORE_SEARCH_N:
         units = valid_rows.select(*key).distinct() if key else valid_rows

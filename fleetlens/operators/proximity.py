@@ -76,7 +76,7 @@ def _nearest(positions: DataFrame, latitude, longitude, n, key) -> DataFrame:
     lat, lon = check_point(latitude, longitude)
     n = resolve_n(n)
     point = positions.sparkSession.createDataFrame([(lat, lon, n)], "plat double, plon double, n long")
-    ranked = nearest_for_points(point, positions, key=key)
+    ranked = nearest_for_points(point, positions, key=key, largest_n=n)
     return ranked.orderBy("rank").select(*RESULT_COLUMNS)
 
 

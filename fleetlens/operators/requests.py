@@ -67,7 +67,7 @@ def answer_requests(validated: DataFrame, history: DataFrame, endpoint: str) ->
         raise ValueError("endpoint must be 'closest' or 'unique-closest'")
     asked = validated.where((F.col("endpoint") == endpoint) & F.col("error").isNull())
     asked = asked.select("request_id", F.col("latitude").alias("plat"), F.col("longitude").alias("plon"), "n")
-    points = asked.groupBy("plat", "plon").agg(F.max("n").alias("n"))
+    points = asked.groupBy("plat", "plon").agg(F.max("n").alias("n")).checkpoint()
     ranked = nearest_for_points(points, history, key=("vehicle_number",) if endpoint == "unique-closest" else None)
     answers = asked.join(ranked, ["plat", "plon"]).where(F.col("rank") <= F.col("n"))
     return answers.select("request_id", F.col("rank").cast("int").alias("rank"), *RESULT_COLUMNS)

@@ -22,7 +22,9 @@ from fleetlens.sources.feed import read_feed_messages
 from fleetlens.sources.tables import read_table_stream, route_summary, table_path
 from fleetlens.streaming import queries
 
-FILES_PER_TRIGGER = 1
+# Files per micro-batch when replaying landed files; a stream that is kept
+# running picks up new files at the same pace.
+FILES_PER_TRIGGER = 64
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

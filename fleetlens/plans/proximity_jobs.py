@@ -72,6 +72,42 @@ LIMIT {DEFAULT_N}
 """
 
 
+_DECIMAL_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+VALIDATED_REQUESTS_SQL = f"""
+WITH t AS (
+  SELECT request_id, endpoint, latitude AS lat_text, longitude AS lon_text,
+         regexp_replace(latitude, '^\\s+|\\s+$', '', 'g') AS lat_s,
+         regexp_replace(longitude, '^\\s+|\\s+$', '', 'g') AS lon_s,
+         nullif(regexp_extract(n, '^\\s*([+-]?[0-9]+)', 1), '') AS n_s
+  FROM proximity_requests),
+v AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(lat_s, '{_DECIMAL_RE}') THEN TRY_CAST(lat_s AS DOUBLE) END AS lat_v,
+         CASE WHEN regexp_full_match(lon_s, '{_DECIMAL_RE}') THEN TRY_CAST(lon_s AS DOUBLE) END AS lon_v,
+         CASE WHEN n_s IS NULL THEN NULL
+              ELSE coalesce(TRY_CAST(n_s AS BIGINT),
+                            CASE WHEN starts_with(n_s, '-') THEN -9223372036854775808
+                                 ELSE 9223372036854775807 END) END AS n_p
+  FROM t),
+e AS (
+  SELECT *,
+         CASE WHEN n_p IS NULL OR n_p = 0 THEN 3 ELSE n_p END AS n_v,
+         CASE WHEN lat_text IS NULL OR lon_text IS NULL THEN 'missing_coordinates'
+              WHEN NOT coalesce(isfinite(lat_v) AND isfinite(lon_v) AND lat_v BETWEEN -90 AND 90
+                                AND lon_v BETWEEN -180 AND 180, false) THEN 'bad_coordinates'
+              WHEN (CASE WHEN n_p IS NULL OR n_p = 0 THEN 3 ELSE n_p END) < 0 THEN 'bad_n'
+         END AS error
+  FROM v)
+SELECT request_id, endpoint,
+       CASE WHEN error IS NULL THEN lat_v END AS latitude,
+       CASE WHEN error IS NULL THEN lon_v END AS longitude,
+       CASE WHEN error IS NULL THEN CAST(least(n_v, 2147483647) AS INTEGER) END AS n,
+       error
+FROM e
+"""
+
+
 def _office():
     return {"latitude": OFFICE_LATITUDE, "longitude": OFFICE_LONGITUDE}
 

@@ -4,7 +4,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-import reference_rules as rr
+import row_rules as rr
 from fleetlens.operators import cleaning
 from fleetlens.sources.tables import feed_messages, position_history
 from golden import DIRTY

@@ -47,7 +47,7 @@ def capture_windows(validated: DataFrame, first_arrival, last_arrival) -> DataFr
     years lists only the hours that can hold messages.
     """
     start_us = F.unix_micros(F.col("requested_at"))
-    length_us = (F.least(F.col("duration_s"), F.lit(MAX_DURATION_S)) * F.lit(1e6)).cast("long")
+    length_us = F.round(F.least(F.col("duration_s"), F.lit(MAX_DURATION_S)) * F.lit(1e6)).cast("long")
     windows = (validated.where(F.col("error").isNull() & (F.col("duration_s") > 0))
                .select("request_id", start_us.alias("start_us"), (start_us + length_us).alias("end_us")))
     lo = F.greatest(F.col("start_us"), F.lit(int(first_arrival)))

@@ -91,7 +91,7 @@ def test_capture_requests_match_brute_force(spark, sf001):
     rows = accepted.select("id", "received_at").collect()
     for v in validated.collect():
         if v.error is None and v.duration_s > 0:
-            end = v.requested_at + dt.timedelta(microseconds=int(v.duration_s * 1e6))
+            end = v.requested_at + dt.timedelta(seconds=v.duration_s)
             want += [(v.request_id, r.id) for r in rows if v.requested_at <= r.received_at < end]
     assert got == sorted(want)
 

@@ -7,14 +7,14 @@ nearest-vehicle questions are asked about the office.
 
 import datetime as dt
 
+from fleetlens.operators.proximity import DEFAULT_N
+from fleetlens.operators.speeds import GEOFENCE_RADIUS_M, METRO_ROUTES, OFFICE_LATITUDE, OFFICE_LONGITUDE
+
 UTC = dt.timezone.utc
 
-# The office: centre of the geofence and the default query point.
-OFFICE_LATITUDE = 60.18408281913011
-OFFICE_LONGITUDE = 24.960090696148473
-GEOFENCE_RADIUS_M = 400.0
-METRO_ROUTES = ("M1", "M2")
-DEFAULT_N = 3
+__all__ = ["AS_OF", "CAPTURE_SECONDS", "CAPTURE_START", "DEFAULT_N", "GEOFENCE_RADIUS_M",
+           "LIVE_CAPTURE_SECONDS", "METRO_ROUTES", "OFFICE_LATITUDE", "OFFICE_LONGITUDE", "UTC",
+           "WINDOW_END", "WINDOW_START", "sql_timestamp"]
 
 # Reference time for ages: just after the stored weeks of reports.
 AS_OF = dt.datetime(2025, 6, 3, 0, 0, 0, tzinfo=UTC)

@@ -1,6 +1,6 @@
 """Exact nearest reports and nearest vehicles for many points, without a full pairing.
 
-The search runs in rounds of growing radius (500 m, 4 km, 32 km, ...,
+The search runs in rounds of growing radius (500 m, 4 km, 32 km, 256 km,
 finally the whole Earth).  In each round the positions are bucketed into a
 latitude/longitude grid whose cell size follows the radius, every pending
 point lists the cells covering a conservative box around it, and an
@@ -36,7 +36,9 @@ from fleetlens.operators.ranking import with_global_position
 RESULT_COLUMNS = ["route_number", "vehicle_number", "speed", "latitude", "longitude", "distance"]
 
 # Search radii in metres; the last one exceeds any distance on the Earth.
-SEARCH_RADII_M = (500.0, 4_000.0, 32_000.0, 256_000.0, 2_048_000.0, 20_100_000.0)
+# A box of 256 km already covers a whole metropolitan network, so the next
+# round is the whole Earth.
+SEARCH_RADII_M = (500.0, 4_000.0, 32_000.0, 256_000.0, 20_100_000.0)
 
 # Cell lists up to this many rows are broadcast to the positions scan;
 # beyond it both sides are shuffled on the cell.

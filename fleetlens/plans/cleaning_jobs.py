@@ -18,6 +18,53 @@ FROM feed_messages
 WHERE topic = '{cleaning.JOURNEY_TOPIC}' OR starts_with(topic, '{cleaning.JOURNEY_TOPIC}/')
 """
 
+KEY_WIDTH_SQL = """
+WITH d AS (
+  SELECT id,
+         json_extract_string(payload, '$.VP.desi') AS route_number,
+         json_extract_string(payload, '$.VP.veh') AS vehicle_number
+  FROM feed_messages
+  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND json_type(payload, '$.VP') = 'OBJECT')
+SELECT id, route_number, vehicle_number,
+       length(route_number) > 10 OR length(vehicle_number) > 10 AS too_long
+FROM d
+WHERE route_number IS NOT NULL AND vehicle_number IS NOT NULL
+"""
+
+_ISO_RE = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
+           r"(\.([0-9]{1,9}))?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+
+REPORT_TIME_SQL = f"""
+WITH d AS (
+  SELECT id, json_extract_string(payload, '$.VP.tst') AS tst
+  FROM feed_messages
+  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND json_type(payload, '$.VP') = 'OBJECT'),
+p AS (
+  SELECT id, tst, regexp_extract(tst, '{_ISO_RE}',
+                                 ['y', 'mo', 'd', 'h', 'mi', 's', 'dot', 'frac', 'zone']) AS g
+  FROM d WHERE tst IS NOT NULL)
+SELECT id, tst,
+       CASE WHEN regexp_full_match(tst, '[0-9]{{1,13}}') THEN make_timestamptz(TRY_CAST(tst AS BIGINT) * 1000)
+            WHEN regexp_full_match(tst, '{_ISO_RE}')
+                 AND TRY_CAST(g.mo AS INT) BETWEEN 1 AND 12 AND TRY_CAST(g.d AS INT) >= 1
+                 AND TRY_CAST(g.d AS INT) <= day(last_day(make_date(TRY_CAST(g.y AS INT), TRY_CAST(g.mo AS INT), 1)))
+                 AND TRY_CAST(g.h AS INT) <= 23 AND TRY_CAST(g.mi AS INT) <= 59 AND TRY_CAST(g.s AS INT) <= 59
+                 AND (g.zone IN ('', 'Z') OR (TRY_CAST(substr(g.zone, 5, 2) AS INT) <= 59
+                      AND TRY_CAST(substr(g.zone, 2, 2) AS INT) * 60 + TRY_CAST(substr(g.zone, 5, 2) AS INT) <= 1080))
+                 THEN
+              try(make_timestamptz(TRY_CAST(g.y AS INT), TRY_CAST(g.mo AS INT), TRY_CAST(g.d AS INT), TRY_CAST(g.h AS INT),
+                                   TRY_CAST(g.mi AS INT), TRY_CAST(g.s AS INT)
+                                   + TRY_CAST(rpad(left(g.frac, 3), 3, '0') AS INT) / 1000.0, 'UTC')
+                  - CASE WHEN g.zone IN ('', 'Z') THEN INTERVAL 0 MINUTE
+                         ELSE (CASE WHEN left(g.zone, 1) = '-' THEN -1 ELSE 1 END)
+                              * (TRY_CAST(substr(g.zone, 2, 2) AS INT) * INTERVAL 1 HOUR
+                                 + TRY_CAST(substr(g.zone, 5, 2) AS INT) * INTERVAL 1 MINUTE) END)
+       END AS "timestamp"
+FROM p
+"""
+
 _HISTORY_REASON_SQL = """
 CASE WHEN route_number IS NULL OR vehicle_number IS NULL OR latitude IS NULL OR longitude IS NULL
           OR speed IS NULL OR "timestamp" IS NULL THEN 'missing_field'

@@ -35,17 +35,7 @@ WHERE route_number IS NOT NULL AND vehicle_number IS NOT NULL
 _ISO_RE = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
            r"(\.([0-9]{1,9}))?(Z|[+-][0-9]{2}:[0-9]{2})?$")
 
-REPORT_TIME_SQL = f"""
-WITH d AS (
-  SELECT id, json_extract_string(payload, '$.VP.tst') AS tst
-  FROM feed_messages
-  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
-    AND json_type(payload, '$.VP') = 'OBJECT'),
-p AS (
-  SELECT id, tst, regexp_extract(tst, '{_ISO_RE}',
-                                 ['y', 'mo', 'd', 'h', 'mi', 's', 'dot', 'frac', 'zone']) AS g
-  FROM d WHERE tst IS NOT NULL)
-SELECT id, tst,
+_TIME_EXPR = f"""
        CASE WHEN regexp_full_match(tst, '[0-9]{{1,13}}') THEN make_timestamptz(TRY_CAST(tst AS BIGINT) * 1000)
             WHEN regexp_full_match(tst, '{_ISO_RE}')
                  AND TRY_CAST(g.mo AS INT) BETWEEN 1 AND 12 AND TRY_CAST(g.d AS INT) >= 1
@@ -61,10 +51,91 @@ SELECT id, tst,
                          ELSE (CASE WHEN left(g.zone, 1) = '-' THEN -1 ELSE 1 END)
                               * (TRY_CAST(substr(g.zone, 2, 2) AS INT) * INTERVAL 1 HOUR
                                  + TRY_CAST(substr(g.zone, 5, 2) AS INT) * INTERVAL 1 MINUTE) END)
-       END AS "timestamp"
+       END
+"""
+
+REPORT_TIME_SQL = f"""
+WITH d AS (
+  SELECT id, json_extract_string(payload, '$.VP.tst') AS tst
+  FROM feed_messages
+  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND json_type(payload, '$.VP') = 'OBJECT'),
+p AS (
+  SELECT id, tst, regexp_extract(tst, '{_ISO_RE}',
+                                 ['y', 'mo', 'd', 'h', 'mi', 's', 'dot', 'frac', 'zone']) AS g
+  FROM d WHERE tst IS NOT NULL)
+SELECT id, tst, {_TIME_EXPR} AS "timestamp"
 FROM p
 """
 
+_DECIMAL_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _strict(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '{_DECIMAL_RE}') THEN TRY_CAST({text} AS DOUBLE) END"
+
+
+_MEASURES = f"""
+  SELECT id, sv, lav, lov,
+         coalesce(isfinite(sv) AND isfinite(lav) AND isfinite(lov), false) AS numbers_ok
+  FROM (SELECT id, {_strict("spd")} AS sv, {_strict("lat")} AS lav, {_strict("long")} AS lov
+        FROM texts WHERE spd IS NOT NULL AND lat IS NOT NULL AND long IS NOT NULL)
+"""
+
+_TEXTS = """
+  SELECT id, topic, payload, received_at, src IS NOT NULL AS well_formed,
+         coalesce(json_type(src, '$.VP') = 'OBJECT', false) AS vp_present,
+         json_extract_string(src, '$.VP.desi') AS desi, json_extract_string(src, '$.VP.veh') AS veh,
+         json_extract_string(src, '$.VP.tst') AS tst, json_extract_string(src, '$.VP.spd') AS spd,
+         json_extract_string(src, '$.VP.lat') AS lat, json_extract_string(src, '$.VP.long') AS long
+  FROM (SELECT *, CASE WHEN json_type(valid_text) = 'OBJECT' THEN valid_text END AS src
+        FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS valid_text FROM feed_messages))
+"""
+
+COERCED_MEASURES_SQL = f"""
+WITH texts AS (SELECT * FROM ({_TEXTS}) WHERE well_formed AND vp_present),
+m AS ({_MEASURES})
+SELECT id, CASE WHEN numbers_ok THEN sv END AS speed, CASE WHEN numbers_ok THEN lav END AS latitude,
+       CASE WHEN numbers_ok THEN lov END AS longitude,
+       CASE WHEN NOT numbers_ok THEN 'bad_number'
+            WHEN NOT (lav BETWEEN -90 AND 90 AND lov BETWEEN -180 AND 180) THEN 'bad_coordinate' END AS reason
+FROM m
+"""
+
+_CLASSIFIED = f"""
+WITH texts AS (SELECT * FROM ({_TEXTS})
+               WHERE topic = '{cleaning.JOURNEY_TOPIC}' OR starts_with(topic, '{cleaning.JOURNEY_TOPIC}/')),
+p AS (SELECT *, regexp_extract(tst, '{_ISO_RE}', ['y', 'mo', 'd', 'h', 'mi', 's', 'dot', 'frac', 'zone']) AS g
+      FROM texts),
+c AS (SELECT *, CASE WHEN tst IS NOT NULL THEN {_TIME_EXPR} END AS ts,
+             {_strict("spd")} AS sv, {_strict("lat")} AS lav, {_strict("long")} AS lov FROM p),
+f AS (SELECT *, coalesce(isfinite(sv) AND isfinite(lav) AND isfinite(lov), false) AS numbers_ok FROM c)
+SELECT id, topic, payload, received_at, desi AS route_number, veh AS vehicle_number,
+       lav AS latitude, lov AS longitude, sv AS speed, ts AS "timestamp",
+       CASE WHEN NOT well_formed THEN 'malformed_json'
+            WHEN NOT vp_present OR desi IS NULL OR veh IS NULL OR tst IS NULL OR spd IS NULL
+                 OR lat IS NULL OR long IS NULL THEN 'missing_field'
+            WHEN ts IS NULL THEN 'bad_timestamp'
+            WHEN NOT numbers_ok THEN 'bad_number'
+            WHEN NOT (lav BETWEEN -90 AND 90 AND lov BETWEEN -180 AND 180) THEN 'bad_coordinate'
+            WHEN length(desi) > 10 OR length(veh) > 10 THEN 'key_too_long' END AS reason
+FROM f
+"""
+
+REJECTED_MESSAGES_SQL = f"SELECT id, payload, reason FROM ({_CLASSIFIED}) WHERE reason IS NOT NULL"
+
+REJECT_REASON_COUNTS_SQL = f"""
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_date, reason, count(*) AS messages
+FROM ({_CLASSIFIED}) WHERE reason IS NOT NULL
+GROUP BY ALL
+"""
+
+ACCEPTED_REPORTS_SQL = f"""
+SELECT id, route_number, vehicle_number, latitude, longitude, speed, "timestamp"
+FROM ({_CLASSIFIED}) WHERE reason IS NULL
+"""
+
+
 _HISTORY_REASON_SQL = """
 CASE WHEN route_number IS NULL OR vehicle_number IS NULL OR latitude IS NULL OR longitude IS NULL
           OR speed IS NULL OR "timestamp" IS NULL THEN 'missing_field'

@@ -1,4 +1,8 @@
-"""Jobs that ingest the landed feed: backfill, appends, captures and metro speeds from the feed."""
+"""Jobs that ingest the landed feed: backfill, appends, captures and metro speeds from the feed.
+
+Each ``*_SQL`` constant states the job's result as SQL over the stored tables,
+built on the statement of the accepted reports.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.config import work_dir
 from fleetlens.operators import capture, cleaning, speeds
+from fleetlens.plans import cleaning_jobs, speed_jobs, summary_jobs
 from fleetlens.plans.ingest import IngestStore, ingest_batch
 from fleetlens.plans.params import (AS_OF, GEOFENCE_RADIUS_M, METRO_ROUTES, OFFICE_LATITUDE,
                                     OFFICE_LONGITUDE)
@@ -14,6 +19,20 @@ from fleetlens.schemas import POSITION_COLUMNS
 from fleetlens.sources.history import with_event_date
 from fleetlens.sources.tables import capture_requests, feed_messages, position_history, route_summary
 
+_ACCEPTED = f"({cleaning_jobs.ACCEPTED_REPORTS_SQL})"
+
+GEOFENCE_FROM_FEED_SQL = speed_jobs.geofence_sql(_ACCEPTED)
+
+AVERAGES_AFTER_INGEST_SQL = (f"SELECT route_number, average_speed FROM "
+                             f"({summary_jobs.merge_summary_sql(_ACCEPTED)})")
+
+HISTORY_AFTER_APPEND_SQL = f"""
+SELECT id, route_number, vehicle_number, latitude, longitude, speed, "timestamp",
+       CAST(timezone('UTC', "timestamp") AS DATE) AS event_date
+FROM (SELECT id, route_number, vehicle_number, latitude, longitude, speed, "timestamp" FROM position_history
+      UNION ALL SELECT * FROM {_ACCEPTED})
+"""
+
 # The landed feed is committed as one batch, number 1; snapshot 0 is the
 # stored summary it starts from.
 BACKFILL_BATCH = 1

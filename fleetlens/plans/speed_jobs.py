@@ -43,24 +43,33 @@ FILTER_METRO_ROUTES_SQL = f"SELECT * FROM position_history WHERE route_number IN
 
 REPORT_AGE_SQL = f'SELECT id, ({_AS_OF_US} - epoch_us("timestamp")) / 1000.0 AS milliseconds_ago FROM position_history'
 
-_METRO_NEAR_OFFICE = (
-    f"(SELECT * FROM ({geodesic_distance_sql(f'({FILTER_METRO_ROUTES_SQL})', 'latitude', 'longitude', OFFICE_LATITUDE, OFFICE_LONGITUDE)}) "
-    f"WHERE distance <= {GEOFENCE_RADIUS_M!r})")
-
 _GEOFENCE_ORDER = ("max_speed DESC NULLS FIRST, route_number ASC NULLS FIRST, vehicle_number ASC NULLS FIRST, "
                    "milliseconds_ago DESC NULLS LAST, distance ASC NULLS FIRST, latitude ASC NULLS FIRST, "
                    "longitude ASC NULLS FIRST")
 
-GEOFENCE_MAX_SPEEDS_SQL = f"""
+
+def geofence_sql(source: str = "position_history") -> str:
+    """Per-observation metro top speeds near the office, as SQL over ``source`` (a table or sub-query)."""
+    metro = f"(SELECT * FROM {source} WHERE route_number IN ({_ROUTES_SQL}))"
+    near = (f"(SELECT * FROM ({geodesic_distance_sql(metro, 'latitude', 'longitude', OFFICE_LATITUDE, OFFICE_LONGITUDE)}) "
+            f"WHERE distance <= {GEOFENCE_RADIUS_M!r})")
+    return f"""
 SELECT route_number, vehicle_number, max_speed, milliseconds_ago, distance
 FROM (SELECT route_number, vehicle_number, max(speed) AS max_speed,
              ({_AS_OF_US} - epoch_us("timestamp")) / 1000.0 AS milliseconds_ago,
              max(distance) AS distance, latitude, longitude
-      FROM {_METRO_NEAR_OFFICE}
+      FROM {near}
       GROUP BY route_number, vehicle_number, "timestamp", latitude, longitude)
 ORDER BY {_GEOFENCE_ORDER}
 """
 
+
+_METRO_NEAR_OFFICE = (
+    f"(SELECT * FROM ({geodesic_distance_sql(f'({FILTER_METRO_ROUTES_SQL})', 'latitude', 'longitude', OFFICE_LATITUDE, OFFICE_LONGITUDE)}) "
+    f"WHERE distance <= {GEOFENCE_RADIUS_M!r})")
+
+GEOFENCE_MAX_SPEEDS_SQL = geofence_sql("position_history")
+
 GEOFENCE_VEHICLE_MAX_SPEEDS_SQL = f"""
 SELECT route_number, vehicle_number, max_speed, milliseconds_ago, distance
 FROM (SELECT route_number, vehicle_number, speed AS max_speed, latitude, longitude, distance,

@@ -21,8 +21,16 @@ FROM position_history
 GROUP BY route_number
 """
 
-MERGE_HISTORY_INTO_SUMMARY_SQL = f"""
-WITH b AS ({ROUTE_TOTALS_SQL}),
+
+def route_totals_sql(source: str = "position_history") -> str:
+    """Speed total, count and mean per route of ``source`` (a table or sub-query), as SQL."""
+    return ROUTE_TOTALS_SQL.replace("FROM position_history", f"FROM {source}")
+
+
+def merge_summary_sql(batch: str = "position_history") -> str:
+    """The stored summary with ``batch`` folded in, as SQL."""
+    return f"""
+WITH b AS ({route_totals_sql(batch)}),
 m AS (
   SELECT coalesce(s.route_number, b.route_number) AS route_number,
          b.route_number IS NOT NULL AS in_batch,
@@ -46,6 +54,9 @@ SELECT route_number,
 FROM t
 """
 
+
+MERGE_HISTORY_INTO_SUMMARY_SQL = merge_summary_sql("position_history")
+
 STORED_ROUTE_AVERAGES_SQL = "SELECT route_number, average_speed FROM route_summary"
 
 EXPORTED_ROUTE_AVERAGES_SQL = """

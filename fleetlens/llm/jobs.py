@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, line_dedup, near_duplicates
+from fleetlens.llm import byte_pairs, decontamination, line_dedup, near_duplicates
 from fleetlens.llm.tables import read
 
 
@@ -26,3 +28,17 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
     return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                        F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document as byte-pair tokens and back, as counts and digests.
+
+    ``vocabulary`` is a rank file; by default the multilingual one in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ranks = byte_pairs.read_ranks(spark, f"file://{vocabulary}" if vocabulary.startswith("/") else vocabulary)
+    texts = byte_pairs.decode(byte_pairs.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+                              .drop("text"), ranks)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return texts.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import byte_pairs, decontamination, line_dedup, near_duplicates
+from fleetlens.llm import (byte_pairs, decontamination, language, line_dedup, near_duplicates, quality, sharding,
+                           toxicity)
 from fleetlens.llm.tables import read
 
 
@@ -42,3 +43,46 @@ def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str | None =
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return texts.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _fold(parts: int):
+    """The fold of a document: the checksum of its id as text, modulo ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def _judged(scored: DataFrame, held_out) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labelled ones."""
+    docs, labels = read(spark, tables_dir, "documents").select("doc_id", "text"), read(spark, tables_dir, "labels")
+    machine = toxicity.fit(docs, labels.where(_fold(5) != 0))
+    return _judged(toxicity.score(docs, machine), _fold(5) == 0)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good every document is, learned from two thirds of the labelled ones."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
+    machine = quality.fit(docs, read(spark, tables_dir, "labels").where(_fold(3) != 1), metadata=["n_chars"])
+    return _judged(quality.score(docs, machine, metadata=["n_chars"]), _fold(3) == 1)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of every document, learned from three quarters of them."""
+    docs = read(spark, tables_dir, "documents")
+    model = language.fit(docs.select("doc_id", "text", "lang").where(_fold(4) != 2))
+    return (language.identify(docs.select("doc_id", "text"), model)
+            .select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """Every document's shard and place in it, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), shards).alias("shard"),
+        sharding.shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"))
+    return (sharding.with_slots(docs, "shard", "doc_id").withColumn("slot", F.col("slot").cast("long"))
+            .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"))

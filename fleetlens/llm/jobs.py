@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (byte_pairs, decontamination, language, line_dedup, near_duplicates, quality, sharding,
-                           toxicity)
+from fleetlens.llm import (byte_pairs, decontamination, language, line_dedup, near_duplicates, neighbours, quality,
+                           sharding, toxicity)
 from fleetlens.llm.tables import read
 
 
@@ -86,3 +86,9 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> D
         sharding.shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"))
     return (sharding.with_slots(docs, "shard", "doc_id").withColumn("slot", F.col("slot").cast("long"))
             .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (byte_pairs, decontamination, language, line_dedup, near_duplicates, neighbours, quality,
-                           sharding, toxicity)
+from fleetlens.llm import (byte_pairs, decontamination, language, line_dedup, main_text, near_duplicates, neighbours,
+                           quality, sharding, toxicity)
 from fleetlens.llm.tables import read
 
 
@@ -31,15 +31,17 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Every document as byte-pair tokens and back, as counts and digests.
-
-    ``vocabulary`` is a rank file; by default the multilingual one in the folder that TOKENIZER_DIR names.
-    """
+def vocabulary_ranks(spark: SparkSession, vocabulary: str | None = None) -> dict[bytes, int]:
+    """The ranks of a vocabulary file; by default the multilingual one in the folder that TOKENIZER_DIR names."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ranks = byte_pairs.read_ranks(spark, f"file://{vocabulary}" if vocabulary.startswith("/") else vocabulary)
-    texts = byte_pairs.decode(byte_pairs.encode(read(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
-                              .drop("text"), ranks)
+    return byte_pairs.read_ranks(spark, f"file://{vocabulary}" if vocabulary.startswith("/") else vocabulary)
+
+
+def token_digests(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document as byte-pair tokens and back, as counts and digests."""
+    ranks = vocabulary_ranks(spark, vocabulary)
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    texts = byte_pairs.decode(byte_pairs.encode(docs, ranks).drop("text"), ranks)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return texts.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -92,3 +94,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = read(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = main_text.extract(read(spark, tables_dir, "pages").select("page_id", "url", "html"), main_text.fit())
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

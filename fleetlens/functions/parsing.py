@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction (or
 # a fraction alone), optional exponent.  No spaces, units, words, NaN or
 # Infinity.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Longest leading decimal number, for arguments such as '30s' or ' 45'.
 DECIMAL_PREFIX_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)"
@@ -23,12 +23,12 @@ DECIMAL_PREFIX_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]
 INTEGER_PREFIX_PATTERN = r"^\s*([+-]?[0-9]+)"
 
 # Epoch milliseconds: one to thirteen ASCII digits.
-EPOCH_MILLIS_PATTERN = r"^[0-9]{1,13}$"
+EPOCH_MILLIS_PATTERN = r"^[0-9]{1,13}\z"
 
 # ISO-8601 date and time: yyyy-MM-dd, 'T' or one space, HH:mm:ss, optional
 # fraction of 1 to 9 digits, optional 'Z' or +-HH:mm offset (none means UTC).
 ISO_TIME_PATTERN = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-                    r"(\.([0-9]{1,9}))?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+                    r"(\.([0-9]{1,9}))?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
 
 _INF = float("inf")
 
@@ -61,6 +61,12 @@ def integer_prefix(text: Column) -> Column:
     return F.when(prefix != "", F.coalesce(as_long, saturated))
 
 
+def beyond_long(text: Column) -> Column:
+    """True when the leading integer of ``text`` does not fit a long."""
+    prefix = F.regexp_extract(text, INTEGER_PREFIX_PATTERN, 1)
+    return (prefix != "") & prefix.try_cast("long").isNull()
+
+
 def report_time(text: Column) -> Column:
     """Parse report time text to a UTC timestamp truncated to milliseconds.
 

@@ -9,8 +9,9 @@ Parsing is strict: single-quoted strings and bare NaN or Infinity are not
 JSON.  A payload whose ``VP`` member is something other than an object (a
 number, say) is still a well-formed JSON object; the first parse flags such
 rows as corrupt, and only those rows are parsed a second time with ``VP``
-read as raw text to tell them apart from truly broken JSON.  One lenience is
-accepted: text after a complete top-level object is ignored.
+read as raw text to tell them apart from truly broken JSON.  The reader stops
+after the first object, so text after it is found by counting: in brackets, a
+payload is an array of exactly one element.
 """
 
 from __future__ import annotations
@@ -43,6 +44,15 @@ _RAW_ENVELOPE = T.StructType([
 ])
 
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def _nested(depth: int) -> str:
+    """A pattern for what may stand between two members: anything but braces, with whole strings and objects."""
+    inner = _nested(depth - 1) if depth else r"(?!)"
+    return rf'(?:[^{{}}"]++|{_STRING}|\{{(?:{inner})*+\}})'
+
+
 # A JSON number literal.
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
@@ -57,7 +67,7 @@ def _as_written(payload: Column, name: str, parsed: Column) -> Column:
     so a look-alike elsewhere in the text can never be picked up.  Whole
     numbers and strings are already exact and skip the extraction.
     """
-    pattern = r'"VP"\s*:\s*\{[^{}]*?"' + name + r'"\s*:\s*(' + _NUMBER + r")\s*[,}]"
+    pattern = r'"VP"\s*:\s*\{' + _nested(3) + '*?"' + name + r'"\s*:\s*(' + _NUMBER + r")\s*[,}]"
     raw = F.regexp_extract(payload, pattern, 1)
     raw_value, parsed_value = raw.try_cast("double"), parsed.try_cast("double")
     same = (raw_value == parsed_value) | (F.abs(raw_value) == float("inf")) & parsed.startswith('"')
@@ -79,7 +89,8 @@ def decode(payload: Column) -> Column:
     # Only rows flagged corrupt are parsed again, to see whether the object
     # itself is fine and merely its VP member is not an object.
     reparsed = F.from_json(payload, _RAW_ENVELOPE, _STRICT_JSON)
-    malformed = (payload.isNull() | parsed.isNull()
+    several = F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) != 1, F.lit(True))
+    malformed = (payload.isNull() | parsed.isNull() | several
                  | (corrupt & F.when(corrupt, reparsed[_CORRUPT].isNotNull() | reparsed.isNull())))
     vp = parsed["VP"]
     vp_present = ~malformed & ~corrupt & vp.isNotNull()
@@ -94,15 +105,8 @@ def with_decoded(messages: DataFrame, name: str = "decoded") -> DataFrame:
     The struct is produced by a one-element ``explode``.  Catalyst does not
     push filters through a generator, so a later filter on a report field
     reads the decoded column instead of being rewritten into a fresh JSON
-    parse for every field it mentions.  Inputs with fewer partitions than the
-    session's parallelism (a single small file, say) are first spread
-    round-robin over the cores, since parsing dominates the cost; inputs that
-    already have enough partitions are left as they are.
+    parse for every field it mentions.
     """
-    if not messages.isStreaming:
-        target = messages.sparkSession.sparkContext.defaultParallelism
-        if messages.rdd.getNumPartitions() < target:
-            messages = messages.repartition(target)
     # The struct is built in a projection (which shares the one JSON parse
     # among all fields) and only then passed through the generator.
     staged = messages.withColumn("__decoded", decode(F.col("payload")))

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from fleetlens.functions.parsing import decimal_prefix, finite
 
 BUCKET_MICROS = 3_600 * 1_000_000
-# Longer durations are cut to this many seconds (over 3,000 years), which
-# keeps window ends inside the timestamp range.
-MAX_DURATION_S = 1e11
 
 # Window lists up to this many rows are broadcast to the message scan.
 BROADCAST_WINDOWS_MAX = 2_000_000
@@ -47,7 +44,9 @@ def capture_windows(validated: DataFrame, first_arrival, last_arrival) -> DataFr
     years lists only the hours that can hold messages.
     """
     start_us = F.unix_micros(F.col("requested_at"))
-    length_us = F.round(F.least(F.col("duration_s"), F.lit(MAX_DURATION_S)) * F.lit(1e6)).cast("long")
+    # a window ends with the last arrival at the latest, so that no duration is too long for a timestamp
+    rest_us = F.greatest(F.lit(int(last_arrival)) + 1 - start_us, F.lit(0))
+    length_us = F.round(F.least(F.col("duration_s") * F.lit(1e6), rest_us.cast("double"))).cast("long")
     windows = (validated.where(F.col("error").isNull() & (F.col("duration_s") > 0))
                .select("request_id", start_us.alias("start_us"), (start_us + length_us).alias("end_us")))
     lo = F.greatest(F.col("start_us"), F.lit(int(first_arrival)))

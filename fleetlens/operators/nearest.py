@@ -1,187 +1,113 @@
-"""Exact nearest reports and nearest vehicles for many points, without a full pairing.
-
-The search runs in rounds of growing radius (500 m, 4 km, 32 km, 256 km,
-finally the whole Earth).  In each round the positions are bucketed into a
-latitude/longitude grid whose cell size follows the radius, every pending
-point lists the cells covering a conservative box around it, and an
-equi-join on the cell pairs points with nearby reports only.  Exact geodesic
-distances are computed for those pairs and cut at the radius.  The union of
-the boxes also reaches the Parquet scan as range filters, so files and row
-groups far from every point are skipped.
-
-A point is finished once it has at least n reports (or n distinct vehicles)
-within the radius: nothing outside the radius can be nearer, so its top n is
-exact.  Points not yet finished go to the next round.  Points still short
-after the whole-Earth round asked for more than have a valid position; their
-lists are completed with reports that have no valid position, by smaller id,
-which is where the order puts null distances.
-
-Each round ranks candidates with ``row_number`` under a literal limit, so
-Spark keeps at most n rows per point in every map task before the shuffle; a
-point with millions of reports nearby still moves only n rows per task.
-Round results are checkpointed to keep the plan short.
+"""Exact nearest reports and nearest vehicles for many points at once.
+
+Reports are counted once per cell of a latitude/longitude grid, at five cell
+sizes from 45 degrees down to about a kilometre.  Each point then descends
+through these counts.  At every size it keeps the cells that can still hold one
+of its n nearest: a cell with n reports (or n distinct vehicles) bounds how far
+the n-th can be, and whatever lies beyond that bound is dropped.  Only then is
+each point joined with the reports of the few small cells it has left, however
+far from them it lies; a point meets the whole history only if it asks for it.
+
+Reports without a valid position share a cell of their own, which only points
+that want more than all valid ones keep; null distances come last.
+
+Answers are numbered along one global order (see ``operators.ranking``), so no
+task holds all candidates of a point that wants very many.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.config import checkpoint_root
-from fleetlens.functions.geodesy import MIN_CURVATURE_RADIUS, valid_point, with_geodesic_distance
+from fleetlens.functions.geodesy import valid_point, with_geodesic_distance
 from fleetlens.operators.ranking import with_global_position
 
 RESULT_COLUMNS = ["route_number", "vehicle_number", "speed", "latitude", "longitude", "distance"]
 
-# Search radii in metres; the last one exceeds any distance on the Earth.
-# A box of 256 km already covers a whole metropolitan network, so the next
-# round is the whole Earth.
-SEARCH_RADII_M = (500.0, 4_000.0, 32_000.0, 256_000.0, 20_100_000.0)
-
-# Cell lists up to this many rows are broadcast to the positions scan;
-# beyond it both sides are shuffled on the cell.
-BROADCAST_CELLS_MAX = 2_000_000
-
-# Above this n, the valid positions are counted first so that points asking
-# for all of them skip the narrow rounds.
-COUNT_BEFORE_SEARCH_N = 10_000
-
-NEAREST_SCHEMA = ("plat double, plon double, rank int, route_number string, vehicle_number string, "
-                  "speed double, latitude double, longitude double, distance double")
-
-
-def _cells(points: DataFrame, radius_m: float, cell_deg: float) -> DataFrame:
-    """Grid cells covering a conservative box of ``radius_m`` around each point."""
-    dlat = 1.01 * radius_m / MIN_CURVATURE_RADIUS
-    lat_r = F.radians(F.col("plat"))
-    lat_lo = F.greatest(F.degrees(lat_r - dlat), F.lit(-90.0))
-    lat_hi = F.least(F.degrees(lat_r + dlat), F.lit(90.0))
-    polar = F.abs(lat_r) + dlat >= math.pi / 2 - 1e-9
-    dlon = F.degrees(F.lit(dlat) / F.cos(F.abs(lat_r) + dlat))
-    lon_lo, lon_hi = F.col("plon") - dlon, F.col("plon") + dlon
-    whole = polar | (lon_lo < -180.0) | (lon_hi > 180.0)
-
-    def cell(value: Column) -> Column:
-        return F.floor(value / F.lit(cell_deg)).cast("long")
-
-    lon_from = F.when(whole, cell(F.lit(-180.0))).otherwise(cell(lon_lo))
-    lon_to = F.when(whole, cell(F.lit(180.0))).otherwise(cell(lon_hi))
-    return (points
-            .withColumn("cy", F.explode(F.sequence(cell(lat_lo), cell(lat_hi))))
-            .withColumn("cx", F.explode(F.sequence(lon_from, lon_to)))
-            .withColumn("lat_lo", lat_lo).withColumn("lat_hi", lat_hi)
-            .withColumn("lon_lo", F.when(whole, F.lit(-180.0)).otherwise(lon_lo))
-            .withColumn("lon_hi", F.when(whole, F.lit(180.0)).otherwise(lon_hi)))
-
-
-def _ranked_within(history: DataFrame, pending: DataFrame, radius_m: float, key):
-    """Per pending point, its nearest reports (or vehicles) within the radius, ranked.
-
-    Returns None when no point is pending.  One small aggregate over the
-    cell list gives the latitude and longitude range to scan (pushed into the
-    Parquet scan), the largest n (the literal limit of the ranking) and the
-    size that decides the broadcast.
-    """
-    cell_deg = max(math.degrees(1.01 * radius_m / MIN_CURVATURE_RADIUS), 1e-4)
-    cells = _cells(pending, radius_m, cell_deg)
-    stats = cells.agg(F.count(F.lit(1)).alias("rows"), F.min("lat_lo").alias("lo"),
-                      F.max("lat_hi").alias("hi"), F.min("lon_lo").alias("west"),
-                      F.max("lon_hi").alias("east"), F.max("n").alias("n")).first()
-    if not stats["rows"]:
-        return None
-    cells = cells.select("plat", "plon", "cy", "cx")
-    if stats["rows"] <= BROADCAST_CELLS_MAX:
-        cells = F.broadcast(cells)
-    near = history.where(F.col("latitude").between(float(stats["lo"]), float(stats["hi"]))
-                         & F.col("longitude").between(float(stats["west"]), float(stats["east"])))
-    near = near.withColumns({"cy": F.floor(F.col("latitude") / F.lit(cell_deg)).cast("long"),
-                             "cx": F.floor(F.col("longitude") / F.lit(cell_deg)).cast("long")})
-    pairs = with_geodesic_distance(near.join(cells, ["cy", "cx"]), F.col("latitude"), F.col("longitude"),
-                                   F.col("plat"), F.col("plon"))
-    pairs = pairs.where(F.col("distance") <= radius_m).drop("cy", "cx")
-    order = [F.col("distance").asc(), F.col("id").asc()]
-    if key:
-        per_vehicle = Window.partitionBy("plat", "plon", *key).orderBy(*order)
-        pairs = pairs.withColumn("__v", F.row_number().over(per_vehicle)).where(F.col("__v") == 1).drop("__v")
-    per_point = Window.partitionBy("plat", "plon").orderBy(*order)
-    return pairs.withColumn("rank", F.row_number().over(per_point)).where(F.col("rank") <= int(stats["n"]))
+# Cells halve three times per level: 45, 5.6, 0.7, 0.09 and 0.011 degrees.
+LEVELS = 5
+FINEST_DEG = 45.0 / 8 ** (LEVELS - 1)
 
+# Metres per degree, at most: along a meridian and along the equator.
+_METRES_LAT, _METRES_LON = 111_700.0, 111_400.0
+# Distances from here on may be wrong by some metres to kilometres (nearly antipodal points).
+_FAR, _FAR_ERROR = 19_800_000.0, 150_000.0
 
-def _fill_without_position(history: DataFrame, short: DataFrame, key) -> DataFrame:
-    """Complete the lists of points that found fewer than n: reports with no valid position, by id."""
-    no_point = ~F.coalesce(valid_point(F.col("latitude"), F.col("longitude")), F.lit(False))
-    if key:
-        flags = history.withColumn("__bad", no_point)
-        w = Window.partitionBy(*key).orderBy(F.col("__bad").asc(), F.col("id").asc())
-        firsts = flags.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1)
-        candidates = firsts.where(F.col("__bad")).drop("__bad", "__r")
-    else:
-        candidates = history.where(no_point)
-    available = candidates.count()
-    need = short.withColumn("need", F.least(F.col("n") - F.col("found"), F.lit(available)))
-    most = need.agg(F.max("need")).first()[0] or 0
-    if most <= 0:
-        return None
-    top = candidates.orderBy("id").limit(most) if most <= 100_000 else candidates
-    numbered = with_global_position(top.select("id", *RESULT_COLUMNS[:-1]), [F.col("id").asc()], "__pos")
-    numbered = numbered.where(F.col("__pos") <= most)
-    slots = need.where(F.col("need") > 0).select(
-        "plat", "plon", "found", F.explode(F.sequence(F.lit(1), F.col("need").cast("long"))).alias("__pos"))
-    filled = slots.join(numbered, "__pos")
-    return filled.select("plat", "plon", (F.col("found") + F.col("__pos")).cast("int").alias("rank"),
-                         *RESULT_COLUMNS[:-1], F.lit(None).cast("double").alias("distance"))
-
-
-def nearest_for_points(points: DataFrame, history: DataFrame, key=None, largest_n: int | None = None) -> DataFrame:
+
+def _cell(value: Column, low: float) -> Column:
+    return F.floor((value - low) / F.lit(FINEST_DEG)).cast("long")
+
+
+def _parent(cell: str) -> Column:
+    return F.shiftright(F.col(cell), 3)
+
+
+def _counts(units: DataFrame, key) -> list[DataFrame]:
+    """Per level, coarsest first: reports or distinct vehicles per cell, with the cell's parent."""
+    levels = []
+    for level in range(LEVELS):
+        size = F.count_distinct(F.struct(*key)) if key else F.sum("units")
+        cells = units.groupBy("cy", "cx").agg(size.alias("units"))
+        levels.append(cells.withColumns({"py": _parent("cy"), "px": _parent("cx")}))
+        units = (units.withColumns({"cy": _parent("cy"), "cx": _parent("cx")}) if key
+                 else cells.withColumns({"cy": _parent("cy"), "cx": _parent("cx")}))
+    return levels[::-1]
+
+
+def _descend(pairs: DataFrame, cells: DataFrame, size: float) -> DataFrame:
+    """Replace each point's cells by those of the next level that can hold one of its nearest."""
+    near = cells.join(pairs.withColumnsRenamed({"cy": "py", "cx": "px"}), ["py", "px"]).drop("py", "px")
+    lat, lon = (F.col("cy") + 0.5) * size - 90.0, (F.col("cx") + 0.5) * size - 180.0
+    near = near.withColumns({"mid_lat": F.least(lat, F.lit(90.0)), "mid_lon": F.least(lon, F.lit(180.0)),
+                             "edge": F.greatest(F.abs(lat) - size / 2, F.lit(0.0))})
+    near = with_geodesic_distance(near, F.col("mid_lat"), F.col("mid_lon"), F.col("plat"), F.col("plon"), out="middle")
+    half = F.lit(size / 2 * _METRES_LAT) + F.lit(size / 2 * _METRES_LON) * F.cos(F.radians("edge"))
+    half = half + F.when(F.col("middle") >= _FAR, F.lit(_FAR_ERROR)).otherwise(F.lit(1.0))
+    near = near.select("plat", "plon", "n", "reach", "cy", "cx", "units", (F.col("middle") - half).alias("least"),
+                       (F.col("middle") + half).alias("most")).checkpoint()
+    reach = near.groupBy("plat", "plon").agg(F.min(F.when(F.col("units") >= F.col("n"), F.col("most"))).alias("now"))
+    return (near.join(reach, ["plat", "plon"]).withColumn("reach", F.least("reach", "now"))
+            .where(F.col("reach").isNull() | (F.col("least") <= F.col("reach")))
+            .select("plat", "plon", "n", "reach", "cy", "cx"))
+
+
+def nearest_for_points(points: DataFrame, history: DataFrame, key=None) -> DataFrame:
     """For each distinct (plat, plon) with count n: its n nearest reports, ranked from 1.
 
     With ``key`` (a tuple of columns such as ``("vehicle_number",)``) the n
     nearest distinct vehicles instead, each at its nearest report.  Output:
     plat, plon, rank and the result columns of the ranked report.
-    ``largest_n``, when the caller knows it, saves a pass over ``points``.
     """
-    spark = points.sparkSession
-    checkpoint_root(spark)
-    rows = history.select("id", *RESULT_COLUMNS[:-1])
-    valid_rows = rows.where(valid_point(F.col("latitude"), F.col("longitude")))
-    pending = points.select("plat", "plon", F.col("n").cast("long").alias("n"))
-    # A point that wants at least as many reports (or vehicles) as have a
-    # valid position needs all of them and skips the narrower rounds.  The
-    # count is a scan of its own, so it is made only for very large n.
-    largest = largest_n if largest_n is not None else (pending.agg(F.max("n")).first()[0] or 0)
-    available = largest + 1
-    if largest > COUNT_BEFORE_SEARCH_N:
-        units = valid_rows.select(*key).distinct() if key else valid_rows
-        available = units.count()
-    parts = []
-    for radius in SEARCH_RADII_M:
-        final = radius == SEARCH_RADII_M[-1]
-        active = pending if final else pending.where(F.col("n") < available)
-        ranked = _ranked_within(valid_rows, active, radius, key)
-        if ranked is None:
-            continue
-        ranked = ranked.checkpoint()
-        counts = ranked.groupBy("plat", "plon").agg(F.count(F.lit(1)).alias("found"))
-        status = active.join(counts, ["plat", "plon"], "left").fillna(0, ["found"]).checkpoint()
-        done = status.where(F.col("found") >= F.col("n")).select("plat", "plon", "n")
-        parts.append(ranked.join(done, ["plat", "plon"]).where(F.col("rank") <= F.col("n")).drop("n"))
-        if final:
-            short = status.where(F.col("found") < F.col("n"))
-            parts.append(ranked.join(short.select("plat", "plon"), ["plat", "plon"]))
-            filled = _fill_without_position(rows, short, key)
-            if filled is not None:
-                parts.append(filled)
-        else:
-            pending = (status.where(F.col("found") < F.col("n")).select("plat", "plon", "n")
-                       .unionByName(pending.where(F.col("n") >= available)))
-    columns = ["plat", "plon", "rank"] + RESULT_COLUMNS
-    if not parts:
-        return spark.createDataFrame([], NEAREST_SCHEMA)
-    result = parts[0].select(*columns)
-    for part in parts[1:]:
-        result = result.unionByName(part.select(*columns))
-    return result
-
-
+    checkpoint_root(points.sparkSession)
+    valid = F.coalesce(valid_point(F.col("latitude"), F.col("longitude")), F.lit(False))
+    rows = history.select("id", *RESULT_COLUMNS[:-1]).withColumns({
+        "cy": F.when(valid, _cell(F.col("latitude"), -90.0)).otherwise(F.lit(-1)),
+        "cx": F.when(valid, _cell(F.col("longitude"), -180.0)).otherwise(F.lit(-1))})
+    placed = rows.where("cy >= 0")
+    units = (placed.select("cy", "cx", *key).distinct() if key
+             else placed.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("units"))).checkpoint()
+    pairs = points.select("plat", "plon", F.col("n").cast("long").alias("n"), F.lit(None).cast("double").alias("reach"),
+                          F.lit(0).cast("long").alias("cy"), F.lit(0).cast("long").alias("cx"))
+    asked = pairs
+    for level, cells in enumerate(_counts(units, key)):
+        pairs = _descend(pairs, cells, 45.0 / 8 ** level)
+    pairs = pairs.checkpoint()
+    # a point without a bound wants at least all valid reports, and may need the others
+    bounded = pairs.where("reach is not null").select("plat", "plon").distinct()
+    unplaced = asked.join(bounded, ["plat", "plon"], "left_anti").withColumns({
+        "cy": F.lit(-1).cast("long"), "cx": F.lit(-1).cast("long")})
+    met = rows.join(pairs.unionByName(unplaced), ["cy", "cx"]).drop("cy", "cx")
+    met = with_geodesic_distance(met, F.col("latitude"), F.col("longitude"), F.col("plat"), F.col("plon"))
+    met = met.withColumn("missing", F.col("distance").isNull())
+    if key:
+        best = F.min(F.struct("missing", "distance", "id", *[c for c in RESULT_COLUMNS if c != "distance"], "n"))
+        grouped = met.select("*", *[F.col(k).alias(f"__{k}") for k in key]).groupBy("plat", "plon", *[f"__{k}" for k in key])
+        met = grouped.agg(best.alias("best")).select("plat", "plon", "best.*")
+    numbered = with_global_position(met.select("plat", "plon", "n", "missing", "id", *RESULT_COLUMNS),
+                                    [F.col(c) for c in ("plat", "plon", "missing", "distance", "id")], "__at")
+    numbered = numbered.checkpoint()
+    starts = numbered.groupBy("plat", "plon").agg(F.min("__at").alias("__start"))
+    return (numbered.join(starts, ["plat", "plon"]).withColumn("rank", F.col("__at") - F.col("__start") + 1)
+            .where(F.col("rank") <= F.col("n")).select("plat", "plon", "rank", *RESULT_COLUMNS))

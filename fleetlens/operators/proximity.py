@@ -6,11 +6,8 @@ after every number, then the smaller report id.
 
 Plans, for one query point:
 
-* :func:`closest_positions` and :func:`closest_vehicles` search outward from
-  the point in rounds of growing radius (``operators.nearest``): the first
-  round reads only the reports inside a small box, which reaches the Parquet
-  scan as range filters, and the answer is exact once n reports or vehicles
-  lie within the radius.
+* :func:`closest_positions` and :func:`closest_vehicles` read the history once
+  and keep the n best of each task, so little is sorted or moved.
 * :func:`closest_approach` ranks each vehicle's reports with ``row_number``;
   Spark inserts a partial ``WindowGroupLimit`` before the shuffle, so each map
   task ships at most one row per vehicle and a vehicle holding a large share
@@ -28,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geodesy import box_filter, check_point, radius_box, with_geodesic_distance
-from fleetlens.operators.nearest import RESULT_COLUMNS, nearest_for_points
+from fleetlens.operators.nearest import RESULT_COLUMNS
 
 DEFAULT_N = 3
 
@@ -73,11 +70,13 @@ def within_radius(positions: DataFrame, *, latitude, longitude, radius_m: float
 
 
 def _nearest(positions: DataFrame, latitude, longitude, n, key) -> DataFrame:
-    lat, lon = check_point(latitude, longitude)
     n = resolve_n(n)
-    point = positions.sparkSession.createDataFrame([(lat, lon, n)], "plat double, plon double, n long")
-    ranked = nearest_for_points(point, positions, key=key, largest_n=n)
-    return ranked.orderBy("rank").select(*RESULT_COLUMNS)
+    if key:
+        found = closest_approach(positions, latitude=latitude, longitude=longitude, key=key)
+    else:
+        found = with_distance(positions, latitude=latitude, longitude=longitude)
+    found = found.orderBy(*nearest_order())
+    return found.limit(n).select(*RESULT_COLUMNS)
 
 
 def closest_positions(positions: DataFrame, *, latitude, longitude, n=DEFAULT_N) -> DataFrame:

@@ -18,12 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geodesy import valid_point
-from fleetlens.functions.parsing import integer_prefix, strict_double
+from fleetlens.functions.parsing import beyond_long, integer_prefix, strict_double
 from fleetlens.operators.nearest import RESULT_COLUMNS, nearest_for_points
 from fleetlens.operators.proximity import DEFAULT_N
 
-INT_MAX = 2 ** 31 - 1
-
 ANSWER_COLUMNS = ["request_id", "rank"] + RESULT_COLUMNS
 
 
@@ -36,8 +34,7 @@ def validate_proximity_requests(requests: DataFrame) -> DataFrame:
 
     Coordinates (white space around them removed) must be plain decimal
     numbers within range.  The count is the leading integer of its text;
-    no digits, null or 0 mean 3; counts beyond the int range are capped at
-    its maximum.  Errors, first match wins: ``missing_coordinates``,
+    no digits, null or 0 mean 3; a count beyond the long range is an error.  Errors, first match wins: ``missing_coordinates``,
     ``bad_coordinates``, ``bad_n``.  With an error, point and count are null.
     """
     lat = strict_double(_strip(F.col("latitude")))
@@ -47,12 +44,12 @@ def validate_proximity_requests(requests: DataFrame) -> DataFrame:
     n = F.when(raw_n.isNull() | (raw_n == 0), F.lit(DEFAULT_N)).otherwise(raw_n)
     error = (F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("missing_coordinates"))
              .when(~point_ok, F.lit("bad_coordinates"))
-             .when(n < 0, F.lit("bad_n")))
+             .when((n < 0) | F.coalesce(beyond_long(F.col("n")), F.lit(False)), F.lit("bad_n")))
     return requests.select(
         "request_id", "endpoint",
         F.when(error.isNull(), lat).alias("latitude"),
         F.when(error.isNull(), lon).alias("longitude"),
-        F.when(error.isNull(), F.least(n, F.lit(INT_MAX)).cast("int")).alias("n"),
+        F.when(error.isNull(), n).alias("n"),
         error.alias("error"))
 
 

@@ -84,7 +84,7 @@ def order_by_max_speed(observations: DataFrame) -> DataFrame:
 
 
 def geofence_order() -> list[Column]:
-    """Fastest first (nulls first), then route, vehicle, most recent first, nearest first."""
+    """Fastest first (nulls first), then route, vehicle, oldest first, nearest first."""
     return [F.col("max_speed").desc_nulls_first(), F.col("route_number").asc_nulls_first(),
             F.col("vehicle_number").asc_nulls_first(), F.col("milliseconds_ago").desc_nulls_last(),
             F.col("distance").asc_nulls_first(), F.col("latitude").asc_nulls_first(),

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.cleaning import accepted_positions, clean_feed, rejected_rows
 from fleetlens.operators.summary import merge_route_summary
-from fleetlens.schemas import POSITION_COLUMNS
 from fleetlens.sources import snapshots
 from fleetlens.sources.history import append_positions, read_appended
 
@@ -43,8 +42,9 @@ class IngestStore:
         self.summary = f"{self.root}/summary"
 
     def positions(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
-        """Stored accepted reports, all batches or one."""
-        rows = read_appended(spark, self.history)
+        """Accepted reports of the committed batches, all or one; a batch without its summary is not there yet."""
+        newest = snapshots.latest_snapshot_id(spark, self.summary)
+        rows = read_appended(spark, self.history).where(F.col("batch") <= F.lit(-1 if newest is None else newest))
         if batch_id is not None:
             rows = rows.where(F.col("batch") == int(batch_id))
         return rows
@@ -74,9 +74,8 @@ def ingest_batch(messages: DataFrame, initial_summary: DataFrame, store: IngestS
         (rejected_rows(classified).withColumn("batch", F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(store.rejects))
+        previous = snapshots.read_latest(spark, store.summary, initial_summary, before=batch_id)
+        snapshots.write_snapshot(merge_route_summary(previous, accepted_positions(classified)), store.summary, batch_id)
     finally:
         classified.unpersist()
-    previous = snapshots.read_latest(spark, store.summary, initial_summary, before=batch_id)
-    stored_batch = store.positions(spark, batch_id).select(*POSITION_COLUMNS)
-    snapshots.write_snapshot(merge_route_summary(previous, stored_batch), store.summary, batch_id)
     return True

@@ -96,13 +96,13 @@ e AS (
          CASE WHEN lat_text IS NULL OR lon_text IS NULL THEN 'missing_coordinates'
               WHEN NOT coalesce(isfinite(lat_v) AND isfinite(lon_v) AND lat_v BETWEEN -90 AND 90
                                 AND lon_v BETWEEN -180 AND 180, false) THEN 'bad_coordinates'
-              WHEN (CASE WHEN n_p IS NULL OR n_p = 0 THEN 3 ELSE n_p END) < 0 THEN 'bad_n'
+              WHEN n_p < 0 OR n_s IS NOT NULL AND TRY_CAST(n_s AS BIGINT) IS NULL THEN 'bad_n'
          END AS error
   FROM v)
 SELECT request_id, endpoint,
        CASE WHEN error IS NULL THEN lat_v END AS latitude,
        CASE WHEN error IS NULL THEN lon_v END AS longitude,
-       CASE WHEN error IS NULL THEN CAST(least(n_v, 2147483647) AS INTEGER) END AS n,
+       CASE WHEN error IS NULL THEN n_v END AS n,
        error
 FROM e
 """

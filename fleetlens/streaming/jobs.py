@@ -46,6 +46,17 @@ def ingest_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.positions(spark).select(*POSITION_COLUMNS)
 
 
+def _stop_after_commit(query) -> None:
+    """Let the micro-batch that is running commit, then stop the stream."""
+    def committed() -> int:
+        return query.lastProgress["batchId"] if query.lastProgress else -1
+
+    before = committed()
+    while query.isActive and query.status["isTriggerActive"] and committed() == before:
+        query.awaitTermination(0.1)
+    query.stop()
+
+
 def ingest_capture_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listen to the landed feed for a fixed number of wall-clock seconds, storing clean reports.
 
@@ -57,7 +68,7 @@ def ingest_capture_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = queries.ingest_stream(_feed_stream(spark, tables_dir), route_summary(spark, tables_dir),
                                   store, f"{root}/checkpoint", trigger={"processingTime": "1 second"})
     query.awaitTermination(LIVE_CAPTURE_SECONDS)
-    query.stop()
+    _stop_after_commit(query)
     return store.positions(spark).select(*POSITION_COLUMNS)
 
 

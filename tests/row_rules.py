@@ -32,8 +32,7 @@ def decode(payload):
     if payload is None or payload.strip() == "":
         return True, False, {f: None for f in FIELDS}
     try:
-        obj, _ = json.JSONDecoder(parse_float=str, parse_int=str,
-                                  parse_constant=_reject_constant).raw_decode(payload.lstrip())
+        obj = json.loads(payload, parse_float=str, parse_int=str, parse_constant=_reject_constant)
     except ValueError:
         return True, False, {f: None for f in FIELDS}
     if not isinstance(obj, dict):

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import row_rules as rr
+from fleetlens.functions.parsing import report_time, strict_double
+from fleetlens.functions.payload import decode
 from fleetlens.operators import cleaning
 from fleetlens.sources.tables import feed_messages, position_history
 from golden import DIRTY
@@ -95,3 +97,15 @@ def test_strict_numbers(spark, text, expected):
     from fleetlens.functions.parsing import strict_double
     got = spark.createDataFrame([(text,)], "t string").select(strict_double(F.col("t")).alias("v")).first().v
     assert got == expected
+
+
+def test_text_after_an_object_or_a_number_is_refused(spark):
+    report = '{"VP":{"x":{"lat":1.0},"s":"a}b{","lat":60.190530,"long":2.50}}'
+    rows = [(0, report), (1, report + " x"), (2, report + report), (3, report + " \n")]
+    got = {r.id: (r.malformed, r.lat, r.long) for r in spark.createDataFrame(rows, "id int, payload string")
+           .select("id", decode(F.col("payload")).alias("d")).select("id", "d.malformed", "d.lat", "d.long").collect()}
+    fine, refused = (False, "60.190530", "2.50"), (True, None, None)
+    assert got == {0: fine, 1: refused, 2: refused, 3: fine}
+    texts = spark.createDataFrame([("1.5", "2025-05-05T10:00:00Z"), ("1.5\n", "2025-05-05T10:00:00Z\n")], "n string, t string")
+    read = texts.select(strict_double(F.col("n")).alias("n"), report_time(F.col("t")).isNull().alias("t")).collect()
+    assert [(r.n, r.t) for r in read] == [(1.5, False), (None, True)]

@@ -112,3 +112,31 @@ def test_history_window_scan(spark, sf001):
     for r in got.collect():
         assert start <= r.timestamp < end and r.vehicle_number in ("19", "5")
     assert scan_history_window(history).count() == history.count()
+
+
+def test_a_batch_without_its_summary_is_not_visible(spark, odd, scratch, monkeypatch):
+    from fleetlens.plans import ingest
+    msgs, start = feed_messages(spark, odd), route_summary(spark, odd)
+    store = IngestStore(scratch)
+    assert ingest_batch(msgs.where("id % 2 = 0"), start, store, 1)
+    first = _rows(store.positions(spark))
+
+    def fail(*_):
+        raise OSError("the summary cannot be written")  # made up for the test
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest.snapshots, "write_snapshot", fail)
+        try:
+            ingest_batch(msgs.where("id % 2 = 1"), start, store, 2)
+        except OSError:
+            pass
+    assert _rows(store.positions(spark)) == first
+    assert ingest_batch(msgs.where("id % 2 = 1"), start, store, 2)
+    assert len(_rows(store.positions(spark))) == cleaning.accepted_positions(cleaning.clean_feed(msgs)).count()
+
+
+def test_a_very_long_capture_holds_everything_after_its_start(spark, odd):
+    msgs = feed_messages(spark, odd)
+    first, last = capture.arrival_range(msgs)
+    asked = msgs.selectExpr("1L as request_id", "min(received_at) over () as requested_at", "'1e12' as duration").limit(1)
+    windows = capture.capture_windows(capture.validate_capture_requests(asked), first, last)
+    assert capture.in_windows(msgs, windows).count() == msgs.count()

@@ -74,10 +74,20 @@ def test_window_equals_all_history_without_null_times(spark, sf001):
     assert inside.collect() == plain.collect()
 
 
-def test_single_point_search_starts_with_a_pushed_box(spark, sf001):
-    from fleetlens.operators import nearest
-    point = spark.createDataFrame([(LAT, LON, 3)], "plat double, plon double, n long")
-    ranked = nearest._ranked_within(position_history(spark, sf001), point, 500.0, None)
-    plan = ranked._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(latitude,60.17" in plan
-    assert "BroadcastHashJoin" in plan
+def test_many_points_equal_a_plain_ranking(spark, sf001):
+    from fleetlens.operators.nearest import nearest_for_points
+    history = position_history(spark, sf001)
+    wanted = [(LAT, LON, 3), (60.2, 25.0, 1001), (24.96, 60.18, 3), (-33.9, 151.2, 2)]
+    points = spark.createDataFrame(wanted, "plat double, plon double, n long")
+    vehicles = {r.id: r.vehicle_number for r in history.select("id", "vehicle_number").collect()}
+    by_report = nearest_for_points(points, history).collect()
+    by_vehicle = nearest_for_points(points, history, key=("vehicle_number",)).collect()
+    for lat, lon, n in wanted:
+        distances = prox.distance_to_point(history, latitude=lat, longitude=lon).collect()
+        ranked = sorted(distances, key=lambda r: (r.distance is None, r.distance or 0.0, r.id))
+        got = sorted((r for r in by_report if r.plat == lat), key=lambda r: r.rank)
+        assert [(r.vehicle_number, r.distance) for r in got] == [(vehicles[r.id], r.distance) for r in ranked[:n]]
+        firsts = list({vehicles[r.id]: r.distance for r in reversed(ranked)}.items())
+        firsts.sort(key=lambda x: next(i for i, r in enumerate(ranked) if vehicles[r.id] == x[0]))
+        got = sorted((r for r in by_vehicle if r.plat == lat), key=lambda r: r.rank)
+        assert [(r.vehicle_number, r.distance) for r in got] == firsts[:n]

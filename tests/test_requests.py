@@ -17,12 +17,13 @@ def test_validation_rules(spark):
             ("closest", "60,17", "24.96", "3"), ("closest", None, "24.96", "3"), ("closest", "", "24.96", "3"),
             ("closest", "60.18", "24.96", "-2"), ("closest", "60.18", "24.96", "4.7"),
             ("closest", "60.18", "24.96", "1e2"), ("closest", "95", "24.96", "1"), ("closest", "abc", "1", "1"),
-            ("closest", "60.18", "24.96", "0"), ("closest", "24.96", "60.18", "99999999999999")]
+            ("closest", "60.18", "24.96", "0"), ("closest", "24.96", "60.18", "99999999999999"),
+            ("closest", "60.18", "24.96", "99999999999999999999")]
     got = {r.request_id: (r.n, r.error) for r in req.validate_proximity_requests(_requests(spark, rows)).collect()}
     assert got == {0: (3, None), 1: (7, None), 2: (None, "bad_coordinates"), 3: (None, "missing_coordinates"),
                    4: (None, "bad_coordinates"), 5: (None, "bad_n"), 6: (4, None), 7: (1, None),
                    8: (None, "bad_coordinates"), 9: (None, "bad_coordinates"), 10: (3, None),
-                   11: (2 ** 31 - 1, None)}
+                   11: (99999999999999, None), 12: (None, "bad_n")}
 
 
 def _brute(history, lat, lon, n, by_vehicle):

@@ -24,10 +24,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from fleetlens.llm.words import mixed, pieces, span_hashes, texts_of
+from fleetlens.llm.words import give_back_memory, mixed, pieces, span_hashes, texts_of
 
 #: Distinct merged pre-tokens that a Python worker remembers before it starts anew.
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
+#: Documents decoded at once.
+_DOCUMENTS = 500
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NO_RANK = 1 << 31
 #: Letters that form a token with an apostrophe before them.
@@ -43,11 +45,13 @@ def _byte_values() -> np.ndarray:
 def _character_classes() -> np.ndarray:
     """The class of every code point: letter, number, white space or other."""
     classes = np.zeros(0x110000, np.uint8)
-    plain = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-        for run in regex.finditer(pattern, plain):
-            first, last = ord(plain[run.start()]), ord(plain[run.end() - 1])
-            classes[first:last + 1] = kind
+    for low in range(0, len(classes), 0x800):
+        if 0xD800 <= low < 0xE000:      # surrogates are no characters
+            continue
+        plain = "".join(map(chr, range(low, low + 0x800)))
+        for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
+            for run in regex.finditer(pattern, plain):
+                classes[low + run.start():low + run.end()] = kind
     return classes
 
 
@@ -143,33 +147,43 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one pre-token: join the pair of lowest rank, the leftmost first, until none is left."""
-        ranks, longest, n = self.ranks, self.longest, len(piece)
+        n, longest, rank_of = len(piece), self.longest, self.ranks.get
         after, before = list(range(1, n + 2)), list(range(-1, n))
-        best = [ranks.get(piece[i:i + 2], _NO_RANK) for i in range(n - 1)]
-        best += [_NO_RANK, _NO_RANK]
-        heap = [(rank << 32) + i for i, rank in enumerate(best) if rank < _NO_RANK]
+        # the candidate that begins at each byte: rank and position in one number, or 0
+        best = [0] * (n + 1)
+        heap = []
+        for i in range(n - 1):
+            rank = rank_of(piece[i:i + 2])
+            if rank is not None:
+                best[i] = (rank + 1 << 32) + i
+                heap.append(best[i])
         heapify(heap)
         while heap:
-            rank, i = divmod(heappop(heap), 1 << 32)
-            if best[i] != rank:
+            top = heappop(heap)
+            i = top & 0xFFFFFFFF
+            if best[i] != top:
                 continue
             gone = after[i]
             end = after[i] = after[gone]
-            best[gone] = best[i] = _NO_RANK
+            best[gone] = best[i] = 0
             if end < n:
                 before[end] = i
-                if after[end] - i <= longest:
-                    rank = best[i] = ranks.get(piece[i:after[end]], _NO_RANK)
-                    if rank < _NO_RANK:
-                        heappush(heap, (rank << 32) + i)
+                last = after[end]
+                rank = rank_of(piece[i:last]) if last - i <= longest else None
+                if rank is not None:
+                    best[i] = (rank + 1 << 32) + i
+                    heappush(heap, best[i])
             left = before[i]
             if left >= 0:
-                rank = best[left] = ranks.get(piece[left:end], _NO_RANK) if end - left <= longest else _NO_RANK
-                if rank < _NO_RANK:
-                    heappush(heap, (rank << 32) + left)
+                rank = rank_of(piece[left:end]) if end - left <= longest else None
+                if rank is None:
+                    best[left] = 0
+                else:
+                    best[left] = (rank + 1 << 32) + left
+                    heappush(heap, best[left])
         out, i = [], 0
         while i < n:
-            out.append(ranks[piece[i:after[i]]])
+            out.append(rank_of(piece[i:after[i]]))
             i = after[i]
         return out
 
@@ -252,9 +266,10 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches):
         vocabulary = _vocabulary(shared)
-        for batch in batches:
+        for batch in (b.slice(i, _DOCUMENTS) for b in batches for i in range(0, b.num_rows, _DOCUMENTS)):
             texts = [vocabulary.decode(ids.values.tolist()) if ids.is_valid else b"" for ids in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              names=[*batch.schema.names, "decoded"])
+        give_back_memory()
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())]))

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.words import give_back_memory
+
 
 def in_block_pairs(df: DataFrame, group: str, spread: str, block: int) -> DataFrame:
     """Rows of groups of two or more, partitioned and sorted by ``group, pair``.
@@ -53,6 +55,7 @@ def sorted_groups(batches, *keys: str) -> Iterator[pa.Table]:
             held.append(batch.slice(low, high - low))
     if held:
         yield pa.Table.from_batches(held)
+    give_back_memory()
 
 
 def connected(count: int, near: Callable[[np.ndarray, np.ndarray], np.ndarray], at_once: int = 64) -> np.ndarray:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm.tables import kept
+from fleetlens.llm.words import give_back_memory
 
 MIN_LENGTH = 10
 _BLANKS = " \t\n\x0b\x0c\r"
@@ -117,6 +118,7 @@ def _cut(batches):
         columns = {n: batch.column(n) for n in batch.schema.names if n != "__keep"}
         columns |= {"text": pa.array(texts, batch.schema.field("text").type), "__lines": pa.array(counts, pa.int64())}
         yield pa.RecordBatch.from_pydict(columns)
+    give_back_memory()
 
 
 def without_repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:

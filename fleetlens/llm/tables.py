@@ -15,7 +15,12 @@ _sent: set[str] = set()
 
 
 def send_package(spark: SparkSession) -> None:
-    """Let Python workers import this package wherever they run; once per Spark application."""
+    """Let Python workers import this package wherever they run, and feed them in small batches.
+
+    Long texts make default batches large, and each is held several times over
+    on its way between Spark and Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
     if spark.sparkContext.applicationId not in _sent:
         archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="fleetlens-package-"), "fleetlens"), "zip",
                                       os.path.dirname(_PACKAGE), os.path.basename(_PACKAGE))

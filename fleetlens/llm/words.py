@@ -7,6 +7,7 @@ over all bytes, so its cost does not depend on how the bytes fall into words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; keeps the arrays of a step small and in cache.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 _SEGMENT = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
@@ -49,6 +50,14 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data[offsets[0]:offsets[-1]], offsets - offsets[0])
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: idle Python workers stay alive beside the next stage."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def pieces(batches, column: str = "text", most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of all batches in slices of at most ``most`` bytes of text, or of one row."""
     for batch in batches:
@@ -61,6 +70,8 @@ def pieces(batches, column: str = "text", most: int = PIECE_BYTES) -> Iterator[p
             high = max(low + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(low, high - low)
             low = high
+        batch = None
+    give_back_memory()
 
 
 @cache

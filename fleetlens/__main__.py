@@ -14,11 +14,11 @@ import argparse
 import inspect
 
 from fleetlens.config import build_session
-from fleetlens.plans import (cleaning_jobs, ingest_jobs, proximity_jobs, source_jobs, speed_jobs,
+from fleetlens.plans import (cleaning_jobs, daily_jobs, ingest_jobs, proximity_jobs, source_jobs, speed_jobs,
                              summary_jobs)
 from fleetlens.streaming import jobs as stream_jobs
 
-MODULES = [cleaning_jobs, ingest_jobs, proximity_jobs, source_jobs, speed_jobs, summary_jobs, stream_jobs]
+MODULES = [cleaning_jobs, daily_jobs, ingest_jobs, proximity_jobs, source_jobs, speed_jobs, summary_jobs, stream_jobs]
 
 
 def available_jobs() -> dict:
@@ -27,7 +27,7 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)
-                if params == ["spark", "tables_dir"]:
+                if params[:2] == ["spark", "tables_dir"]:
                     jobs[name] = fn
     return jobs
 

@@ -66,16 +66,25 @@ def ingest_batch(messages: DataFrame, initial_summary: DataFrame, store: IngestS
     spark = messages.sparkSession
     if snapshots.is_complete(spark, snapshots.snapshot_path(store.summary, batch_id)):
         return False
-    classified = (clean_feed(messages)
-                  .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+    classified = judged(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_positions(accepted_positions(classified), store.history, batch_id)
-        (rejected_rows(classified).withColumn("batch", F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(store.rejects))
-        previous = snapshots.read_latest(spark, store.summary, initial_summary, before=batch_id)
-        snapshots.write_snapshot(merge_route_summary(previous, accepted_positions(classified)), store.summary, batch_id)
+        commit(classified, initial_summary, store, batch_id)
     finally:
         classified.unpersist()
     return True
+
+
+def judged(messages: DataFrame) -> DataFrame:
+    """Cleaned messages; only refused ones keep their payload."""
+    return clean_feed(messages).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
+def commit(classified: DataFrame, initial_summary: DataFrame, store: IngestStore, batch_id: int) -> None:
+    """Write history, rejects and then the summary of a batch from :func:`judged` messages, which are read three times."""
+    spark = classified.sparkSession
+    append_positions(accepted_positions(classified), store.history, batch_id)
+    (rejected_rows(classified).withColumn("batch", F.lit(int(batch_id)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(store.rejects))
+    previous = snapshots.read_latest(spark, store.summary, initial_summary, before=batch_id)
+    snapshots.write_snapshot(merge_route_summary(previous, accepted_positions(classified)), store.summary, batch_id)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.config import work_dir
 from fleetlens.operators import capture, cleaning, speeds
 from fleetlens.plans import cleaning_jobs, speed_jobs, summary_jobs
-from fleetlens.plans.ingest import IngestStore, ingest_batch
+from fleetlens.plans.ingest import IngestStore, commit, ingest_batch, judged
 from fleetlens.plans.params import (AS_OF, GEOFENCE_RADIUS_M, METRO_ROUTES, OFFICE_LATITUDE,
                                     OFFICE_LONGITUDE)
 from fleetlens.schemas import POSITION_COLUMNS
@@ -38,27 +38,28 @@ FROM (SELECT id, route_number, vehicle_number, latitude, longitude, speed, "time
 BACKFILL_BATCH = 1
 
 
-def _backfill(spark: SparkSession, tables_dir: str) -> IngestStore:
-    store = IngestStore(work_dir(spark, "ingest"))
+def _backfill(spark: SparkSession, tables_dir: str, store_dir: str | None) -> IngestStore:
+    """Ingest the landed feed into the store at ``store_dir``, or into a new one; a store that has it stays as it is."""
+    store = IngestStore(store_dir or work_dir(spark, "ingest"))
     ingest_batch(feed_messages(spark, tables_dir), route_summary(spark, tables_dir), store, BACKFILL_BATCH)
     return store
 
 
-def ingest_feed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_feed_batch(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Clean the whole landed feed, store it with its rejects and summary; return the stored reports."""
-    store = _backfill(spark, tables_dir)
+    store = _backfill(spark, tables_dir, store_dir)
     return store.positions(spark).select(*POSITION_COLUMNS)
 
 
-def route_averages_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_averages_after_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Ingest the landed feed, then serve route averages from the new summary snapshot."""
-    store = _backfill(spark, tables_dir)
+    store = _backfill(spark, tables_dir, store_dir)
     return store.summary_latest(spark).select("route_number", "average_speed")
 
 
-def append_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_to_history(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The stored history plus the feed's accepted reports, each with its event date."""
-    store = _backfill(spark, tables_dir)
+    store = _backfill(spark, tables_dir, store_dir)
     stored = with_event_date(position_history(spark, tables_dir))
     appended = store.positions(spark).drop("batch")
     return stored.unionByName(appended)
@@ -90,7 +91,8 @@ def ingest_capture_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     windows = capture.capture_windows(validated, first, last)
     windows = windows.checkpoint()
     store = IngestStore(f"{root}/ingest")
-    ingest_batch(capture.in_any_window(messages, windows), route_summary(spark, tables_dir), store, 1)
-    classified = cleaning.clean_feed(messages).where(F.col("reason").isNull())
-    captured = capture.in_windows(classified, windows)
+    # only messages inside a window are parsed, and those once
+    classified = judged(capture.in_any_window(messages, windows)).checkpoint()
+    commit(classified, route_summary(spark, tables_dir), store, 1)
+    captured = capture.in_windows(classified.where(F.col("reason").isNull()), windows)
     return captured.select("request_id", *POSITION_COLUMNS)

@@ -49,25 +49,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def complete_snapshots(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the complete snapshots under ``root``, ascending."""
-    fs, hpath, jvm = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        match = _NAME.match(status.getPath().getName())
-        if match and status.isDirectory():
-            success = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(success):
-                ids.append(int(match.group(1)))
-    return sorted(ids)
-
-
 def latest_snapshot_id(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest complete snapshot id, optionally only among ids below ``before``."""
-    ids = [i for i in complete_snapshots(spark, root) if before is None or i < before]
-    return ids[-1] if ids else None
+    """The newest complete snapshot id, optionally only among ids below ``before``.
+
+    Folders are listed once and looked into from the newest down, so older
+    snapshots cost nothing more.
+    """
+    fs, hpath, _ = _fs(spark, root)
+    if not fs.exists(hpath):
+        return None
+    names = (_NAME.match(status.getPath().getName()) for status in fs.listStatus(hpath))
+    ids = sorted((int(m.group(1)) for m in names if m), reverse=True)
+    return next((i for i in ids if (before is None or i < before) and is_complete(spark, snapshot_path(root, i))), None)
 
 
 def read_snapshot(spark: SparkSession, root: str, snapshot_id: int,

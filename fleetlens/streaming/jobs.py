@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.config import work_dir
 from fleetlens.operators.speeds import finish_geofence
+from fleetlens.plans.cleaning_jobs import ACCEPTED_REPORTS_SQL
 from fleetlens.plans.ingest import IngestStore
 from fleetlens.plans.params import (AS_OF, GEOFENCE_RADIUS_M, LIVE_CAPTURE_SECONDS, METRO_ROUTES,
                                     OFFICE_LATITUDE, OFFICE_LONGITUDE)
@@ -27,6 +28,14 @@ from fleetlens.streaming import queries
 FILES_PER_TRIGGER = 64
 
 
+NEWEST_REPORT_PER_VEHICLE_SQL = f"""
+SELECT vehicle_number, id, route_number, latitude, longitude, speed, "timestamp"
+FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_number ORDER BY "timestamp" DESC, id DESC) AS rn
+      FROM ({ACCEPTED_REPORTS_SQL}))
+WHERE rn = 1
+"""
+
+
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed_messages(spark, table_path(tables_dir, "feed_messages"), streaming=True,
                               max_files_per_trigger=FILES_PER_TRIGGER)
@@ -102,3 +111,12 @@ def stream_closest_approach(spark: SparkSession, tables_dir: str) -> DataFrame:
     query.awaitTermination()
     return snapshots.read_latest(spark, f"{root}/state", spark.createDataFrame([], queries.APPROACH_STATE),
                                  schema=queries.APPROACH_STATE)
+
+
+def live_fleet_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's newest valid position, kept current over the raw feed as a stream."""
+    root = work_dir(spark, "fleet-stream")
+    query = queries.fleet_stream(_feed_stream(spark, tables_dir), f"{root}/state", f"{root}/checkpoint")
+    query.awaitTermination()
+    return snapshots.read_latest(spark, f"{root}/state", spark.createDataFrame([], queries.FLEET_STATE),
+                                 schema=queries.FLEET_STATE)

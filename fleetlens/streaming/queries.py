@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.operators.cleaning import accepted_positions, clean_feed
 from fleetlens.operators.proximity import with_distance
 from fleetlens.operators.speeds import OBSERVATION_KEYS, geofence_reports
 from fleetlens.operators.summary import merge_totals
@@ -50,6 +51,13 @@ APPROACH_STATE = T.StructType([
     T.StructField("timestamp", T.TimestampType()), T.StructField("distance", T.DoubleType()),
 ])
 
+FLEET_STATE = T.StructType([
+    T.StructField("vehicle_number", T.StringType()), T.StructField("id", T.LongType()),
+    T.StructField("route_number", T.StringType()), T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()), T.StructField("speed", T.DoubleType()),
+    T.StructField("timestamp", T.TimestampType()),
+])
+
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -110,3 +118,19 @@ def closest_approach_stream(positions: DataFrame, snapshot_root: str, checkpoint
         snapshots.write_snapshot(rows, snapshot_root, batch_id, APPROACH_COLUMNS)
 
     return _start(nearest.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
+
+
+def fleet_stream(messages: DataFrame, snapshot_root: str, checkpoint: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Keep each vehicle's newest accepted report current over the raw feed, as snapshots.
+
+    Event time decides, then the larger id, so late and repeated messages in
+    any order give the same map.
+    """
+    newest = F.max(F.struct("timestamp", "id", "route_number", "latitude", "longitude", "speed")).alias("newest")
+    fleet = accepted_positions(clean_feed(messages)).groupBy("vehicle_number").agg(newest)
+
+    def publish(state: DataFrame, batch_id: int) -> None:
+        snapshots.write_snapshot(state.select("vehicle_number", "newest.*"), snapshot_root, batch_id, FLEET_STATE.names)
+
+    return _start(fleet.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)

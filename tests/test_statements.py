@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from fleetlens.plans import (cleaning_jobs, ingest_jobs, proximity_jobs, source_jobs, speed_jobs,
+from fleetlens.plans import (cleaning_jobs, daily_jobs, ingest_jobs, proximity_jobs, source_jobs, speed_jobs,
                              summary_jobs)
 from fleetlens.streaming import jobs as stream_jobs
 
@@ -60,6 +60,10 @@ PAIRS = {
     "read_route_averages": (summary_jobs.read_route_averages, summary_jobs.STORED_ROUTE_AVERAGES_SQL),
     "reconcile_route_summary": (summary_jobs.reconcile_route_summary,
                                 summary_jobs.RECONCILE_SUMMARY_WITH_HISTORY_SQL),
+    "ingest_feed_by_day": (daily_jobs.ingest_feed_by_day, daily_jobs.AVERAGES_BY_DAY_SQL),
+    "refresh_daily_route_speeds": (daily_jobs.refresh_daily_route_speeds, daily_jobs.DAILY_ROUTE_SPEEDS_SQL),
+    "feed_health_report": (daily_jobs.feed_health_report, daily_jobs.FEED_HEALTH_SQL),
+    "live_fleet_positions": (stream_jobs.live_fleet_positions, stream_jobs.NEWEST_REPORT_PER_VEHICLE_SQL),
     "export_results_json": (summary_jobs.export_results_json, summary_jobs.EXPORTED_ROUTE_AVERAGES_SQL),
 }
 

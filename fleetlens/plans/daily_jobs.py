@@ -75,6 +75,7 @@ def load_by_day(messages: DataFrame, initial_summary: DataFrame, store: IngestSt
     """Commit each UTC arrival date as one batch, oldest first; return the dates as days since 1970.
 
     A date's batch number is that day count, so a date loaded before is skipped.
+    Dates must be loaded in order: one added after a later date is missing from the later summary.
     """
     day = F.unix_date(utc_date(F.col("received_at")))
     days = sorted(r[0] for r in messages.select(day).distinct().collect())

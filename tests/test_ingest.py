@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import capture, cleaning
 from fleetlens.operators.summary import merge_route_summary
+from fleetlens.plans import ingest_jobs
 from fleetlens.plans.ingest import IngestStore, ingest_batch
 from fleetlens.schemas import POSITION_COLUMNS
 from fleetlens.sources.feed import capture_window
@@ -96,6 +97,16 @@ def test_capture_requests_match_brute_force(spark, sf001):
     assert got == sorted(want)
 
 
+def test_capture_job_replays_every_usable_request(spark, odd):
+    msgs = feed_messages(spark, odd)
+    accepted = cleaning.clean_feed(msgs).where(F.col("reason").isNull()).collect()
+    want = []
+    for v in capture.validate_capture_requests(capture_requests(spark, odd)).where("error is null").collect():
+        want += [(v.request_id, r.id) for r in accepted
+                 if 0 <= (r.received_at - v.requested_at).total_seconds() < v.duration_s]
+    assert sorted((r.request_id, r.id) for r in ingest_jobs.ingest_capture_requests(spark, odd).collect()) == sorted(want)
+
+
 def test_duration_rules(spark):
     rows = [(i, dt.datetime(2025, 5, 6), d) for i, d in enumerate(
         ["30s", " 45", "1e2", None, "", "xyz", "NaN", "Infinity", "-30", "0", "82.3"])]

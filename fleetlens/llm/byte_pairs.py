@@ -15,21 +15,23 @@ Spark, so it may lie in any store that Spark reads.
 from __future__ import annotations
 
 import base64
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetlens.llm.words import give_back_memory, mixed, pieces, span_hashes, texts_of
 
-#: Distinct merged pre-tokens that a Python worker remembers before it starts anew.
-_REMEMBERED = 400_000
-#: Documents decoded at once.
-_DOCUMENTS = 500
+#: Distinct merged pre-tokens in each of the two generations that a Python worker remembers.
+_REMEMBERED = 300_000
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _NO_RANK = 1 << 31
 #: Letters that form a token with an apostrophe before them.
@@ -135,28 +137,31 @@ class PerfectHash:
 class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.longest = max(map(len, ranks))
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self.pairs = np.full(1 << 16, -1)
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self.pairs[token[0] << 8 | token[1]] = rank
         tokens = list(ranks)
         ends = np.cumsum([len(t) for t in tokens])
         hashes = span_hashes(np.frombuffer(b"".join(tokens), np.uint8), ends - [len(t) for t in tokens], ends, _byte_values())
         self.whole = PerfectHash(hashes)
         self.ids = np.empty(len(tokens), np.uint32)
         self.ids[self.whole.find(hashes)[0]] = list(ranks.values())
-        self.tokens = dict(zip(ranks.values(), tokens))
-        self.merged: dict[int, bytes] = {}
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one pre-token: join the pair of lowest rank, the leftmost first, until none is left."""
-        n, longest, rank_of = len(piece), self.longest, self.ranks.get
+        by_id = dict(zip(ranks.values(), tokens))
+        self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.binary())
+        self.recent: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
+
+    def merge(self, piece: bytes, ids: list[int], best: list[int]) -> list[int]:
+        """Token ids of one pre-token: join the pair of lowest rank, the leftmost first, until none is left.
+
+        ``ids`` has the id of each byte, and ``best`` the candidate that begins
+        there: rank and position in one number, or -1.
+        """
+        n, rank_of = len(piece), self.ranks.get
         after, before = list(range(1, n + 2)), list(range(-1, n))
-        # the candidate that begins at each byte: rank and position in one number, or 0
-        best = [0] * (n + 1)
-        heap = []
-        for i in range(n - 1):
-            rank = rank_of(piece[i:i + 2])
-            if rank is not None:
-                best[i] = (rank + 1 << 32) + i
-                heap.append(best[i])
+        heap = [x for x in best if x >= 0]
         heapify(heap)
         while heap:
             top = heappop(heap)
@@ -165,27 +170,52 @@ class Vocabulary:
                 continue
             gone = after[i]
             end = after[i] = after[gone]
-            best[gone] = best[i] = 0
+            ids[i], ids[gone] = top >> 32, -1
+            best[gone] = best[i] = -1
             if end < n:
                 before[end] = i
-                last = after[end]
-                rank = rank_of(piece[i:last]) if last - i <= longest else None
+                rank = rank_of(piece[i:after[end]])
                 if rank is not None:
-                    best[i] = (rank + 1 << 32) + i
-                    heappush(heap, best[i])
+                    best[i] = new = (rank << 32) + i
+                    heappush(heap, new)
             left = before[i]
             if left >= 0:
-                rank = rank_of(piece[left:end]) if end - left <= longest else None
+                rank = rank_of(piece[left:end])
                 if rank is None:
-                    best[left] = 0
+                    best[left] = -1
                 else:
-                    best[left] = (rank + 1 << 32) + left
-                    heappush(heap, best[left])
-        out, i = [], 0
-        while i < n:
-            out.append(rank_of(piece[i:after[i]]))
-            i = after[i]
-        return out
+                    best[left] = new = (rank << 32) + left
+                    heappush(heap, new)
+        return [x for x in ids if x >= 0]
+
+    def merge_all(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """The token ids of each pre-token as 32-bit integers."""
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        ends = np.cumsum([len(p) for p in pieces], dtype=np.int64)
+        begins = np.concatenate([[0], ends[:-1]])
+        ranks = np.full(len(data), -1)
+        ranks[:-1] = self.pairs[data[:-1].astype(np.int32) << 8 | data[1:]]
+        ranks[ends - 1] = -1              # no pair leaves its pre-token
+        place = np.arange(len(data)) - np.repeat(begins, ends - begins)
+        best, ids = np.where(ranks < 0, -1, (ranks << 32) + place).tolist(), self.bytes[data].tolist()
+        for piece, low, high in zip(pieces, begins.tolist(), ends.tolist()):
+            yield array("I", self.merge(piece, ids[low:high], best[low:high])).tobytes()
+
+    def remembered(self, keys: list[int], pieces: Callable[[list[int]], list[bytes]]) -> list[bytes]:
+        """The token ids of pre-tokens by hash; ``pieces`` gives the bytes of those at some places of ``keys``.
+
+        A full generation replaces the older one, so pre-tokens in steady use are never merged again.
+        """
+        recent, older = self.recent.get, self.older.get
+        found = [recent(k) or older(k) for k in keys]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if new:
+            for i, ids in zip(new, self.merge_all(pieces(new))):
+                found[i] = ids
+        self.recent.update(zip(keys, found))
+        if len(self.recent) >= _REMEMBERED:
+            self.older, self.recent = self.recent, {}
+        return found
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, one after the other, and where each text's ids begin and end."""
@@ -196,16 +226,15 @@ class Vocabulary:
         hashes = span_hashes(data, starts, ends, _byte_values())
         places, whole = self.whole.find(hashes)
         counts = np.ones(len(starts), np.int64)
-        others, where, which = np.unique(hashes[~whole], return_index=True, return_inverse=True)
-        where = np.flatnonzero(~whole)[where]
-        text, merged, ids = data.tobytes(), self.merged, []
-        for key, low, high in zip(others.tolist(), starts[where].tolist(), ends[where].tolist()):
-            known = merged.get(key)
-            if known is None:
-                if len(merged) >= _REMEMBERED:
-                    merged.clear()
-                known = merged[key] = np.array(self.merge(text[low:high]), np.uint32).tobytes()
-            ids.append(known)
+        which, others = pd.factorize(hashes[~whole])
+        where = np.empty(len(others), np.int64)
+        where[which] = np.flatnonzero(~whole)
+
+        def pieces_at(which_ones: list[int]) -> list[bytes]:
+            text, at = data.tobytes(), where[which_ones]
+            return [text[low:high] for low, high in zip(starts[at].tolist(), ends[at].tolist())]
+
+        ids = self.remembered(others.tolist(), pieces_at)
         lengths = np.array([len(x) // 4 for x in ids], np.int64)
         flat = np.frombuffer(b"".join(ids), np.uint32)
         counts[~whole] = lengths[which]
@@ -218,8 +247,15 @@ class Vocabulary:
         out[np.repeat(begins[:-1][~whole], own) + within] = flat[np.repeat((np.cumsum(lengths) - lengths)[which], own) + within]
         return out, begins[np.searchsorted(starts, offsets)]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, token_ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids, gathered in one go; a null list gives none."""
+        taken = self.tokens.take(token_ids.flatten())
+        if taken.null_count:
+            raise ValueError("token ids that the vocabulary does not have")
+        counts = pc.fill_null(pc.list_value_length(token_ids), 0).to_numpy(zero_copy_only=False)
+        sizes = np.concatenate([[0], np.cumsum(pc.binary_length(taken).to_numpy(zero_copy_only=False))])
+        ends = sizes[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(token_ids), [None, pa.py_buffer(ends), taken.buffers()[2]])
 
 
 _loaded: dict[int, Vocabulary] = {}
@@ -266,9 +302,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches):
         vocabulary = _vocabulary(shared)
-        for batch in (b.slice(i, _DOCUMENTS) for b in batches for i in range(0, b.num_rows, _DOCUMENTS)):
-            texts = [vocabulary.decode(ids.values.tolist()) if ids.is_valid else b"" for ids in batch.column("token_ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, vocabulary.decode(batch.column("token_ids"))],
                                              names=[*batch.schema.names, "decoded"])
         give_back_memory()
 

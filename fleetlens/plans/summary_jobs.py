@@ -1,5 +1,8 @@
 """Jobs for the per-route speed summary: recompute, merge, serve, reconcile, rebuild, export.
 
+Jobs that write or read a summary take ``store_dir``, the store that ingest jobs
+write to.  Without it, readers take the stored table and writers start a new store.
+
 Each ``*_SQL`` constant states the job's result as SQL over ``position_history``
 and ``route_summary``.
 """
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.config import work_dir
 from fleetlens.operators import summary as ops
+from fleetlens.plans.ingest import IngestStore
+from fleetlens.schemas import POSITION_COLUMNS
 from fleetlens.sources import snapshots
 from fleetlens.sources.export import export_json, read_json
 from fleetlens.sources.tables import position_history, route_summary
@@ -77,17 +82,20 @@ def route_average_recompute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.route_totals(position_history(spark, tables_dir))
 
 
-def merge_route_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored summary with the stored history folded in as one batch, written as a snapshot."""
-    merged = ops.merge_route_summary(route_summary(spark, tables_dir), position_history(spark, tables_dir))
-    root = work_dir(spark, "summary")
-    snapshots.write_snapshot(merged, root, 1)
-    return snapshots.read_latest(spark, root)
+def merge_route_summary(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                        batch_id: int = 1) -> DataFrame:
+    """The newest summary with the stored history folded in as batch ``batch_id``; a batch counts once."""
+    store = IngestStore(store_dir or work_dir(spark, "summary"))
+    before = snapshots.read_latest(spark, store.summary, route_summary(spark, tables_dir), before=batch_id)
+    merged = ops.merge_route_summary(before, position_history(spark, tables_dir))
+    snapshots.write_snapshot(merged, store.summary, batch_id)
+    return store.summary_latest(spark)
 
 
-def read_route_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Average speed per route as stored in the summary; the history is not read."""
-    return ops.read_route_averages(route_summary(spark, tables_dir))
+def read_route_averages(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Average speed per route from the newest summary; the history is not read."""
+    summary = route_summary(spark, tables_dir)
+    return ops.read_route_averages(IngestStore(store_dir).summary_latest(spark, summary) if store_dir else summary)
 
 
 def reconcile_route_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,11 +108,14 @@ def route_speed_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
     return ops.route_speed_quantiles(position_history(spark, tables_dir))
 
 
-def rebuild_route_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A fresh summary snapshot recomputed from the whole history, read back as written."""
-    root = work_dir(spark, "summary")
-    snapshots.write_snapshot(ops.route_totals(position_history(spark, tables_dir)), root, 0)
-    return snapshots.read_latest(spark, root)
+def rebuild_route_summary(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Recompute the summary from the whole history, with all committed batches; readers then get this one."""
+    store = IngestStore(store_dir or work_dir(spark, "summary"))
+    history = position_history(spark, tables_dir).select(*POSITION_COLUMNS)
+    if snapshots.path_exists(spark, store.history):
+        history = history.unionByName(store.positions(spark).select(*POSITION_COLUMNS))
+    snapshots.write_revision(ops.route_totals(history), store.summary)
+    return store.summary_latest(spark)
 
 
 def export_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:

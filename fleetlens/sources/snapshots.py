@@ -10,7 +10,9 @@ averages does not grow with the history or with the number of snapshots
 kept.
 
 Writing is idempotent: a snapshot that is already complete is left alone, so
-a replayed batch changes nothing.
+a replayed batch changes nothing.  A corrected copy of the newest snapshot is
+written beside it as ``snapshot=<n>.<revision>`` and takes its place for
+readers and for the batches that follow.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import types as T
 
 from fleetlens.schemas import ROUTE_SUMMARY, SUMMARY_COLUMNS
 
-_NAME = re.compile(r"^snapshot=(\d+)$")
+_NAME = re.compile(r"^snapshot=(\d+)(?:\.(\d+))?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,8 +51,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def latest_snapshot_id(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest complete snapshot id, optionally only among ids below ``before``.
+def _latest(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, int, str] | None:
+    """Id, revision and path of the newest complete snapshot, optionally only among ids below ``before``.
 
     Folders are listed once and looked into from the newest down, so older
     snapshots cost nothing more.
@@ -59,24 +61,25 @@ def latest_snapshot_id(spark: SparkSession, root: str, before: int | None = None
     if not fs.exists(hpath):
         return None
     names = (_NAME.match(status.getPath().getName()) for status in fs.listStatus(hpath))
-    ids = sorted((int(m.group(1)) for m in names if m), reverse=True)
-    return next((i for i in ids if (before is None or i < before) and is_complete(spark, snapshot_path(root, i))), None)
+    found = sorted(((int(m[1]), int(m[2] or 0), f"{root.rstrip('/')}/{m[0]}") for m in names if m), reverse=True)
+    return next((x for x in found if (before is None or x[0] < before) and is_complete(spark, x[2])), None)
 
 
-def read_snapshot(spark: SparkSession, root: str, snapshot_id: int,
-                  schema: T.StructType = ROUTE_SUMMARY) -> DataFrame:
-    return spark.read.schema(schema).parquet(snapshot_path(root, snapshot_id))
+def latest_snapshot_id(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest complete snapshot id, optionally only among ids below ``before``."""
+    latest = _latest(spark, root, before)
+    return None if latest is None else latest[0]
 
 
 def read_latest(spark: SparkSession, root: str, initial: DataFrame | None = None,
                 before: int | None = None, schema: T.StructType = ROUTE_SUMMARY) -> DataFrame:
     """The newest complete snapshot, or ``initial`` when the store has none yet."""
-    latest = latest_snapshot_id(spark, root, before)
+    latest = _latest(spark, root, before)
     if latest is None:
         if initial is None:
             raise FileNotFoundError(f"no complete snapshot under {root}")
         return initial.select(*schema.names)
-    return read_snapshot(spark, root, latest, schema)
+    return spark.read.schema(schema).parquet(latest[2])
 
 
 def write_snapshot(table: DataFrame, root: str, snapshot_id: int,
@@ -90,3 +93,13 @@ def write_snapshot(table: DataFrame, root: str, snapshot_id: int,
     if not is_complete(spark, path):
         table.select(*(columns or SUMMARY_COLUMNS)).write.mode("overwrite").parquet(path)
     return path
+
+
+def write_revision(table: DataFrame, root: str) -> None:
+    """Put ``table`` in the place of the newest snapshot; in an empty store it becomes snapshot 0."""
+    latest = _latest(table.sparkSession, root)
+    if latest is None:
+        write_snapshot(table, root, 0)
+    else:
+        path = f"{snapshot_path(root, latest[0])}.{latest[1] + 1}"
+        table.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(path)

@@ -7,6 +7,8 @@ plan against an independent engine.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.geodesy import geodesic_distance_sql
@@ -108,47 +110,51 @@ FROM e
 """
 
 
-def _office():
-    return {"latitude": OFFICE_LATITUDE, "longitude": OFFICE_LONGITUDE}
-
-
-def distance_to_point(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distance in metres from every stored report to the office."""
-    return prox.distance_to_point(position_history(spark, tables_dir), **_office())
+def distance_to_point(spark: SparkSession, tables_dir: str,
+                      latitude: float = OFFICE_LATITUDE, longitude: float = OFFICE_LONGITUDE) -> DataFrame:
+    """Distance in metres from every stored report to a point, the office by default."""
+    return prox.distance_to_point(position_history(spark, tables_dir), latitude=latitude, longitude=longitude)
 
 
-def within_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored reports within 400 m of the office."""
-    return (prox.within_radius(position_history(spark, tables_dir), radius_m=GEOFENCE_RADIUS_M, **_office())
+def within_radius(spark: SparkSession, tables_dir: str,
+                  latitude: float = OFFICE_LATITUDE, longitude: float = OFFICE_LONGITUDE, radius_m: float = GEOFENCE_RADIUS_M) -> DataFrame:
+    """Stored reports within a radius of a point, by default 400 m of the office."""
+    return (prox.within_radius(position_history(spark, tables_dir), radius_m=radius_m, latitude=latitude, longitude=longitude)
             .select("id", "distance"))
 
 
-def closest_approach_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each vehicle's nearest-ever report to the office."""
-    rows = prox.closest_approach(position_history(spark, tables_dir), **_office())
+def closest_approach_per_vehicle(spark: SparkSession, tables_dir: str,
+                                 latitude: float = OFFICE_LATITUDE, longitude: float = OFFICE_LONGITUDE) -> DataFrame:
+    """Each vehicle's nearest-ever report to a point, the office by default."""
+    rows = prox.closest_approach(position_history(spark, tables_dir), latitude=latitude, longitude=longitude)
     return rows.select("vehicle_number", "id", "route_number", "latitude", "longitude", "speed",
                        "timestamp", "distance")
 
 
-def closest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three stored reports nearest the office."""
-    return prox.closest_positions(position_history(spark, tables_dir), n=DEFAULT_N, **_office())
+def closest_positions(spark: SparkSession, tables_dir: str,
+                      latitude: float = OFFICE_LATITUDE, longitude: float = OFFICE_LONGITUDE, n: int = DEFAULT_N) -> DataFrame:
+    """The stored reports nearest a point, by default three and the office."""
+    return prox.closest_positions(position_history(spark, tables_dir), n=n, latitude=latitude, longitude=longitude)
 
 
-def closest_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three vehicles that ever came nearest the office."""
-    return prox.closest_vehicles(position_history(spark, tables_dir), n=DEFAULT_N, **_office())
+def closest_vehicles(spark: SparkSession, tables_dir: str,
+                     latitude: float = OFFICE_LATITUDE, longitude: float = OFFICE_LONGITUDE, n: int = DEFAULT_N) -> DataFrame:
+    """The vehicles that ever came nearest a point, by default three and the office."""
+    return prox.closest_vehicles(position_history(spark, tables_dir), n=n, latitude=latitude, longitude=longitude)
 
 
-def closest_route_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three (route, vehicle) pairs that ever came nearest the office."""
-    return prox.closest_route_vehicles(position_history(spark, tables_dir), n=DEFAULT_N, **_office())
+def closest_route_vehicles(spark: SparkSession, tables_dir: str,
+                           latitude: float = OFFICE_LATITUDE, longitude: float = OFFICE_LONGITUDE, n: int = DEFAULT_N) -> DataFrame:
+    """The (route, vehicle) pairs that ever came nearest a point, by default three and the office."""
+    return prox.closest_route_vehicles(position_history(spark, tables_dir), n=n, latitude=latitude, longitude=longitude)
 
 
-def closest_positions_in_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three reports nearest the office among those of one week."""
-    return prox.closest_positions_in_window(position_history(spark, tables_dir), start=WINDOW_START,
-                                            end=WINDOW_END, n=DEFAULT_N, **_office())
+def closest_positions_in_window(spark: SparkSession, tables_dir: str,
+                                latitude: float = OFFICE_LATITUDE, longitude: float = OFFICE_LONGITUDE, n: int = DEFAULT_N,
+                                start: dt.datetime = WINDOW_START, end: dt.datetime = WINDOW_END) -> DataFrame:
+    """The reports nearest a point among those of a time range, by default one week."""
+    return prox.closest_positions_in_window(position_history(spark, tables_dir), start=start,
+                                            end=end, n=n, latitude=latitude, longitude=longitude)
 
 
 def validate_proximity_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

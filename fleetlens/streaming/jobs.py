@@ -66,7 +66,7 @@ def _stop_after_commit(query) -> None:
     query.stop()
 
 
-def ingest_capture_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_capture_live(spark: SparkSession, tables_dir: str, seconds: float = LIVE_CAPTURE_SECONDS) -> DataFrame:
     """Listen to the landed feed for a fixed number of wall-clock seconds, storing clean reports.
 
     Whatever arrives while the capture runs is ingested; the stored reports
@@ -76,7 +76,7 @@ def ingest_capture_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = IngestStore(f"{root}/out")
     query = queries.ingest_stream(_feed_stream(spark, tables_dir), route_summary(spark, tables_dir),
                                   store, f"{root}/checkpoint", trigger={"processingTime": "1 second"})
-    query.awaitTermination(LIVE_CAPTURE_SECONDS)
+    query.awaitTermination(seconds)
     _stop_after_commit(query)
     return store.positions(spark).select(*POSITION_COLUMNS)
 

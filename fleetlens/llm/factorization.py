@@ -8,9 +8,10 @@ feature and, through short vectors, one for every pair that occurs together:
 A term counts 1 if a text has it.  With ``shared=True`` a text's terms share a
 length of 1 instead, so that statistics keep their say in long texts.
 
-Training reads a bounded sample of labelled texts.  Executors count terms by
-label, the most telling terms become features, and only the sample's features
-reach the driver.
+Training reads a bounded sample of labelled texts, of which only the features
+reach the driver.  Every term of the sample has a weight and a vector.  The terms
+that tell the labels apart by themselves are learned first.  All terms follow with
+cautious steps, so that rare ones do not learn single texts by heart.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ from fleetlens.llm.words import PUNCTUATION, Words, pieces, span_hashes, texts_o
 
 #: Labelled texts that training reads at most.
 SAMPLE = 16_000
-#: Hashed terms that become features at most.
-TERMS = 1024
+#: Terms that are learned before the others.
+FIRST_TERMS = 1024
+#: Texts of a training step.
+_STEP = 256
 _SLOTS = 1 << 20
 _BINS = 20
 
@@ -54,18 +57,10 @@ def hashed_terms(data: np.ndarray, words: Words, prefixes: tuple[int, ...]) -> l
     return [(x >> np.uint64(64 - 20)).astype(np.int32) for x in found]
 
 
-def _pairs(data, words: Words, prefixes, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of text and term (or of text and feature, for the chosen terms)."""
+def _pairs(data: np.ndarray, words: Words, prefixes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of text and term, in the order of the texts."""
     owner = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    keys = []
-    for term in hashed_terms(data, words, prefixes):
-        if chosen is None:
-            keys.append(owner * _SLOTS + term)
-        else:
-            feature = chosen[term]
-            hit = feature >= 0
-            keys.append(owner[hit] * _SLOTS + feature[hit])
-    keys = np.unique(np.concatenate(keys))
+    keys = np.unique(np.concatenate([owner * _SLOTS + term for term in hashed_terms(data, words, prefixes)]))
     return keys // _SLOTS, keys % _SLOTS
 
 
@@ -92,79 +87,114 @@ def _sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFr
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str, prefixes: tuple[int, ...] = (), factors: int = 8,
-        statistics: Statistics | None = None, sample: int = SAMPLE, steps: int = 250,
+        statistics: Statistics | None = None, sample: int = SAMPLE,
         shared: bool = False) -> Machine:
     """Learn to predict ``label`` (a 0/1 column of ``labels``, by ``doc_id``) from ``text``."""
     learned = _sample(docs, labels, label, sample)
 
-    def counted(batches):
-        totals = np.zeros((2, _SLOTS), np.int32)
-        for batch in pieces(batches):
-            texts = texts_of(batch.column("text"))
-            text, term = _pairs(texts.data, words_of(texts, PUNCTUATION), prefixes)
-            ones = batch.column("__label").to_numpy()[text] == 1
-            totals[1] += np.bincount(term[ones], minlength=_SLOTS).astype(np.int32)
-            totals[0] += np.bincount(term[~ones], minlength=_SLOTS).astype(np.int32)
-        seen = np.flatnonzero(totals.sum(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[0, seen]), pa.array(totals[1, seen])],
-                                         names=["term", "zeros", "ones"])
-
-    sizes = {r["__label"]: r["count"] for r in learned.groupBy("__label").count().collect()}
-    n0, n1 = max(1, sizes.get(0.0, 0)), max(1, sizes.get(1.0, 0))
-    p0, p1, share = F.col("zeros") / n0, F.col("ones") / n1, (F.col("zeros") + F.col("ones") + 1) / (n0 + n1 + 2)
-    telling = (learned.mapInArrow(counted, "term long, zeros int, ones int").groupBy("term")
-               .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).where("zeros + ones >= 5")
-               .orderBy((F.abs(p1 - p0) / F.sqrt(share)).desc(), "term").limit(TERMS))
-    terms = np.full(_SLOTS, -1, np.int32)
-    best = [r["term"] for r in telling.collect()]
-    terms[best] = np.arange(len(best))
-
     def features(batches):
         for batch in pieces(batches):
             texts = texts_of(batch.column("text"))
             words = words_of(texts, PUNCTUATION)
-            text, feature = _pairs(texts.data, words, prefixes, terms)
+            text, term = _pairs(texts.data, words, prefixes)
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
             values = statistics(batch, words) if statistics else np.zeros((batch.num_rows, 0))
             yield pa.RecordBatch.from_arrays([
-                batch.column("__label"), pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(feature.astype(np.int32))),
-                pa.array(values.tolist(), pa.list_(pa.float64()))], names=["label", "features", "statistics"])
+                batch.column("__label"), pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(term.astype(np.int32))),
+                pa.array(values.tolist(), pa.list_(pa.float64()))], names=["label", "terms", "statistics"])
 
-    rows = learned.mapInArrow(features, "label double, features array<int>, statistics array<double>").toArrow()
-    return _train(rows, terms, len(best), factors, steps, shared)
+    rows = learned.mapInArrow(features, "label double, terms array<int>, statistics array<double>").toArrow()
+    return _train(rows, factors, shared)
 
 
-def _train(rows: pa.Table, terms: np.ndarray, count: int, factors: int, steps: int, shared: bool) -> Machine:
-    """Adam on the logistic loss over the whole sample."""
+def _telling(text: np.ndarray, feature: np.ndarray, y: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` terms are among those that the two labels use most differently."""
+    ones = np.bincount(feature[y[text] == 1], minlength=count)
+    both = np.bincount(feature, minlength=count)
+    n1 = max(1, int(y.sum()))
+    n0 = max(1, len(y) - int(y.sum()))
+    apart = np.abs(ones / n1 - (both - ones) / n0) / np.sqrt((both + 1) / (len(y) + 2)) * (both >= 5)
+    telling = np.zeros(count, bool)
+    telling[np.argsort(-apart, kind="stable")[:FIRST_TERMS]] = True
+    return telling
+
+
+def _train(rows: pa.Table, factors: int, shared: bool) -> Machine:
+    """Learn the telling terms and the statistics, then everything together."""
     y = rows.column("label").to_numpy().astype(np.float32)
     values = np.array(rows.column("statistics").to_pylist(), np.float64)
     values = values.reshape(len(y), -1) if values.size else np.zeros((len(y), 0))
     edges = np.array([np.quantile(v[~np.isnan(v)], np.arange(1, _BINS) / _BINS) if (~np.isnan(v)).any()
                       else np.zeros(_BINS - 1) for v in values.T]).reshape(values.shape[1], _BINS - 1)
-    x = np.zeros((len(y), count + values.shape[1] * (_BINS + 1)), np.float32)
-    lists = rows.column("features").to_pylist()
-    text = np.repeat(np.arange(len(y)), [len(f) for f in lists])
-    x[text, np.concatenate([np.zeros(0, int), *lists]).astype(int)] = _values(text, len(y), shared)
+    lists = rows.column("terms")
+    slots = np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in lists.chunks)])
+    sizes = np.concatenate([np.zeros(0, np.int32), *(c.value_lengths().to_numpy() for c in lists.chunks)])
+    seen = np.flatnonzero(np.bincount(slots, minlength=_SLOTS))
+    terms = np.full(_SLOTS, -1, np.int32)
+    terms[seen] = np.arange(len(seen))
+    text, feature = np.repeat(np.arange(len(y), dtype=np.int32), sizes), terms[slots]
+    value = _values(text, len(y), shared).astype(np.float32)
+    first = np.concatenate([_telling(text, feature, y, len(seen)), np.ones(values.shape[1] * (_BINS + 1), bool)])
     if values.shape[1]:
-        np.put_along_axis(x, count + _binned(values, edges), 1, axis=1)
-    squares = x ** 2
-    random = np.random.default_rng(5)
+        text = np.concatenate([text, np.repeat(np.arange(len(y), dtype=np.int32), values.shape[1])])
+        feature = np.concatenate([feature, len(seen) + _binned(values, edges).reshape(-1).astype(np.int32)])
+        value = np.concatenate([value, np.ones(values.size, np.float32)])
+        order = np.argsort(text, kind="stable")
+        text, feature, value = text[order], feature[order], value[order]
     share = min(max(float(y.mean()) if len(y) else 0.5, 1e-3), 1 - 1e-3)
-    state = [np.array([np.log(share / (1 - share))], np.float32), np.zeros(x.shape[1], np.float32),
-             random.normal(0, 0.01, (x.shape[1], factors)).astype(np.float32)]
-    first, second = [np.zeros_like(p) for p in state], [np.zeros_like(p) for p in state]
-    for step in range(1, steps + 1 if len(y) else 1):
-        bias, weights, vectors = state
-        sums = x @ vectors
-        raw = bias + x @ weights + 0.5 * ((sums ** 2).sum(axis=1) - squares @ (vectors ** 2).sum(axis=1))
-        error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - y) / len(y)
-        slopes = [np.array([error.sum()], np.float32), x.T @ error + 1e-5 * weights,
-                  x.T @ (error[:, None] * sums) - vectors * (squares.T @ error)[:, None] + 1e-4 * vectors]
-        for i, g in enumerate(slopes):
-            first[i] = 0.9 * first[i] + 0.1 * g
-            second[i] = 0.99 * second[i] + 0.01 * g * g
-            state[i] = state[i] - 0.05 * (first[i] / (1 - 0.9 ** step)) / (np.sqrt(second[i] / (1 - 0.99 ** step)) + 1e-8)
-    return Machine(terms, edges, float(state[0][0]), state[1], state[2])
+    random = np.random.default_rng(5)
+    table = np.column_stack([np.zeros(len(first)), random.normal(0, 0.01, (len(first), factors))]).astype(np.float32)
+    bias = float(np.log(share / (1 - share)))
+    early = first[feature]
+    bias = _descend(bias, table, text[early], feature[early], value[early], y, rounds=20, caution=1e-8, decay=0)
+    bias = _descend(bias, table, text, feature, value, y, rounds=16, caution=1e-3, decay=1)
+    return Machine(terms, edges, bias, table[:, 0], table[:, 1:])
+
+
+def _descend(bias: float, table: np.ndarray, text: np.ndarray, feature: np.ndarray, value: np.ndarray, y: np.ndarray,
+             rounds: int, caution: float, decay: float) -> float:
+    """Adagrad on the logistic loss, a few texts a step; changes ``table`` (weight and vector of each feature), returns the bias.
+
+    ``caution`` is what the squared slopes start from: the larger, the less a feature learns from a few texts.
+    """
+    random = np.random.default_rng(7)
+    cuts = np.searchsorted(text, np.arange(len(y) + 1))
+    order, steps = random.permutation(len(y)), []
+    for low in range(0, len(y), _STEP):
+        rows = order[low:low + _STEP]
+        rows = rows[cuts[rows + 1] > cuts[rows]]
+        if not len(rows):
+            continue
+        n = cuts[rows + 1] - cuts[rows]
+        begin = np.cumsum(n) - n
+        at = np.repeat(cuts[rows] - begin, n) + np.arange(n.sum())
+        by = np.argsort(feature[at], kind="stable")
+        ordered = feature[at[by]]
+        change = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        steps.append((y[rows], begin, feature[at], value[at, None], np.repeat(np.arange(len(rows), dtype=np.int32), n)[by],
+                      value[at[by], None], change, ordered[change]))
+    met = np.bincount(np.concatenate([np.zeros(0, np.int32), *(s[-1] for s in steps)]), minlength=len(table))
+    pull = (decay * len(steps) / np.maximum(met, 1) / max(1, len(y))).astype(np.float32)[:, None]
+    squares, bias_square = np.full_like(table, caution), caution
+    for _ in range(rounds):
+        for k in random.permutation(len(steps)):
+            wanted, begin, used, x, owner, x_by_feature, change, distinct = steps[k]
+            parts = table[used] * x
+            sums = np.add.reduceat(parts, begin)
+            own = np.add.reduceat((parts[:, 1:] ** 2).sum(axis=1), begin)
+            raw = bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - own)
+            error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - wanted) / len(wanted)
+            slopes = np.column_stack([error, error[:, None] * sums[:, 1:], error]).astype(np.float32)[owner] * x_by_feature
+            slopes[:, -1:] *= x_by_feature
+            slopes = np.add.reduceat(slopes, change)
+            now = table[distinct]
+            slopes, twice = slopes[:, :-1], slopes[:, -1:]
+            slopes[:, 1:] += now[:, 1:] * (pull[distinct] - twice)
+            squares[distinct] += slopes ** 2
+            table[distinct] = now - 0.05 * slopes / np.sqrt(squares[distinct])
+            bias_square += float(error.sum()) ** 2
+            bias -= 0.05 * float(error.sum()) / bias_square ** 0.5
+    return bias
 
 
 def score(docs: DataFrame, machine: Machine, prefixes: tuple[int, ...] = (),
@@ -178,13 +208,15 @@ def score(docs: DataFrame, machine: Machine, prefixes: tuple[int, ...] = (),
 
     def run(batches):
         model = sent.value
-        table = np.column_stack([model.weights, model.vectors, (model.vectors ** 2).sum(axis=1)]).astype(np.float64)
+        table = np.column_stack([model.weights, model.vectors, (model.vectors ** 2).sum(axis=1)])
         count = len(model.weights) - len(model.edges) * (_BINS + 1)
         for batch in pieces(batches):
             texts = texts_of(batch.column("text"))
             words = words_of(texts, PUNCTUATION)
-            text, feature = _pairs(texts.data, words, prefixes, model.terms)
-            value = _values(text, batch.num_rows, shared)
+            text, term = _pairs(texts.data, words, prefixes)
+            known = model.terms[term] >= 0
+            value = _values(text, batch.num_rows, shared)[known]
+            text, feature = text[known], model.terms[term[known]]
             if statistics:
                 bins = count + _binned(statistics(batch, words), model.edges)
                 text = np.concatenate([text, np.repeat(np.arange(batch.num_rows), bins.shape[1])])

@@ -54,6 +54,22 @@ def test_scores_without_labels(spark, tables):
     assert {r.score for r in toxicity.score(docs, machine).collect()} == {0.5}
 
 
+def test_terms_that_tell_something_only_together(spark):
+    """In these made-up texts two words are as common in harmless as in toxic ones; 1,200 others tell more by themselves."""
+    send_package(spark)
+    r, rows = random.Random(3), []
+    for i in range(5000):
+        toxic, one = i % 2, r.random() < 0.5
+        words = [str(r.randrange(3000)) for _ in range(12)] + ["xa"] * one + ["xb"] * (one == bool(toxic))
+        if i < 4000 and i % 4 < 2:
+            words += [str(r.randrange(600) + 4000 + 2000 * toxic) for _ in range(4)]
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4, "doc_id")
+    machine = toxicity.fit(docs.select("doc_id", "text"), docs.where("doc_id < 4000").select("doc_id", "toxic"))
+    scored = toxicity.score(docs.where("doc_id >= 4000"), machine)
+    assert scored.agg(F.avg(((F.col("score") >= 0.5) == (F.col("toxic") == 1)).cast("int"))).first()[0] >= 0.8
+
+
 def test_languages(spark, tables):
     docs = read(spark, tables, "documents")
     model = language.fit(docs.where("doc_id % 4 <> 0"))

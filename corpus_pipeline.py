@@ -16,8 +16,12 @@ from fleetlens.llm.tables import kept, read, send_package
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are more likely harmless than toxic, by the labelled ones among them."""
-    machine = toxicity.fit(docs, read(spark, tables_dir, "labels"))
+    """Documents that are more likely harmless than toxic, by all labelled documents; without labels of both kinds, all."""
+    known = read(spark, tables_dir, "documents")
+    labels = read(spark, tables_dir, "labels").join(known.select("doc_id"), "doc_id", "left_semi")
+    if labels.where("toxic in (0, 1)").select("toxic").distinct().count() < 2:
+        return docs
+    machine = toxicity.fit(known, labels)
     return toxicity.score(docs, machine).where("score < 0.5").select(*docs.columns)
 
 

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlens.llm import byte_pairs, language, main_text, neighbours, quality, sharding, toxicity
 from fleetlens.llm.page_layouts import labelled_page
 from fleetlens.llm.tables import read, send_package
@@ -70,6 +71,19 @@ def test_terms_that_tell_something_only_together(spark):
     assert scored.agg(F.avg(((F.col("score") >= 0.5) == (F.col("toxic") == 1)).cast("int"))).first()[0] >= 0.8
 
 
+def test_documents_without_labels_are_judged_by_the_labelled_ones(spark, scratch):
+    """Made-up texts; the insult is invented."""
+    send_package(spark)
+    rows = [(i, "you zorgel" if i % 2 else "good day", i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)
+    docs.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    docs.where("doc_id < 40").select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    new = docs.where("doc_id >= 40").select("doc_id", "text")
+    assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, new, scratch).collect()} == set(range(40, 60, 2))
+    docs.where("false").select("doc_id", "toxic").write.mode("overwrite").parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, new, scratch).count() == 20
+
+
 def test_languages(spark, tables):
     docs = read(spark, tables, "documents")
     model = language.fit(docs.where("doc_id % 4 <> 0"))

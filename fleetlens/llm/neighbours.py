@@ -64,22 +64,24 @@ def _scan(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     size = vectors.shape[1]
     q, v = queries @ rotation, vectors @ rotation
     own = query_ids[:, None] == ids
+    # a distance from products errs in proportion to the squared lengths
+    slack = 1e-12 * ((q ** 2).sum(axis=1)[:, None] + (v ** 2).sum(axis=1))
     # the k-th best of some candidates limits what the others may cost
     first = min(len(v), max(4 * k, 64))
-    seen = np.where(own[:, :first], np.inf, _distances(q, v[:first]))
-    limit = np.partition(seen, k - 1, axis=1)[:, k - 1] * (1 + 1e-9) + 1e-12 if first > k else np.full(len(q), np.inf)
+    seen = np.where(own[:, :first], np.inf, _distances(q, v[:first]) + slack[:, :first])
+    limit = np.partition(seen, k - 1, axis=1)[:, k - 1] * (1 + 1e-9) if first > k else np.full(len(q), np.inf)
     query = row = None
     for low in range(0, size, _COLUMNS):
         high = min(low + _COLUMNS, size)
         if query is None:
             so_far = _distances(q[:, :high], v[:, :high])
             bound = limit * (high / size) * (1 + _DOUBT / np.sqrt(high)) ** 2 if high < size else limit
-            query, row = np.nonzero((so_far <= bound[:, None]) & ~own)
+            query, row = np.nonzero((so_far <= bound[:, None] + slack) & ~own)
             so_far = so_far[query, row]
         else:
             so_far += ((q[query, low:high] - v[row, low:high]) ** 2).sum(axis=1)
             doubt = (high / size) * (1 + _DOUBT / np.sqrt(high)) ** 2 if high < size else 1 + 1e-9
-            stay = so_far <= limit[query] * doubt + 1e-12
+            stay = so_far <= limit[query] * doubt + slack[query, row]
             query, row, so_far = query[stay], row[stay], so_far[stay]
     exact = np.sqrt(((queries[query] - vectors[row]) ** 2).sum(axis=1))
     order = np.lexsort((ids[row], exact, query))

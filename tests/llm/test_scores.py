@@ -84,6 +84,17 @@ def test_documents_without_labels_are_judged_by_the_labelled_ones(spark, scratch
     assert corpus_pipeline.drop_toxic(spark, new, scratch).count() == 20
 
 
+def test_copies_of_long_vectors_are_found():
+    r = np.random.default_rng(4)
+    rotation = np.linalg.qr(r.normal(size=(64, 64)))[0]
+    for _ in range(100):
+        x = 1000 * r.normal(size=(500, 64))
+        x[r.permutation(500)[:200]] = x[0]
+        same = int((x == x[0]).all(axis=1).sum()) - 1
+        _, _, distance = neighbours._scan(x[:1], np.array([0]), x, np.arange(500), rotation, 10)
+        assert same >= 10 and distance.tolist() == [0.0] * 10
+
+
 def test_languages(spark, tables):
     docs = read(spark, tables, "documents")
     model = language.fit(docs.where("doc_id % 4 <> 0"))

@@ -25,11 +25,14 @@ from fleetlens.llm.words import pieces
 #: Made-up pages that the trees learn from.
 TRAINING_PAGES = 1200
 #: Elements whose content is never text of the page.
-_SILENT = ["head", "iframe", "math", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title"]
+_SILENT = ["iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title"]
 #: Elements that stand in a line of text and do not end it.
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
            "label", "mark", "meter", "nobr", "output", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
-           "time", "tt", "u", "var", "wbr", "img", "picture", "source", "map", "area"}
+           "time", "tt", "u", "var", "wbr", "img", "picture", "source", "map", "area",
+           "math", "annotation", "annotation-xml", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover",
+           "mpadded", "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable",
+           "mtd", "mtext", "mtr", "munder", "munderover", "semantics"}
 #: Elements without content or end tag.
 _EMPTY = {"base", "br", "col", "embed", "hr", "input", "link", "meta", "param", "track"}
 #: Elements that end when one of the same group begins beside them.
@@ -41,7 +44,7 @@ _KINDS = {"p": 1, "blockquote": 1, "pre": 1, "h1": 2, "h2": 3, "h3": 3, "h4": 3,
           "table": 6, "tr": 6, "td": 6, "th": 6, "tbody": 6, "html": 7, "body": 7}
 
 _NOT_TEXT = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(_SILENT)})(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|(?=<body[\s>])|\Z))|<[!?][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(_SILENT)})(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|(?=<body[\s>])|\Z))|</?head(?=[\s/>])[^>]*>|<[!?][^>]*>", re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+(?=>)|[^>]*)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"display\s*:\s*none|\bhidden\b(?!\s*=)", re.I)

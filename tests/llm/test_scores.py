@@ -142,6 +142,14 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(rows.where("false"), rows, k=3).count() == 0
 
 
+def test_formulas_and_pages_with_an_open_head_keep_their_text():
+    for page in ("<html><head><title>No</title><meta charset=utf-8><p>One <math><mi>x</mi><mo>=</mo><mn>2</mn></math> two.</p>",
+                 "<head><title>No</title></head><body><p>One <math><mi>x</mi><mo>=</mo><mn>2</mn></math> two.</p>"):
+        blocks = main_text.Blocks()
+        blocks.add(page, 0)
+        assert "".join(text for _, text in blocks.texts).split() == ["One", "x=2", "two."]
+
+
 def test_main_texts(spark):
     send_package(spark)
     trees = main_text.fit(400)

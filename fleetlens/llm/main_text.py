@@ -47,7 +47,9 @@ _NOT_TEXT = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({'|'.join(_SILENT)})(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|(?=<body[\s>])|\Z))|</?head(?=[\s/>])[^>]*>|<[!?][^>]*>", re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+(?=>)|[^>]*)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"display\s*:\s*none|\bhidden\b(?!\s*=)", re.I)
+_HIDDEN = re.compile(r"""\sstyle\s*=\s*(?:"[^"]*|'[^']*|[^\s>]*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_QUOTED = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+)""")
+_HIDDEN_ALONE = re.compile(r"(?:^|\s)hidden(?=[\s/=]|$)", re.I)
 _MAIN, _OTHER = set(MAIN_TOKENS), {t for tokens in OTHER_TOKENS.values() for t in tokens}
 
 
@@ -56,7 +58,8 @@ def _attribute_votes(attributes: str) -> tuple[int, int]:
     """How many words of class, id and role speak for the article and for the parts around it."""
     names = " ".join("".join(m) for m in _NAMES.findall(attributes))
     words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
-    return sum(w in _MAIN for w in words), sum(w in _OTHER for w in words) + 2 * bool(_HIDDEN.search(attributes))
+    return sum(w in _MAIN for w in words), sum(w in _OTHER for w in words) + 2 * bool(
+        _HIDDEN.search(attributes) or _HIDDEN_ALONE.search(_QUOTED.sub("= ", attributes)))
 
 
 class Blocks:
@@ -64,19 +67,19 @@ class Blocks:
 
     def __init__(self):
         self.parent, self.page, self.depth, self.kind = [], [], [], []
-        self.main, self.other, self.landmark = [], [], []
-        self.length, self.linked, self.marks = [], [], []
+        self.main, self.other, self.landmark, self.named = [], [], [], []
+        self.length, self.linked, self.marks, self.tag = [], [], [], []
         self.at: list[int] = []
         self.texts: list[tuple[int, str]] = []     # block and text, in page order
 
     def _open(self, parent: int, page: int, tag: str, attributes: str, at: int) -> int:
         main, other = _attribute_votes(attributes) if attributes and len(attributes) < 400 else (
             _attribute_votes.__wrapped__(attributes) if attributes else (0, 0))
-        inherited = self.landmark[parent] if parent >= 0 else 0
-        own = -1 if other else _LANDMARKS.get(tag, 0) or (1 if main else 0)
+        landmark = _LANDMARKS.get(tag, 0) or (self.landmark[parent] if parent >= 0 else 0)
+        named = -1 if other else 1 if main else self.named[parent] if parent >= 0 else 0
         for column, value in ((self.parent, parent), (self.page, page), (self.depth, self.depth[parent] + 1 if parent >= 0 else 0),
                               (self.kind, _KINDS.get(tag, 0)), (self.main, main), (self.other, other),
-                              (self.landmark, own or inherited), (self.length, 0), (self.linked, 0), (self.marks, 0), (self.at, at)):
+                              (self.landmark, landmark), (self.named, named), (self.length, 0), (self.linked, 0), (self.marks, 0), (self.at, at), (self.tag, tag)):
             column.append(value)
         return len(self.parent) - 1
 
@@ -151,7 +154,8 @@ class Blocks:
             np.log1p(length), np.log1p(own[0]), linked / np.maximum(length, 1), marks / np.maximum(length, 1) * 100,
             length / blocks, np.log(blocks), np.array(self.depth), siblings, before / np.maximum(siblings, 1),
             length / np.maximum(length[up], 1), np.log1p(near), linked[up] / np.maximum(length[up], 1), np.array(self.kind),
-            np.array(self.kind)[up], np.array(self.main), np.array(self.other), np.array(self.landmark), np.array(self.landmark)[up]])
+            np.array(self.kind)[up], np.array(self.main), np.array(self.other), np.array(self.landmark), np.array(self.landmark)[up],
+            np.array(self.named), np.array(self.named)[up], np.array([_LANDMARKS.get(t, 0) for t in self.tag])])
 
 
 def decide(blocks: Blocks, odds: np.ndarray) -> np.ndarray:

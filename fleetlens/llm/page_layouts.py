@@ -82,6 +82,9 @@ def labelled_page(seed: int) -> tuple[str, tuple[int, int], list[tuple[int, int]
     r.shuffle(before)
     tag = "div" if plain else r.choice(["article", "main", "article", "section", "div"])
     name = f' class="{r.choice(MAIN_TOKENS)}"' if r.random() < (0.6 if tag in ("div", "section") else 0.3) else ""
+    if tag in ("article", "main") and r.random() < 0.4:       # states of the whole page are often noted on its article
+        other = r.choice(OTHER_TOKENS[r.choice(list(OTHER_TOKENS))])
+        name = f' class="{r.choice(["", "post ", "entry "])}{r.choice(["has-", "no-", "with-", ""])}{other}{r.choice(["", "-open"])}"'
     article, inside = f"<{tag}{name}>" + _article(r), []
     for kind in ["advert", "sidebar", "comments", "form"]:
         if r.random() < 0.12:

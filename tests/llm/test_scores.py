@@ -150,6 +150,17 @@ def test_formulas_and_pages_with_an_open_head_keep_their_text():
         assert "".join(text for _, text in blocks.texts).split() == ["One", "x=2", "two."]
 
 
+def test_class_words_do_not_overrule_an_article_element():
+    trees = main_text.fit(400)
+    story = "<h1>Title</h1>" + "<p>" + "Some words of a long story, told in full. " * 8 + "</p>"
+    for tag, name in [("article", "post has-sidebar"), ("main", "overflow-hidden"), ("article", "comments-open")]:
+        blocks = main_text.Blocks()
+        blocks.add(f'<body><nav><ul><li><a href="/">Home</a></ul></nav><{tag} class="{name}">{story * 3}</{tag}><footer>End</footer>', 0)
+        kept = main_text.decide(blocks, trees.log_odds(blocks.features()))
+        text = "".join(text for block, text in blocks.texts if kept[block])
+        assert text.count("Title") == 3 and text.count("told in full.") == 24 and "Home" not in text and "End" not in text
+
+
 def test_main_texts(spark):
     send_package(spark)
     trees = main_text.fit(400)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (byte_pairs, decontamination, language, line_dedup, main_text, near_duplicates, neighbours,
+from fleetlens.llm import (byte_pairs, decontamination, language, lexical_search, line_dedup, main_text, near_duplicates, neighbours,
                            quality, sharding, toxicity)
 from fleetlens.llm.tables import read
 
@@ -100,3 +100,8 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     pages = main_text.extract(read(spark, tables_dir, "pages").select("page_id", "url", "html"), main_text.fit())
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that are most about each benchmark item."""
+    return lexical_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=50)

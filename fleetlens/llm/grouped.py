@@ -1,8 +1,8 @@
 """Comparing the members of groups of any size without emitting their pairs.
 
-A group is cut into blocks of bounded size and every two blocks of a group
-meet in one task, so no task holds a whole hot group.  Tasks return links that
-connect what belongs together (at most one per row), never all pairs.
+A group is cut into blocks of bounded size, so no task holds a whole hot group.
+Tasks return links that connect what belongs together (at most one per row), never
+all pairs.
 """
 
 from __future__ import annotations
@@ -11,30 +11,61 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.config import checkpoint_root
+from fleetlens.llm.components import components
 from fleetlens.llm.words import give_back_memory
 
+#: Rows of a large group that meet all others, about.
+PIVOTS = 32
 
-def in_block_pairs(df: DataFrame, group: str, spread: str, block: int) -> DataFrame:
-    """Rows of groups of two or more, partitioned and sorted by ``group, pair``.
 
-    Each row comes once for every pair of blocks that its own block is in:
-    once if the group has up to ``block`` rows.  ``spread`` names the column
-    that deals a group's rows to its blocks.
+def _together(rows: DataFrame, group: str) -> DataFrame:
+    return rows.repartition(group, "pair").sortWithinPartitions(group, "pair")
+
+
+def _pair(i: Column, j: Column) -> Column:
+    return i.cast("long") * (1 << 31) + j
+
+
+def links_within(rows: DataFrame, group: str, block: int, find, weight: Column | None = None) -> DataFrame:
+    """Links ``a, b`` between ids that connect whatever ``find`` connects within each group.
+
+    ``rows`` (``doc_id``, ``group`` and what ``find`` needs) is read several times.  ``find`` gets rows of
+    one ``group, pair`` after the other and returns the links it finds among them.  A group meets there as a whole if it has
+    up to ``block`` rows (and, with ``weight``, up to 64 MB of it).
+
+    A larger group is cut into blocks.  First every block meets by itself and with a few rows of the group, its
+    pivots, which connects most of a dense group at once.  Only rows outside the largest set of connected rows then meet all
+    blocks, so the work on a group of copies grows with its size, not with the square.
     """
-    sizes = (df.groupBy(group).agg(F.count(F.lit(1)).alias("__size")).where("__size > 1")
-             .withColumn("__blocks", F.ceil(F.col("__size") / block).cast("int")))
-    own = F.pmod(F.xxhash64(F.lit(7), spread), F.col("__blocks")).cast("int")
-    other = F.explode(F.when(F.col("__blocks") == 1, F.array(F.lit(0)))
-                      .otherwise(F.sequence(F.lit(0), F.col("__blocks") - 1)))
-    return (df.join(sizes.select(group, "__blocks"), group)
-            .withColumn("__own", own).withColumn("__other", other)
-            .withColumn("pair", F.greatest("__own", "__other").cast("long") * (1 << 31)
-                        + F.least("__own", "__other"))
-            .drop("__blocks", "__own", "__other")
-            .repartition(group, "pair").sortWithinPartitions(group, "pair"))
+    checkpoint_root(rows.sparkSession)
+    size = F.count(F.lit(1))
+    parts = F.ceil(F.greatest(size / block, (F.sum(weight) if weight is not None else F.lit(0)) / (64 << 20))).cast("int")
+    sizes = rows.groupBy(group).agg(size.alias("__size"), parts.alias("__blocks")).where("__size > 1").checkpoint()
+    own = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.col("__blocks")).cast("int")
+    every = F.sequence(F.lit(0), F.col("__blocks") - 1)
+    is_pivot = F.pmod(F.xxhash64(F.lit(8), "doc_id"), F.col("__size")) < PIVOTS
+    met = rows.join(sizes, group).withColumn(
+        "pair", F.explode(F.when((F.col("__blocks") > 1) & is_pivot, every).otherwise(F.array(own)).cast("array<long>")))
+    links = _together(met.drop("__size", "__blocks"), group).mapInArrow(find, "a long, b long").checkpoint()
+    large = sizes.where("__blocks > 1")
+    if large.isEmpty():
+        return links
+    labels = components(links).withColumnRenamed("node", "doc_id")
+    rows = rows.join(large, group)
+    ids = rows.select(group, "doc_id", "__blocks").join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    main = (ids.groupBy(group, "component").agg(size.alias("n")).groupBy(group).agg(F.max_by("component", F.struct("n", "component")).alias("main")))
+    apart = ids.join(main, group).where("component <> main").select(group, "doc_id").distinct().checkpoint()
+    counts = apart.groupBy(group).agg(F.ceil(size / block).cast("int").alias("__apart"))
+    rows = rows.join(counts, group)
+    with_all = rows.withColumn("pair", F.explode(F.transform(F.sequence(F.lit(0), F.col("__apart") - 1), lambda i: _pair(i, own))))
+    mine = F.pmod(F.xxhash64(F.lit(9), "doc_id"), F.col("__apart"))
+    ones = rows.join(apart, [group, "doc_id"], "left_semi").withColumn("pair", F.explode(F.transform(every, lambda j: _pair(mine, j))))
+    met = with_all.unionByName(ones).drop("__size", "__blocks", "__apart")
+    return links.unionByName(_together(met, group).mapInArrow(find, "a long, b long"))
 
 
 def sorted_groups(batches, *keys: str) -> Iterator[pa.Table]:

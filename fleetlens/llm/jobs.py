@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (byte_pairs, decontamination, language, lexical_search, line_dedup, main_text, near_duplicates, neighbours,
-                           quality, sharding, toxicity)
+from fleetlens.llm import (byte_pairs, decontamination, language, lexical_search, line_dedup, main_text, near_duplicates,
+                           neighbours, quality, sharding, similarity_join, toxicity)
 from fleetlens.llm.tables import read
 
 
@@ -105,3 +105,8 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifty documents that are most about each benchmark item."""
     return lexical_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=50)
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents connected by sharing at least 80% of their five-word shingles."""
+    return similarity_join.similar_documents(read(spark, tables_dir, "documents"), shingle=5, percent=80)

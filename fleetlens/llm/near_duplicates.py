@@ -10,12 +10,13 @@
 3. Inside each family full shingle sets are compared.  The confirmed links give
    the final components.
 
-Large buckets and families are compared block by block (see ``grouped``).
+Large buckets and families are compared in blocks (see ``grouped``).
 """
 
 from __future__ import annotations
 
 from math import comb, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
-from fleetlens.llm.grouped import connected, in_block_pairs, links_to_first, sorted_groups
+from fleetlens.llm.grouped import connected, links_to_first, links_within, sorted_groups
 from fleetlens.llm.tables import kept
 from fleetlens.llm.words import SPACES, mixed, pieces, sequence_hashes, texts_of, words_of
 
@@ -160,6 +161,44 @@ def _confirmed_links(percent: int):
     return run
 
 
+class Families(NamedTuple):
+    signed: DataFrame     # every document with what identifies its shingle set: EQUAL
+    classes: DataFrame    # the documents with equal sets, as EQUAL and the smallest id, ``first``
+    families: DataFrame   # node, component: which first documents may be similar
+
+
+EQUAL = ["n_shingles", "d1", "d2"]
+
+
+def candidate_families(docs: DataFrame, shingle: int, percent: int) -> Families:
+    """Which documents may be linked, directly or over others; similar ones share a family."""
+    bands, rows = banding(percent / 100)
+    signed = kept(docs.mapInArrow(
+        _signatures(shingle, bands, rows),
+        "doc_id long, n_shingles long, d1 long, d2 long, bits binary, buckets array<long>"), "signatures")
+    classes = signed.where("n_shingles > 0").groupBy(*EQUAL).agg(F.min("doc_id").alias("first"))
+    firsts = (signed.where("n_shingles > 0").join(classes, EQUAL)
+              .where("doc_id = first").dropDuplicates(["doc_id"]))
+    buckets = firsts.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles", "bits")
+    near = _family_links(percent, _most_differing(-(-bands * rows // 8) * 8, percent / 100))
+    return Families(signed, classes, components(links_within(buckets, "bucket", _BUCKET_BLOCK, near)))
+
+
+def family_sets(docs: DataFrame, families: DataFrame, shingle: int) -> DataFrame:
+    """The documents that have a family: ``doc_id, family, shingles``, their sets as sorted 64-bit hashes."""
+    members = docs.join(families.withColumnsRenamed({"node": "doc_id", "component": "family"}), "doc_id").dropDuplicates(["doc_id"])
+    return kept(members.mapInArrow(_shingles(shingle), "doc_id long, family long, shingles binary"), "shingles")
+
+
+def with_components(found: Families, links: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every document, from the confirmed links between first documents."""
+    confirmed = components(links)
+    reached = found.classes.join(confirmed, found.classes["first"] == confirmed["node"], "left").select(
+        *EQUAL, F.coalesce("component", "first").alias("__component"))
+    return (found.signed.select("doc_id", *EQUAL).join(reached, EQUAL, "left")
+            .select("doc_id", "n_shingles", F.coalesce("__component", "doc_id").alias("component_id")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``: an integer, ``text``).
 
@@ -170,28 +209,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     words is one shingle.  An empty or null text has none and stands alone, as
     does a row without ``doc_id`` (its ``component_id`` is null).
     """
-    bands, rows = banding(percent / 100)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = kept(docs.mapInArrow(
-        _signatures(shingle, bands, rows),
-        "doc_id long, n_shingles long, d1 long, d2 long, bits binary, buckets array<long>"), "signatures")
-    equal = ["n_shingles", "d1", "d2"]
-    classes = signed.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
-    firsts = (signed.where("n_shingles > 0").join(classes, equal)
-              .where("doc_id = first").dropDuplicates(["doc_id"]))
-    buckets = firsts.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles", "bits")
-    families = components(
-        in_block_pairs(buckets, "bucket", "doc_id", _BUCKET_BLOCK)
-        .mapInArrow(_family_links(percent, _most_differing(-(-bands * rows // 8) * 8, percent / 100)), "a long, b long"))
-    members = (docs.join(families.withColumnsRenamed({"node": "doc_id", "component": "family"}), "doc_id")
-               .dropDuplicates(["doc_id"])
-               .mapInArrow(_shingles(shingle), "doc_id long, family long, shingles binary"))
-    confirmed = components(
-        in_block_pairs(members, "family", "doc_id", _FAMILY_BLOCK)
-        .mapInArrow(_confirmed_links(percent), "a long, b long"))
-    reached = classes.join(confirmed, classes["first"] == confirmed["node"], "left").select(
-        *equal, F.coalesce("component", "first").alias("__component"))
-    component = F.coalesce("__component", "doc_id")
-    return (signed.select("doc_id", *equal).join(reached, equal, "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
+    found = candidate_families(docs, shingle, percent)
+    members = family_sets(docs, found.families, shingle)
+    links = links_within(members, "family", _FAMILY_BLOCK, _confirmed_links(percent))
+    return with_components(found, links).withColumn(
+        "kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 #: Vectors that the centres are learned from at most, and how many centres there may be.
 SAMPLE, CENTRES = 20_000, 2048
-#: Share of all vectors that a query looks at, about, and how many at least.  Vectors without
-#: clusters need this much for a recall above 0.9; clustered ones do with a fraction.
-VISITED, VISITED_AT_LEAST = 0.65, 2000
+#: Share of all vectors that a query looks at, about.  Vectors without clusters need this much
+#: for a recall above 0.9; clustered ones do with a fraction.
+VISITED = 0.75
 _PART = 4096
 _COLUMNS = 16
 _QUERIES = 128
@@ -126,7 +126,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, column: str = "
     for r in listed.groupBy("list").count().collect():
         sizes[r["list"]] = r["count"]
     parts = np.maximum(1, -(-sizes // _PART))
-    wanted = max(visited * total, min(VISITED_AT_LEAST, total), k + 1)
+    wanted = max(visited * total, k + 1)
 
     def dealt(batches):
         for batch in batches:

@@ -25,7 +25,9 @@ from fleetlens.llm.words import pieces
 #: Made-up pages that the trees learn from.
 TRAINING_PAGES = 1200
 #: Elements whose content is never text of the page.
-_SILENT = ["iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title"]
+_SILENT = ["iframe", "noscript", "object", "select", "svg", "template", "textarea", "title"]
+#: Elements whose content is code: only their own end tag ends it, whatever it says.
+_CODE = ["script", "style"]
 #: Elements that stand in a line of text and do not end it.
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
            "label", "mark", "meter", "nobr", "output", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
@@ -44,7 +46,8 @@ _KINDS = {"p": 1, "blockquote": 1, "pre": 1, "h1": 2, "h2": 3, "h3": 3, "h4": 3,
           "table": 6, "tr": 6, "td": 6, "th": 6, "tbody": 6, "html": 7, "body": 7}
 
 _NOT_TEXT = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(_SILENT)})(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|(?=<body[\s>])|\Z))|</?head(?=[\s/>])[^>]*>|<[!?][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(_CODE)})(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)|"
+    rf"<({'|'.join(_SILENT)})(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\2\s*>|(?=<body[\s>])|\Z))|</?head(?=[\s/>])[^>]*>|<[!?][^>]*>", re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+(?=>)|[^>]*)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""\sstyle\s*=\s*(?:"[^"]*|'[^']*|[^\s>]*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)

@@ -24,6 +24,7 @@ def _shares(batch: pa.RecordBatch, words: Words) -> np.ndarray:
 
     again = np.zeros(len(words.hashes), bool)
     again[1:] = words.hashes[1:] == words.hashes[:-1]
+    again[words.first[:-1][count > 0]] = False      # a text's first word repeats nothing
     upper = (data >= ord("A")) & (data <= ord("Z"))
     lower = (data >= ord("a")) & (data <= ord("z"))
     digit = (data >= ord("0")) & (data <= ord("9"))

@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm.tables import kept
-from fleetlens.llm.words import PUNCTUATION, Words, pieces, span_hashes, texts_of, words_of
+from fleetlens.llm.words import PUNCTUATION, Words, give_back_memory, pieces, span_hashes, texts_of, words_of
 
 #: Labelled texts that training reads at most.
 SAMPLE = 16_000
 #: Terms that are learned before the others.
 FIRST_TERMS = 1024
-#: Texts of a training step.
+#: Texts of a training step; their numbers fit one byte.
 _STEP = 256
 _SLOTS = 1 << 20
 _BINS = 20
@@ -103,14 +103,22 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, prefixes: tuple[int, ...
                 batch.column("__label"), pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(term.astype(np.int32))),
                 pa.array(values.tolist(), pa.list_(pa.float64()))], names=["label", "terms", "statistics"])
 
-    rows = learned.mapInArrow(features, "label double, terms array<int>, statistics array<double>").toArrow()
-    return _train(rows, factors, shared)
+    return _train([learned.mapInArrow(features, "label double, terms array<int>, statistics array<double>").toArrow()],
+                  factors, shared)
 
 
-def _telling(text: np.ndarray, feature: np.ndarray, y: np.ndarray, count: int) -> np.ndarray:
+def _counts(values: np.ndarray, length: int) -> np.ndarray:
+    """How often each value occurs; a piece at a time, because ``bincount`` copies what it counts."""
+    out = np.zeros(length, np.int64)
+    for low in range(0, len(values), 1 << 20):
+        out += np.bincount(values[low:low + (1 << 20)], minlength=length)
+    return out
+
+
+def _telling(feature: np.ndarray, sizes: np.ndarray, y: np.ndarray, count: int) -> np.ndarray:
     """Which of ``count`` terms are among those that the two labels use most differently."""
-    ones = np.bincount(feature[y[text] == 1], minlength=count)
-    both = np.bincount(feature, minlength=count)
+    ones = _counts(feature[np.repeat(y == 1, sizes)], count)
+    both = _counts(feature, count)
     n1 = max(1, int(y.sum()))
     n0 = max(1, len(y) - int(y.sum()))
     apart = np.abs(ones / n1 - (both - ones) / n0) / np.sqrt((both + 1) / (len(y) + 2)) * (both >= 5)
@@ -119,8 +127,13 @@ def _telling(text: np.ndarray, feature: np.ndarray, y: np.ndarray, count: int) -
     return telling
 
 
-def _train(rows: pa.Table, factors: int, shared: bool) -> Machine:
-    """Learn the telling terms and the statistics, then everything together."""
+def _train(collected: list[pa.Table], factors: int, shared: bool) -> Machine:
+    """Learn the telling terms and the statistics, then everything together.
+
+    Takes the table out of ``collected``, so that it can be freed as soon as its features are numbered: per occurrence
+    of a term, training holds its number and little more.
+    """
+    rows = collected.pop()
     y = rows.column("label").to_numpy().astype(np.float32)
     values = np.array(rows.column("statistics").to_pylist(), np.float64)
     values = values.reshape(len(y), -1) if values.size else np.zeros((len(y), 0))
@@ -129,63 +142,82 @@ def _train(rows: pa.Table, factors: int, shared: bool) -> Machine:
     lists = rows.column("terms")
     slots = np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in lists.chunks)])
     sizes = np.concatenate([np.zeros(0, np.int32), *(c.value_lengths().to_numpy() for c in lists.chunks)])
-    seen = np.flatnonzero(np.bincount(slots, minlength=_SLOTS))
+    del rows, lists
+    give_back_memory()
+    seen = np.flatnonzero(_counts(slots, _SLOTS))
     terms = np.full(_SLOTS, -1, np.int32)
     terms[seen] = np.arange(len(seen))
-    text, feature = np.repeat(np.arange(len(y), dtype=np.int32), sizes), terms[slots]
-    value = _values(text, len(y), shared).astype(np.float32)
-    first = np.concatenate([_telling(text, feature, y, len(seen)), np.ones(values.shape[1] * (_BINS + 1), bool)])
-    if values.shape[1]:
-        text = np.concatenate([text, np.repeat(np.arange(len(y), dtype=np.int32), values.shape[1])])
-        feature = np.concatenate([feature, len(seen) + _binned(values, edges).reshape(-1).astype(np.int32)])
-        value = np.concatenate([value, np.ones(values.size, np.float32)])
-        order = np.argsort(text, kind="stable")
-        text, feature, value = text[order], feature[order], value[order]
+    feature = terms[slots]
+    del slots
+    first = np.concatenate([_telling(feature, sizes, y, len(seen)), np.ones(values.shape[1] * (_BINS + 1), bool)])
+    length = (1 / np.sqrt(np.maximum(sizes, 1)) if shared else np.ones(len(y))).astype(np.float32)
+    if values.shape[1]:         # each text's statistics follow its terms
+        joined = np.empty(len(feature) + values.size, np.int32)
+        own = np.repeat(np.tile([True, False], len(y)), np.column_stack([sizes, np.full(len(y), values.shape[1])]).ravel())
+        joined[own], joined[~own] = feature, (len(seen) + _binned(values, edges)).reshape(-1)
+        feature, sizes = joined, sizes + values.shape[1]
+        del joined, own
     share = min(max(float(y.mean()) if len(y) else 0.5, 1e-3), 1 - 1e-3)
     random = np.random.default_rng(5)
     table = np.column_stack([np.zeros(len(first)), random.normal(0, 0.01, (len(first), factors))]).astype(np.float32)
     bias = float(np.log(share / (1 - share)))
+    cuts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     early = first[feature]
-    bias = _descend(bias, table, text[early], feature[early], value[early], y, rounds=20, caution=1e-8, decay=0)
-    bias = _descend(bias, table, text, feature, value, y, rounds=16, caution=1e-3, decay=1)
+    early_cuts = np.concatenate([[0], np.cumsum(early, dtype=np.int32)])[cuts]
+    bias = _descend(bias, table, feature[early], early_cuts, length, len(seen), y, rounds=20, caution=1e-8, decay=0)
+    del early
+    bias = _descend(bias, table, feature, cuts, length, len(seen), y, rounds=16, caution=1e-3, decay=1)
+    del feature
+    give_back_memory()
     return Machine(terms, edges, bias, table[:, 0], table[:, 1:])
 
 
-def _descend(bias: float, table: np.ndarray, text: np.ndarray, feature: np.ndarray, value: np.ndarray, y: np.ndarray,
+def _descend(bias: float, table: np.ndarray, feature: np.ndarray, cuts: np.ndarray, length: np.ndarray, count: int, y: np.ndarray,
              rounds: int, caution: float, decay: float) -> float:
     """Adagrad on the logistic loss, a few texts a step; changes ``table`` (weight and vector of each feature), returns the bias.
 
-    ``caution`` is what the squared slopes start from: the larger, the less a feature learns from a few texts.
+    Text i has the features from ``cuts[i]`` to ``cuts[i + 1]``; the first ``count`` features are terms and count
+    ``length[i]`` there, others 1.  ``caution`` is what the squared slopes start from: the larger, the less a feature
+    learns from a few texts.
     """
     random = np.random.default_rng(7)
-    cuts = np.searchsorted(text, np.arange(len(y) + 1))
+
+    def places(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n = cuts[rows + 1] - cuts[rows]
+        begin = np.cumsum(n) - n
+        return begin, np.repeat(cuts[rows] - begin, n) + np.arange(n.sum())
+
     order, steps = random.permutation(len(y)), []
+    met = np.zeros(len(table), np.int32)
     for low in range(0, len(y), _STEP):
         rows = order[low:low + _STEP]
         rows = rows[cuts[rows + 1] > cuts[rows]]
         if not len(rows):
             continue
-        n = cuts[rows + 1] - cuts[rows]
-        begin = np.cumsum(n) - n
-        at = np.repeat(cuts[rows] - begin, n) + np.arange(n.sum())
-        by = np.argsort(feature[at], kind="stable")
-        ordered = feature[at[by]]
-        change = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        steps.append((y[rows], begin, feature[at], value[at, None], np.repeat(np.arange(len(rows), dtype=np.int32), n)[by],
-                      value[at[by], None], change, ordered[change]))
-    met = np.bincount(np.concatenate([np.zeros(0, np.int32), *(s[-1] for s in steps)]), minlength=len(table))
+        used = feature[places(rows)[1]]
+        by = np.argsort(used, kind="stable")
+        ordered = used[by]
+        change = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])).astype(np.int32)
+        owner = np.repeat(np.arange(len(rows), dtype=np.uint8), cuts[rows + 1] - cuts[rows])[by]
+        distinct = ordered[change]
+        steps.append((rows, owner, change, distinct))
+        met[distinct] += 1
     pull = (decay * len(steps) / np.maximum(met, 1) / max(1, len(y))).astype(np.float32)[:, None]
     squares, bias_square = np.full_like(table, caution), caution
     for _ in range(rounds):
         for k in random.permutation(len(steps)):
-            wanted, begin, used, x, owner, x_by_feature, change, distinct = steps[k]
+            rows, owner, change, distinct = steps[k]
+            begin, at = places(rows)
+            used = feature[at]
+            x = np.where(used < count, np.repeat(length[rows], cuts[rows + 1] - cuts[rows]), np.float32(1))[:, None]
             parts = table[used] * x
             sums = np.add.reduceat(parts, begin)
             own = np.add.reduceat((parts[:, 1:] ** 2).sum(axis=1), begin)
             raw = bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - own)
-            error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - wanted) / len(wanted)
-            slopes = np.column_stack([error, error[:, None] * sums[:, 1:], error]).astype(np.float32)[owner] * x_by_feature
-            slopes[:, -1:] *= x_by_feature
+            error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - y[rows]) / len(rows)
+            x = np.where(np.repeat(distinct, np.diff(np.append(change, len(used)))) < count, length[rows][owner], np.float32(1))[:, None]
+            slopes = np.column_stack([error, error[:, None] * sums[:, 1:], error]).astype(np.float32)[owner] * x
+            slopes[:, -1:] *= x
             slopes = np.add.reduceat(slopes, change)
             now = table[distinct]
             slopes, twice = slopes[:, :-1], slopes[:, -1:]

@@ -13,17 +13,29 @@ from pyspark.sql import functions as F
 from fleetlens.config import checkpoint_root
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+#: A node with more than this share of all links is handled without a shuffle; there are few of them.
+_HOT = 1e-3
+
+
+def _with_target(links: DataFrame, target: DataFrame, count: int) -> DataFrame:
+    """``links`` with ``to`` from ``target`` (``a``, ``to``, and how many links ``a`` has: ``n``)."""
+    hot = target.where(F.col("n") > _HOT * count).select("a", "to")
+    marked = links.join(F.broadcast(hot), "a", "left")
+    rest = marked.where("to is null").drop("to").join(target.select("a", "to"), "a")
+    return marked.where("to is not null").unionByName(rest)
+
+
+def _large_star(links: DataFrame, count: int) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour (or itself)."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("to"))
-    return both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("to").alias("b"))
+    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("to"), F.count(F.lit(1)).alias("n"))
+    return _with_target(both, smallest, count).where("b > a").select(F.col("b").alias("a"), F.col("to").alias("b"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, count: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("a").agg(F.min("b").alias("to"))
-    moved = links.join(smallest, "a").where("b <> to").select(F.col("b").alias("a"), F.col("to").alias("b"))
+    smallest = links.groupBy("a").agg(F.min("b").alias("to"), F.count(F.lit(1)).alias("n"))
+    moved = _with_target(links, smallest, count).where("b <> to").select(F.col("b").alias("a"), F.col("to").alias("b"))
     return moved.union(smallest.select("a", F.col("to").alias("b")))
 
 
@@ -37,9 +49,9 @@ def components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     links = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
-    state = None
+    state = (links.count(), None)
     while True:
-        links = _small_star(_large_star(links)).distinct().checkpoint()
+        links = _small_star(_large_star(links, state[0]), state[0]).distinct().checkpoint()
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

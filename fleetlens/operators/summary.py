@@ -31,9 +31,9 @@ def route_totals(positions: DataFrame) -> DataFrame:
     return agg.withColumn("average_speed", _average(F.col("total_speed"), F.col("count")))
 
 
-def batch_totals(positions: DataFrame) -> DataFrame:
-    """Per-route sum and count of non-null speeds of a batch: route_number, b_total, b_count."""
-    return (positions.groupBy("route_number")
+def batch_totals(positions: DataFrame, *batch: str) -> DataFrame:
+    """Per-route sum and count of non-null speeds of a batch, or of each one that the columns ``batch`` tell apart."""
+    return (positions.groupBy(*batch, "route_number")
             .agg(F.sum("speed").alias("b_total"), F.count("speed").alias("b_count")))
 
 

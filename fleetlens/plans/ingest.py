@@ -1,77 +1,23 @@
-"""Feed ingest: clean a batch of landed messages, store it, and fold it into the summary.
-
-One batch, numbered ``batch_id``, is committed in three steps below one
-output folder:
-
-1. If summary snapshot ``batch_id`` is already complete, the batch was
-   committed before and nothing is written again.
-2. Accepted reports replace the batch's partitions of ``history/``
-   (partitioned by event date, then batch) and refused messages with their
-   reason replace the batch's partition of ``rejects/``.
-3. Summary snapshot ``batch_id`` is written from the newest complete earlier
-   snapshot (or the starting summary) plus the batch's stored reports.  Its
-   ``_SUCCESS`` marker commits the batch.
-
-A replayed or rerun batch therefore writes nothing twice, and readers never
-see a summary that disagrees with the history they can read.  The same
-function runs a backfill over the whole landed feed and each micro-batch of
-the streaming ingest.  Messages are parsed once per batch: the classified
-rows are persisted (memory, spilling to disk) for the two writes and
-recomputed from the source if an executor is lost.
+"""Feed ingest: clean landed messages, store them, and fold them into the route averages.
+
+Messages are parsed in one pass that writes accepted reports and refused messages.  A commit then makes
+them, and the averages that include them, visible together (see ``sources.store``).  The same functions run a
+backfill over the whole landed feed, daily loads, and each micro-batch of the streaming ingest.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.cleaning import accepted_positions, clean_feed, rejected_rows
-from fleetlens.operators.summary import merge_route_summary
-from fleetlens.sources import snapshots
-from fleetlens.sources.history import append_positions, read_appended
-
-
-class IngestStore:
-    """The folders one ingest writes to: history, rejects and summary snapshots."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.history = f"{self.root}/history"
-        self.rejects = f"{self.root}/rejects"
-        self.summary = f"{self.root}/summary"
-
-    def positions(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
-        """Accepted reports of the committed batches, all or one; a batch without its summary is not there yet."""
-        newest = snapshots.latest_snapshot_id(spark, self.summary)
-        rows = read_appended(spark, self.history).where(F.col("batch") <= F.lit(-1 if newest is None else newest))
-        if batch_id is not None:
-            rows = rows.where(F.col("batch") == int(batch_id))
-        return rows
-
-    def rejected(self, spark: SparkSession) -> DataFrame:
-        if not snapshots.path_exists(spark, self.rejects):
-            return spark.createDataFrame([], "id bigint, payload string, reason string, "
-                                             "received_at timestamp, batch bigint")
-        return spark.read.schema("id bigint, payload string, reason string, received_at timestamp, "
-                                 "batch bigint").parquet(self.rejects)
-
-    def summary_latest(self, spark: SparkSession, initial: DataFrame | None = None) -> DataFrame:
-        return snapshots.read_latest(spark, self.summary, initial)
-
-
-def ingest_batch(messages: DataFrame, initial_summary: DataFrame, store: IngestStore,
-                 batch_id: int) -> bool:
-    """Commit one batch of landed messages; return False when it was already committed."""
-    spark = messages.sparkSession
-    if snapshots.is_complete(spark, snapshots.snapshot_path(store.summary, batch_id)):
-        return False
-    classified = judged(messages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        commit(classified, initial_summary, store, batch_id)
-    finally:
-        classified.unpersist()
-    return True
+from fleetlens.functions.parsing import utc_date
+from fleetlens.operators.cleaning import clean_feed
+from fleetlens.sources.store import IngestStore
+
+#: Batches of this source are arrival dates of the feed, numbered in days since 1970.
+FEED_DAYS = "feed day"
 
 
 def judged(messages: DataFrame) -> DataFrame:
@@ -79,12 +25,43 @@ def judged(messages: DataFrame) -> DataFrame:
     return clean_feed(messages).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
-def commit(classified: DataFrame, initial_summary: DataFrame, store: IngestStore, batch_id: int) -> None:
-    """Write history, rejects and then the summary of a batch from :func:`judged` messages, which are read three times."""
-    spark = classified.sparkSession
-    append_positions(accepted_positions(classified), store.history, batch_id)
-    (rejected_rows(classified).withColumn("batch", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(store.rejects))
-    previous = snapshots.read_latest(spark, store.summary, initial_summary, before=batch_id)
-    snapshots.write_snapshot(merge_route_summary(previous, accepted_positions(classified)), store.summary, batch_id)
+def as_judged(positions: DataFrame) -> DataFrame:
+    """Stored reports in the form of judged messages, all accepted as they are."""
+    return positions.withColumns({"payload": F.lit(None).cast("string"), "reason": F.lit(None).cast("string"),
+                                  "received_at": F.lit(None).cast("timestamp")})
+
+
+def ingest_batch(messages: DataFrame, initial_summary: DataFrame, store: IngestStore, batch_id: int,
+                 source: str = "batch", replace: bool = False) -> bool:
+    """Commit landed messages as one batch; return False when it was already committed and is not to be replaced."""
+    if not replace and batch_id in store.committed(messages.sparkSession, source):
+        return False
+    part = store.stage(judged(messages).withColumn("batch", F.lit(int(batch_id))), source)
+    return store.commit(part, source, [batch_id], initial_summary, replace=replace)
+
+
+def arrival_day(messages: DataFrame) -> DataFrame:
+    """``messages`` with ``batch``, the UTC date of their arrival in days since 1970."""
+    return messages.withColumn("batch", F.unix_date(utc_date(F.col("received_at"))).cast("long"))
+
+
+def stage_days(messages: DataFrame, store: IngestStore, days: Iterable[int]) -> str:
+    """Clean the messages of all given arrival dates in one pass and write them as one part."""
+    chosen = arrival_day(messages).where(F.col("batch").isin(list(days)))
+    return store.stage(arrival_day(judged(chosen)), FEED_DAYS)
+
+
+def days_of(messages: DataFrame) -> list[int]:
+    """The arrival dates of ``messages``, oldest first."""
+    return sorted(r[0] for r in arrival_day(messages).select("batch").distinct().collect())
+
+
+def load_days(messages: DataFrame, initial_summary: DataFrame, store: IngestStore, one_by_one: bool = False) -> list[int]:
+    """Load the arrival dates that the store lacks, in one commit or one per date; returns all dates of ``messages``."""
+    days = days_of(messages)
+    new = sorted(set(days) - store.committed(messages.sparkSession, FEED_DAYS))
+    if new:
+        part = stage_days(messages, store, new)
+        for now in [[day] for day in new] if one_by_one else [new]:
+            store.commit(part, FEED_DAYS, now, initial_summary, holds=new)
+    return days

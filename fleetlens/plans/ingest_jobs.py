@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.config import work_dir
 from fleetlens.operators import capture, cleaning, speeds
 from fleetlens.plans import cleaning_jobs, speed_jobs, summary_jobs
-from fleetlens.plans.ingest import IngestStore, commit, ingest_batch, judged
+from fleetlens.plans.ingest import IngestStore, judged, load_days
 from fleetlens.plans.params import (AS_OF, GEOFENCE_RADIUS_M, METRO_ROUTES, OFFICE_LATITUDE,
                                     OFFICE_LONGITUDE)
 from fleetlens.schemas import POSITION_COLUMNS
@@ -33,15 +33,10 @@ FROM (SELECT id, route_number, vehicle_number, latitude, longitude, speed, "time
       UNION ALL SELECT * FROM {_ACCEPTED})
 """
 
-# The landed feed is committed as one batch, number 1; snapshot 0 is the
-# stored summary it starts from.
-BACKFILL_BATCH = 1
-
-
 def _backfill(spark: SparkSession, tables_dir: str, store_dir: str | None) -> IngestStore:
     """Ingest the landed feed into the store at ``store_dir``, or into a new one; a store that has it stays as it is."""
     store = IngestStore(store_dir or work_dir(spark, "ingest"))
-    ingest_batch(feed_messages(spark, tables_dir), route_summary(spark, tables_dir), store, BACKFILL_BATCH)
+    load_days(feed_messages(spark, tables_dir), route_summary(spark, tables_dir), store)
     return store
 
 
@@ -61,7 +56,7 @@ def append_to_history(spark: SparkSession, tables_dir: str, store_dir: str | Non
     """The stored history plus the feed's accepted reports, each with its event date."""
     store = _backfill(spark, tables_dir, store_dir)
     stored = with_event_date(position_history(spark, tables_dir))
-    appended = store.positions(spark).drop("batch")
+    appended = store.positions(spark).drop("source", "batch")
     return stored.unionByName(appended)
 
 
@@ -93,6 +88,6 @@ def ingest_capture_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = IngestStore(f"{root}/ingest")
     # only messages inside a window are parsed, and those once
     classified = judged(capture.in_any_window(messages, windows)).checkpoint()
-    commit(classified, route_summary(spark, tables_dir), store, 1)
+    store.commit(store.stage(classified.withColumn("batch", F.lit(1)), "capture"), "capture", [1], route_summary(spark, tables_dir))
     captured = capture.in_windows(classified.where(F.col("reason").isNull()), windows)
     return captured.select("request_id", *POSITION_COLUMNS)

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.config import work_dir
 from fleetlens.operators import summary as ops
 from fleetlens.plans.ingest import IngestStore
-from fleetlens.schemas import POSITION_COLUMNS
-from fleetlens.sources import snapshots
 from fleetlens.sources.export import export_json, read_json
 from fleetlens.sources.tables import position_history, route_summary
 
+#: Source of the batches that fold the stored history into the averages.
+HISTORY = "position history"
+
 ROUTE_TOTALS_SQL = """
 SELECT route_number, sum(speed) AS total_speed, count(speed) AS count,
        CASE WHEN count(speed) > 0 THEN sum(speed) / count(speed) END AS average_speed
@@ -86,9 +87,9 @@ def merge_route_summary(spark: SparkSession, tables_dir: str, store_dir: str | N
                         batch_id: int = 1) -> DataFrame:
     """The newest summary with the stored history folded in as batch ``batch_id``; a batch counts once."""
     store = IngestStore(store_dir or work_dir(spark, "summary"))
-    before = snapshots.read_latest(spark, store.summary, route_summary(spark, tables_dir), before=batch_id)
-    merged = ops.merge_route_summary(before, position_history(spark, tables_dir))
-    snapshots.write_snapshot(merged, store.summary, batch_id)
+    if batch_id not in store.committed(spark, HISTORY):
+        part = store.stage_totals(position_history(spark, tables_dir), HISTORY, batch_id)
+        store.commit(part, HISTORY, [batch_id], route_summary(spark, tables_dir))
     return store.summary_latest(spark)
 
 
@@ -111,10 +112,7 @@ def route_speed_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
 def rebuild_route_summary(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Recompute the summary from the whole history, with all committed batches; readers then get this one."""
     store = IngestStore(store_dir or work_dir(spark, "summary"))
-    history = position_history(spark, tables_dir).select(*POSITION_COLUMNS)
-    if snapshots.path_exists(spark, store.history):
-        history = history.unionByName(store.positions(spark).select(*POSITION_COLUMNS))
-    snapshots.write_revision(ops.route_totals(history), store.summary)
+    store.rebuild_summary(position_history(spark, tables_dir), HISTORY)
     return store.summary_latest(spark)
 
 

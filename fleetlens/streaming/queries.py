@@ -69,7 +69,7 @@ def ingest_stream(messages: DataFrame, initial_summary: DataFrame, store: Ingest
                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Clean, store and summarise a stream of landed messages, one commit per micro-batch."""
     def commit(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, initial_summary, store, batch_id)
+        ingest_batch(batch, initial_summary, store, batch_id, source="stream")
 
     return _start(messages.writeStream.foreachBatch(commit), checkpoint, trigger)
 

@@ -62,4 +62,4 @@ def test_jobs_share_a_given_store(spark, odd, scratch):
     assert stored > 0
     assert ingest_jobs.ingest_feed_batch(spark, odd, scratch).count() == stored
     ingest_jobs.route_averages_after_ingest(spark, odd, scratch).count()
-    assert len([d for d in os.listdir(os.path.join(scratch, "summary")) if d.startswith("snapshot=")]) == 1
+    assert len([name for name in os.listdir(os.path.join(scratch, "log")) if name.endswith(".json") and name[0] != "."]) == 1

@@ -126,7 +126,6 @@ def test_history_window_scan(spark, sf001):
 
 
 def test_a_batch_without_its_summary_is_not_visible(spark, odd, scratch, monkeypatch):
-    from fleetlens.plans import ingest
     msgs, start = feed_messages(spark, odd), route_summary(spark, odd)
     store = IngestStore(scratch)
     assert ingest_batch(msgs.where("id % 2 = 0"), start, store, 1)
@@ -135,7 +134,7 @@ def test_a_batch_without_its_summary_is_not_visible(spark, odd, scratch, monkeyp
     def fail(*_):
         raise OSError("the summary cannot be written")  # made up for the test
     with monkeypatch.context() as patched:
-        patched.setattr(ingest.snapshots, "write_snapshot", fail)
+        patched.setattr(store, "_keep_summary", fail)
         try:
             ingest_batch(msgs.where("id % 2 = 1"), start, store, 2)
         except OSError:

@@ -61,6 +61,8 @@ PAIRS = {
     "reconcile_route_summary": (summary_jobs.reconcile_route_summary,
                                 summary_jobs.RECONCILE_SUMMARY_WITH_HISTORY_SQL),
     "ingest_feed_by_day": (daily_jobs.ingest_feed_by_day, daily_jobs.AVERAGES_BY_DAY_SQL),
+    "replace_incomplete_days": (daily_jobs.replace_incomplete_days, daily_jobs.REPLACED_DAYS_SQL),
+    "compact_position_history": (daily_jobs.compact_position_history, ingest_jobs.HISTORY_AFTER_APPEND_SQL),
     "refresh_daily_route_speeds": (daily_jobs.refresh_daily_route_speeds, daily_jobs.DAILY_ROUTE_SPEEDS_SQL),
     "feed_health_report": (daily_jobs.feed_health_report, daily_jobs.FEED_HEALTH_SQL),
     "live_fleet_positions": (stream_jobs.live_fleet_positions, stream_jobs.NEWEST_REPORT_PER_VEHICLE_SQL),

@@ -10,8 +10,7 @@ JSON.  A payload whose ``VP`` member is something other than an object (a
 number, say) is still a well-formed JSON object; the first parse flags such
 rows as corrupt, and only those rows are parsed a second time with ``VP``
 read as raw text to tell them apart from truly broken JSON.  The reader stops
-after the first object, so text after it is found by counting: in brackets, a
-payload is an array of exactly one element.
+after the first object, so text after it is looked for separately.
 """
 
 from __future__ import annotations
@@ -45,34 +44,26 @@ _RAW_ENVELOPE = T.StructType([
 
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
+# The next number after the last one, with everything between them; strings are passed as wholes.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*[,}}\]])'
 
-def _nested(depth: int) -> str:
-    """A pattern for what may stand between two members: anything but braces, with whole strings and objects."""
-    inner = _nested(depth - 1) if depth else r"(?!)"
-    return rf'(?:[^{{}}"]++|{_STRING}|\{{(?:{inner})*+\}})'
+# The usual payload: one object with one member VP, which holds no further objects.
+_ONE_FLAT_OBJECT = rf'^\s*\{{\s*"VP"\s*:\s*\{{(?:[^{{}}"]++|{_STRING})*+\}}\s*\}}\s*\z'
 
 
-# A JSON number literal.
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+def _is_alone(payload: Column) -> Column:
+    """Whether nothing follows the first JSON value of ``payload``.
 
-
-def _as_written(payload: Column, name: str, parsed: Column) -> Column:
-    """The member's text, with a fractional or exponent number given exactly as written.
-
-    The JSON reader hands numbers back re-printed (``60.190530`` becomes
-    ``60.19053``).  For those, the literal is taken from the raw payload:
-    the first ``"name": <number>`` directly inside the ``VP`` object, used
-    only when it has the same value as the parsed member (or both overflow),
-    so a look-alike elsewhere in the text can never be picked up.  Whole
-    numbers and strings are already exact and skip the extraction.
+    In brackets, it must be an array of one element; and if it has brackets of its own, which could
+    close that array early, of two with another one behind it.
     """
-    pattern = r'"VP"\s*:\s*\{' + _nested(3) + '*?"' + name + r'"\s*:\s*(' + _NUMBER + r")\s*[,}]"
-    raw = F.regexp_extract(payload, pattern, 1)
-    raw_value, parsed_value = raw.try_cast("double"), parsed.try_cast("double")
-    same = (raw_value == parsed_value) | (F.abs(raw_value) == float("inf")) & parsed.startswith('"')
-    return (F.when(parsed.rlike("[.eEI]") & (raw != "") & F.coalesce(same, F.lit(False)), raw)
-            .otherwise(parsed))
+    def elements(after: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), payload, F.lit(after)))
+
+    alone = (elements("]") == 1) & (~payload.contains("]") | (elements(",0]") == 2))
+    return payload.rlike(_ONE_FLAT_OBJECT) | F.coalesce(alone, F.lit(False))
 
 
 def decode(payload: Column) -> Column:
@@ -84,17 +75,18 @@ def decode(payload: Column) -> Column:
     null.  A JSON string gives its unescaped value; a JSON number gives its
     numeric literal as text.
     """
-    parsed = F.from_json(payload, _ENVELOPE, _STRICT_JSON)
+    # The JSON reader prints numbers anew (60.190530 becomes 60.19053); as strings they stay as written.
+    quoted = F.regexp_replace(payload, _NEXT_NUMBER, r'$1"$2"')
+    parsed = F.from_json(quoted, _ENVELOPE, _STRICT_JSON)
     corrupt = parsed[_CORRUPT].isNotNull()
     # Only rows flagged corrupt are parsed again, to see whether the object
     # itself is fine and merely its VP member is not an object.
-    reparsed = F.from_json(payload, _RAW_ENVELOPE, _STRICT_JSON)
-    several = F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) != 1, F.lit(True))
-    malformed = (payload.isNull() | parsed.isNull() | several
+    reparsed = F.from_json(quoted, _RAW_ENVELOPE, _STRICT_JSON)
+    malformed = (payload.isNull() | parsed.isNull() | ~_is_alone(payload)
                  | (corrupt & F.when(corrupt, reparsed[_CORRUPT].isNotNull() | reparsed.isNull())))
     vp = parsed["VP"]
     vp_present = ~malformed & ~corrupt & vp.isNotNull()
-    fields = {name: F.when(vp_present, _as_written(payload, name, vp[name])) for name in REPORT_FIELDS}
+    fields = {name: F.when(vp_present, vp[name]) for name in REPORT_FIELDS}
     return F.struct(malformed.alias("malformed"), vp_present.alias("vp_present"),
                     *[col.alias(name) for name, col in fields.items()])
 

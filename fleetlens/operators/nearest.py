@@ -32,12 +32,21 @@ FINEST_DEG = 45.0 / 8 ** (LEVELS - 1)
 
 # Metres per degree, at most: along a meridian and along the equator.
 _METRES_LAT, _METRES_LON = 111_700.0, 111_400.0
-# Distances from here on may be wrong by some metres to kilometres (nearly antipodal points).
-_FAR, _FAR_ERROR = 19_800_000.0, 150_000.0
+# Distances on a sphere of the Earth's mean radius differ from those on the ellipsoid by less than this share.
+_RADIUS, _SPHERE_ERROR = 6_371_008.8, 0.007
 
 
 def _cell(value: Column, low: float) -> Column:
-    return F.floor((value - low) / F.lit(FINEST_DEG)).cast("long")
+    """The number of the finest cell; the upper end of the range belongs to the last one."""
+    last = round(-2 * low / FINEST_DEG) - 1
+    return F.least(F.floor((value - low) / F.lit(FINEST_DEG)), F.lit(last)).cast("long")
+
+
+def _on_sphere(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Metres between two points on a sphere."""
+    lat1, lon1, lat2, lon2 = (F.radians(x) for x in (lat1, lon1, lat2, lon2))
+    half = F.sin((lat1 - lat2) / 2) ** 2 + F.cos(lat1) * F.cos(lat2) * F.sin((lon1 - lon2) / 2) ** 2
+    return 2 * _RADIUS * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
 
 
 def _parent(cell: str) -> Column:
@@ -60,11 +69,10 @@ def _descend(pairs: DataFrame, cells: DataFrame, size: float) -> DataFrame:
     """Replace each point's cells by those of the next level that can hold one of its nearest."""
     near = cells.join(pairs.withColumnsRenamed({"cy": "py", "cx": "px"}), ["py", "px"]).drop("py", "px")
     lat, lon = (F.col("cy") + 0.5) * size - 90.0, (F.col("cx") + 0.5) * size - 180.0
-    near = near.withColumns({"mid_lat": F.least(lat, F.lit(90.0)), "mid_lon": F.least(lon, F.lit(180.0)),
-                             "edge": F.greatest(F.abs(lat) - size / 2, F.lit(0.0))})
-    near = with_geodesic_distance(near, F.col("mid_lat"), F.col("mid_lon"), F.col("plat"), F.col("plon"), out="middle")
+    near = near.withColumns({"edge": F.greatest(F.abs(lat) - size / 2, F.lit(0.0)),
+                             "middle": _on_sphere(lat, lon, F.col("plat"), F.col("plon"))})
     half = F.lit(size / 2 * _METRES_LAT) + F.lit(size / 2 * _METRES_LON) * F.cos(F.radians("edge"))
-    half = half + F.when(F.col("middle") >= _FAR, F.lit(_FAR_ERROR)).otherwise(F.lit(1.0))
+    half = half + F.col("middle") * _SPHERE_ERROR + 1
     near = near.select("plat", "plon", "n", "reach", "cy", "cx", "units", (F.col("middle") - half).alias("least"),
                        (F.col("middle") + half).alias("most")).checkpoint()
     reach = near.groupBy("plat", "plon").agg(F.min(F.when(F.col("units") >= F.col("n"), F.col("most"))).alias("now"))

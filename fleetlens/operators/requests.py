@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.config import checkpoint_root
 from fleetlens.functions.geodesy import valid_point
 from fleetlens.functions.parsing import beyond_long, integer_prefix, strict_double
 from fleetlens.operators.nearest import RESULT_COLUMNS, nearest_for_points
@@ -62,7 +63,9 @@ def answer_requests(validated: DataFrame, history: DataFrame, endpoint: str) ->
     """
     if endpoint not in ("closest", "unique-closest"):
         raise ValueError("endpoint must be 'closest' or 'unique-closest'")
-    asked = validated.where((F.col("endpoint") == endpoint) & F.col("error").isNull())
+    checkpoint_root(validated.sparkSession)
+    # kept, so that no filter on the result is rewritten into the rules that made it
+    asked = validated.checkpoint().where((F.col("endpoint") == endpoint) & F.col("error").isNull())
     asked = asked.select("request_id", F.col("latitude").alias("plat"), F.col("longitude").alias("plon"), "n")
     points = asked.groupBy("plat", "plon").agg(F.max("n").alias("n")).checkpoint()
     ranked = nearest_for_points(points, history, key=("vehicle_number",) if endpoint == "unique-closest" else None)

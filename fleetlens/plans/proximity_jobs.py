@@ -12,11 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.geodesy import geodesic_distance_sql
+from fleetlens.operators import cleaning, moments
 from fleetlens.operators import proximity as prox
 from fleetlens.operators import requests as req
 from fleetlens.plans.params import (DEFAULT_N, GEOFENCE_RADIUS_M, OFFICE_LATITUDE, OFFICE_LONGITUDE,
                                     WINDOW_END, WINDOW_START, sql_timestamp)
-from fleetlens.sources.tables import position_history, proximity_requests
+from fleetlens.sources.tables import feed_messages, position_history, proximity_requests
 
 _OFFICE_DISTANCES = geodesic_distance_sql("position_history", "latitude", "longitude",
                                           OFFICE_LATITUDE, OFFICE_LONGITUDE)
@@ -172,3 +173,12 @@ def answer_unique_closest_requests(spark: SparkSession, tables_dir: str) -> Data
     """Every valid 'unique-closest' request answered with its n nearest vehicles."""
     valid = req.validate_proximity_requests(proximity_requests(spark, tables_dir))
     return req.answer_requests(valid, position_history(spark, tables_dir), endpoint="unique-closest")
+
+
+def answer_requests_at_their_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid request answered with the vehicles that stood nearest when it was asked, from the feed as it had arrived."""
+    requests = proximity_requests(spark, tables_dir)
+    valid = req.validate_proximity_requests(requests).where("error is null")
+    asked = valid.join(requests.select("request_id", "requested_at"), "request_id")
+    reports = cleaning.clean_feed(feed_messages(spark, tables_dir)).where("reason is null")
+    return moments.nearest_at_their_time(asked, reports)

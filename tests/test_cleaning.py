@@ -35,6 +35,20 @@ def test_equal_instants_give_one_timestamp(spark):
                                                                      tzinfo=dt.timezone.utc)
 
 
+def test_numbers_stay_as_written_at_any_depth(spark):
+    deep = '{"a":{"b":{"c":{"d":{"e":{"f":1}}}}},"VP":{"x":{"y":{"z":{"w":[1,{"v":2}]}}},"desi":"a, 5 ,","veh":1.50,"tst":-0,' \
+           '"spd":1e5,"lat":-0.0,"long":1E+2}}'
+    row = spark.createDataFrame([(deep,)], "payload string").select(decode(F.col("payload")).alias("d")).first().d
+    assert (row.desi, row.veh, row.tst, row.spd, row.lat, row.long) == ("a, 5 ,", "1.50", "-0", "1e5", "-0.0", "1E+2")
+
+
+def test_text_after_the_object_is_malformed(spark):
+    # payloads made up for the test: one good report with something behind it
+    good = '{"VP":{"desi":"1","veh":7,"tst":"x","spd":1,"lat":1.5,"long":2,"note":[1]}}'
+    tails = ["", " \n", "]", "] rubbish", " rubbish", " {}", ",0]", ",0] [1", "}", ",", " 5"]
+    df = spark.createDataFrame([(i, good + tail) for i, tail in enumerate(tails)], "id int, payload string")
+    fine = {r.id for r in df.select("id", decode(F.col("payload")).alias("d")).collect() if not r.d.malformed}
+    assert fine == {0, 1}
 
 
 def test_topic_filter(spark):

@@ -62,6 +62,17 @@ def test_bulk_answers_equal_one_by_one(spark, odd):
     _check(spark, requests, history, "unique-closest")
 
 
+def test_reports_on_the_date_line_are_found(spark, odd):
+    # positions made up for the test
+    at = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    places = [(10.0, 180.0), (10.0, -180.0), (10.0, 179.99), (10.0, -179.98), (90.0, 180.0), (-90.0, 0.0), (10.0, 0.0)]
+    history = spark.createDataFrame([(i, "1", f"v{i}", la, lo, 1.0, at) for i, (la, lo) in enumerate(places)],
+                                    position_history(spark, odd).schema)
+    rows = [(endpoint, str(la), str(lo), n) for endpoint in ("closest", "unique-closest") for la, lo in places[:5] for n in "2"]
+    for endpoint in ("closest", "unique-closest"):
+        _check(spark, _requests(spark, rows), history, endpoint)
+
+
 def test_more_wanted_than_stored_fills_with_invalid_points(spark, odd):
     history = position_history(spark, odd).limit(40)
     history = spark.createDataFrame(history.collect(), history.schema)

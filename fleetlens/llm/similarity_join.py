@@ -43,7 +43,7 @@ class Level(NamedTuple):
 def signature_tree(sets: list[np.ndarray]) -> list[Level]:
     """The levels of the tree over ``sets`` (in this order), from the root to the sets themselves."""
     sizes = np.array([len(x) for x in sets])
-    bits = min(_MOST_BITS, 1 << int(8 * sizes.max() - 1).bit_length())
+    bits = min(_MOST_BITS, max(64, 1 << int(8 * sizes.max() - 1).bit_length()))
     marks = np.zeros((len(sets), bits // 8), np.uint8)
     for row, shingles in zip(marks, sets):
         at = np.zeros(bits, np.uint8)

@@ -15,6 +15,7 @@ from fleetlens.config import checkpoint_root
 
 #: A node with more than this share of all links is handled without a shuffle; there are few of them.
 _HOT = 1e-3
+_LEAST_PARTS, _LINKS_OF_PART = 8, 250_000
 
 
 def _with_target(links: DataFrame, target: DataFrame, count: int) -> DataFrame:
@@ -50,8 +51,11 @@ def components(links: DataFrame) -> DataFrame:
     links = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
     state = (links.count(), None)
+    # steps are many and short: more tasks than the links need would only cost files
+    parts = max(_LEAST_PARTS, state[0] // _LINKS_OF_PART)
+    links = links.coalesce(parts)
     while True:
-        links = _small_star(_large_star(links, state[0]), state[0]).distinct().checkpoint()
+        links = _small_star(_large_star(links, state[0]).coalesce(parts), state[0]).coalesce(parts).distinct().coalesce(parts).checkpoint()
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.config import work_dir
 from fleetlens.functions.parsing import utc_date
@@ -74,6 +75,8 @@ GROUP BY m.received_date
 
 def _averages_after(spark: SparkSession, found: list[tuple[int, int, str]]) -> DataFrame:
     """The summaries of given versions (number, day since 1970, folder) with their day."""
+    if not found:
+        return spark.createDataFrame([], T.StructType([*ROUTE_SUMMARY, T.StructField("received_date", T.DateType())]))
     days = spark.createDataFrame([(day, folder.rsplit("/", 1)[1]) for _, day, folder in found], "day int, folder string")
     served = spark.read.schema(ROUTE_SUMMARY).parquet(*(folder for _, _, folder in found))
     folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
@@ -84,7 +87,8 @@ def _averages_after(spark: SparkSession, found: list[tuple[int, int, str]]) -> D
 def ingest_feed_by_day(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the feed day by day into one store; the route averages that the store served after each day.
 
-    ``store_dir`` is the store's folder; without it a new one is made.
+    ``store_dir`` is the store's folder; without it a new one is made.  Days that the store got together, from another job,
+    have one result: that of the last of them.
     """
     store = IngestStore(store_dir or work_dir(spark, "ingest-by-day"))
     days = load_days(feed_messages(spark, tables_dir), route_summary(spark, tables_dir), store, one_by_one=True)

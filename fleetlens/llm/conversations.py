@@ -122,12 +122,20 @@ def _edited(turns: str, edits: str, state: int) -> list[tuple[str, str | None]]:
     return [*out, (before, None)] if before else out
 
 
+def _passing_cost(turns: str, start: int, end: int) -> int:
+    """The cheapest cost of a run from one state to another, -1 if impossible; what leaves no choice is not searched."""
+    if end < 2:
+        # nothing, or nothing but a system turn, is kept
+        kept = [_turn(letter)[1] for letter in turns if letter in "sS"] if end > start else [DELETE]
+        return DELETE * (len(turns) - 1) + min(kept) if end >= start and kept else -1
+    found = cheapest_edits(turns, start, tuple(0 if state == end else None for state in range(4)), False)
+    return found[0]
+
+
 def _passing_costs(batches):
     """For every run the cheapest cost from each state to each state, row by row; -1 if impossible."""
     for batch in batches:
-        costs = [[-1 if found is None else found[0] for start in range(4) for end in range(4)
-                  for found in [cheapest_edits(turns, start, tuple(0 if e == end else None for e in range(4)), False)]]
-                 for turns in batch.column("turns").to_pylist()]
+        costs = [[_passing_cost(turns, start, end) for start in range(4) for end in range(4)] for turns in batch.column("turns").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("conv_id"), batch.column("begin"), pa.array(costs, pa.list_(pa.int64()))],
                                          names=["conv_id", "begin", "costs"])
 

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.config import work_dir
+from fleetlens.functions.geodesy import geodesic_distance_sql
 from fleetlens.operators.speeds import finish_geofence
+from fleetlens.operators.summary import merge_totals
 from fleetlens.plans.cleaning_jobs import ACCEPTED_REPORTS_SQL
 from fleetlens.plans.ingest import IngestStore
 from fleetlens.plans.params import (AS_OF, GEOFENCE_RADIUS_M, LIVE_CAPTURE_SECONDS, METRO_ROUTES,
                                     OFFICE_LATITUDE, OFFICE_LONGITUDE)
 from fleetlens.schemas import POSITION_COLUMNS
-from fleetlens.sources import snapshots
 from fleetlens.sources.feed import read_feed_messages
 from fleetlens.sources.tables import read_table_stream, route_summary, table_path
 from fleetlens.streaming import queries
@@ -36,6 +37,20 @@ WHERE rn = 1
 """
 
 
+_METRO_DISTANCES = geodesic_distance_sql(f"(SELECT * FROM ({ACCEPTED_REPORTS_SQL}) WHERE route_number IN ('M1', 'M2'))",
+                                         "latitude", "longitude", OFFICE_LATITUDE, OFFICE_LONGITUDE)
+OFFICE_VISITS_SQL = f"""
+WITH near AS (SELECT *, epoch_us("timestamp") - epoch_us(lag("timestamp") OVER v) AS pause
+              FROM ({_METRO_DISTANCES}) WHERE distance <= {GEOFENCE_RADIUS_M}
+              WINDOW v AS (PARTITION BY route_number, vehicle_number ORDER BY "timestamp")),
+numbered AS (SELECT *, count(*) FILTER (pause IS NULL OR pause > 600e6)
+                       OVER (PARTITION BY route_number, vehicle_number ORDER BY "timestamp") AS visit FROM near)
+SELECT route_number, vehicle_number, min("timestamp") AS entered_at, max("timestamp") AS left_at,
+       max(speed) AS max_speed, min(distance) AS closest_m
+FROM numbered GROUP BY route_number, vehicle_number, visit
+"""
+
+
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed_messages(spark, table_path(tables_dir, "feed_messages"), streaming=True,
                               max_files_per_trigger=FILES_PER_TRIGGER)
@@ -82,41 +97,43 @@ def ingest_capture_live(spark: SparkSession, tables_dir: str, seconds: float = L
 
 
 def stream_route_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route totals kept current over the history read as a stream; the final snapshot."""
+    """Route totals kept current over the history read as a stream, on top of the stored summary."""
     root = work_dir(spark, "summary-stream")
-    query = queries.route_summary_stream(_history_stream(spark, tables_dir), route_summary(spark, tables_dir),
-                                         f"{root}/summary", f"{root}/checkpoint")
-    query.awaitTermination()
-    return snapshots.read_latest(spark, f"{root}/summary", route_summary(spark, tables_dir))
+    table = queries.totals_table(f"{root}/totals")
+    queries.route_summary_stream(_history_stream(spark, tables_dir), table, f"{root}/checkpoint").awaitTermination()
+    return merge_totals(route_summary(spark, tables_dir), table.read(spark))
 
 
 def stream_geofence_max_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metro top speeds near the office kept current over the history read as a stream."""
     root = work_dir(spark, "geofence-stream")
-    query = queries.geofence_stream(_history_stream(spark, tables_dir), f"{root}/state", f"{root}/checkpoint",
-                                    latitude=OFFICE_LATITUDE, longitude=OFFICE_LONGITUDE,
-                                    radius_m=GEOFENCE_RADIUS_M, routes=METRO_ROUTES)
-    query.awaitTermination()
-    state = snapshots.read_latest(spark, f"{root}/state", spark.createDataFrame([], queries.GEOFENCE_STATE),
-                                  schema=queries.GEOFENCE_STATE)
-    return finish_geofence(state, AS_OF)
+    table = queries.geofence_table(f"{root}/state")
+    queries.geofence_stream(_history_stream(spark, tables_dir), table, f"{root}/checkpoint", latitude=OFFICE_LATITUDE,
+                            longitude=OFFICE_LONGITUDE, radius_m=GEOFENCE_RADIUS_M, routes=METRO_ROUTES).awaitTermination()
+    return finish_geofence(table.read(spark), AS_OF)
 
 
 def stream_closest_approach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle's nearest approach to the office, kept current over the history as a stream."""
     root = work_dir(spark, "approach-stream")
-    query = queries.closest_approach_stream(_history_stream(spark, tables_dir), f"{root}/state",
-                                            f"{root}/checkpoint", latitude=OFFICE_LATITUDE,
-                                            longitude=OFFICE_LONGITUDE)
-    query.awaitTermination()
-    return snapshots.read_latest(spark, f"{root}/state", spark.createDataFrame([], queries.APPROACH_STATE),
-                                 schema=queries.APPROACH_STATE)
+    table = queries.approach_table(f"{root}/state")
+    queries.closest_approach_stream(_history_stream(spark, tables_dir), table, f"{root}/checkpoint",
+                                    latitude=OFFICE_LATITUDE, longitude=OFFICE_LONGITUDE).awaitTermination()
+    return table.read(spark)
 
 
 def live_fleet_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle's newest valid position, kept current over the raw feed as a stream."""
     root = work_dir(spark, "fleet-stream")
-    query = queries.fleet_stream(_feed_stream(spark, tables_dir), f"{root}/state", f"{root}/checkpoint")
-    query.awaitTermination()
-    return snapshots.read_latest(spark, f"{root}/state", spark.createDataFrame([], queries.FLEET_STATE),
-                                 schema=queries.FLEET_STATE)
+    table = queries.fleet_table(f"{root}/state")
+    queries.fleet_stream(_feed_stream(spark, tables_dir), table, f"{root}/checkpoint").awaitTermination()
+    return table.read(spark)
+
+
+def stream_office_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metro visits to the office area, logged over the raw feed as a stream."""
+    root = work_dir(spark, "visit-stream")
+    table = queries.visit_table(f"{root}/visits")
+    queries.visit_stream(_feed_stream(spark, tables_dir), table, f"{root}/checkpoint", latitude=OFFICE_LATITUDE,
+                         longitude=OFFICE_LONGITUDE, radius_m=GEOFENCE_RADIUS_M, routes=METRO_ROUTES).awaitTermination()
+    return table.read(spark)

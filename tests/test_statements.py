@@ -66,6 +66,7 @@ PAIRS = {
     "refresh_daily_route_speeds": (daily_jobs.refresh_daily_route_speeds, daily_jobs.DAILY_ROUTE_SPEEDS_SQL),
     "feed_health_report": (daily_jobs.feed_health_report, daily_jobs.FEED_HEALTH_SQL),
     "live_fleet_positions": (stream_jobs.live_fleet_positions, stream_jobs.NEWEST_REPORT_PER_VEHICLE_SQL),
+    "stream_office_visits": (stream_jobs.stream_office_visits, stream_jobs.OFFICE_VISITS_SQL),
     "export_results_json": (summary_jobs.export_results_json, summary_jobs.EXPORTED_ROUTE_AVERAGES_SQL),
 }
 

@@ -4,10 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from fleetlens.operators import proximity, speeds, summary
+from fleetlens.operators import cleaning, proximity, speeds, summary, visits
 from fleetlens.plans.params import OFFICE_LATITUDE as LAT, OFFICE_LONGITUDE as LON
-from fleetlens.sources import snapshots
-from fleetlens.sources.tables import position_history, route_summary
+from fleetlens.sources.tables import feed_messages, position_history, route_summary
 from fleetlens.streaming import queries
 
 AS_OF = dt.datetime(2025, 6, 3, tzinfo=dt.timezone.utc)
@@ -45,8 +44,8 @@ def test_route_summary_stream_survives_restart(spark, odd, scratch):
     history, start = position_history(spark, odd), route_summary(spark, odd)
     out, checkpoint = os.path.join(scratch, "summary"), os.path.join(scratch, "checkpoint")
     for landing in _landed_in_two_rounds(spark, history, scratch):
-        queries.route_summary_stream(_stream(spark, history, landing), start, out, checkpoint).awaitTermination()
-    got = snapshots.read_latest(spark, out).collect()
+        queries.route_summary_stream(_stream(spark, history, landing), queries.totals_table(out), checkpoint).awaitTermination()
+    got = summary.merge_totals(start, queries.totals_table(out).read(spark)).collect()
     _same_rows(got, summary.merge_route_summary(start, history).collect())
 
 
@@ -54,9 +53,9 @@ def test_geofence_stream_survives_restart(spark, sf001, scratch):
     history = position_history(spark, sf001)
     out, checkpoint = os.path.join(scratch, "state"), os.path.join(scratch, "checkpoint")
     for landing in _landed_in_two_rounds(spark, history, scratch):
-        queries.geofence_stream(_stream(spark, history, landing), out, checkpoint, latitude=LAT, longitude=LON,
-                                radius_m=400.0, routes=("M1", "M2")).awaitTermination()
-    state = snapshots.read_latest(spark, out, schema=queries.GEOFENCE_STATE)
+        queries.geofence_stream(_stream(spark, history, landing), queries.geofence_table(out), checkpoint,
+                                latitude=LAT, longitude=LON, radius_m=400.0, routes=("M1", "M2")).awaitTermination()
+    state = queries.geofence_table(out).read(spark)
     _same_rows(speeds.finish_geofence(state, AS_OF).collect(),
                speeds.geofence_max_speeds(history, latitude=LAT, longitude=LON, as_of=AS_OF).collect())
 
@@ -65,8 +64,20 @@ def test_closest_approach_stream_survives_restart(spark, odd, scratch):
     history = position_history(spark, odd)
     out, checkpoint = os.path.join(scratch, "state"), os.path.join(scratch, "checkpoint")
     for landing in _landed_in_two_rounds(spark, history, scratch):
-        queries.closest_approach_stream(_stream(spark, history, landing), out, checkpoint,
+        queries.closest_approach_stream(_stream(spark, history, landing), queries.approach_table(out), checkpoint,
                                         latitude=LAT, longitude=LON).awaitTermination()
-    got = snapshots.read_latest(spark, out, schema=queries.APPROACH_STATE).collect()
+    got = queries.approach_table(out).read(spark).collect()
     want = proximity.closest_approach(history, latitude=LAT, longitude=LON).select(*queries.APPROACH_COLUMNS)
     _same_rows(got, want.collect())
+
+
+def test_visit_stream_survives_restart(spark, sf001, scratch):
+    messages = feed_messages(spark, sf001)
+    out, checkpoint = os.path.join(scratch, "visits"), os.path.join(scratch, "checkpoint")
+    circle = dict(latitude=LAT, longitude=LON, radius_m=400.0, routes=("M1", "M2"))
+    for landing in _landed_in_two_rounds(spark, messages, scratch):
+        queries.visit_stream(_stream(spark, messages, landing), queries.visit_table(out), checkpoint, **circle).awaitTermination()
+    near = speeds.geofence_reports(cleaning.accepted_positions(cleaning.clean_feed(messages)), **circle)
+    want = visits.join_parts(visits.visit_parts(near)).select(*queries.VISIT_STATE.names).collect()
+    assert want
+    _same_rows(queries.visit_table(out).read(spark).collect(), want)

@@ -5,9 +5,9 @@ iteration on the longitude difference on the auxiliary sphere, followed by a
 series for the ellipsoidal arc length.  It agrees with the exact geodesic to
 well under a millimetre for any pair that is not nearly antipodal, so the
 result stays within 1e-6 relative for city-scale and continental distances
-alike.  Pairs within about half a degree of antipodal converge slowly; for
-them the fixed number of iterations leaves an error that can reach tens of
-metres.
+alike.  Nearly antipodal pairs, for which that iteration does not converge, are
+solved for the direction in which the geodesic starts (see
+:func:`_antipodal_distance`).
 
 The iteration is unrolled into a fixed number of projections.  Each step
 references the previous step's columns several times, so Catalyst keeps the
@@ -38,6 +38,13 @@ MIN_CURVATURE_RADIUS = WGS84_A * (1 - WGS84_F * (2 - WGS84_F))
 # is not nearly antipodal.
 ITERATIONS = 5
 
+# Pairs closer than this many radians to antipodal are solved by direction.
+# At its edge five steps still leave less than a metre.
+ANTIPODAL_REACH = 0.15
+# Halvings of the range of directions.  What is left of the longitude is added
+# along the geodesic, so the error falls with the square of the range.
+HALVINGS = 20
+
 
 def check_point(latitude, longitude) -> tuple[float, float]:
     """Validate a query point given as latitude first; raise ValueError if unusable."""
@@ -73,6 +80,51 @@ def _reduced(value):
     return F.lit(math.sin(u)), F.lit(math.cos(u))
 
 
+def _arc_length(ss: Column, cs: Column, sig: Column, c2sm: Column, u2: Column) -> Column:
+    """Metres along the ellipsoid for an arc ``sig`` on the auxiliary sphere."""
+    big_a = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
+    big_b = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
+    d_sig = big_b * ss * (c2sm + big_b / 4 * (cs * (-1 + 2 * c2sm * c2sm)
+                                              - big_b / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
+    return WGS84_B * big_a * (sig - d_sig)
+
+
+def _antipodal_distance(su1: Column, cu1: Column, su2: Column, cu2: Column, diff: Column) -> Column:
+    """Distance of nearly antipodal points with reduced latitudes u1, u2 and ``diff`` radians of longitude between them.
+
+    A geodesic that starts at the point farther from the equator meets the
+    other point's latitude at a longitude that grows with its azimuth there,
+    so halving the range of azimuths finds the one that meets the point.
+    """
+    swap = F.abs(su1) < F.abs(su2)
+    s1, c1 = F.when(swap, su2).otherwise(su1), F.when(swap, cu2).otherwise(cu1)
+    s2 = F.when(swap, su1).otherwise(su2)
+    s2 = F.when(s1 > 0, -s2).otherwise(s2)
+    s1 = F.least(-F.abs(s1), F.lit(-1e-15))     # on the equator, just south of it
+    turn = F.acos(F.cos(diff))
+
+    def meeting(azimuth: Column):
+        sa = F.sin(azimuth) * c1
+        north1 = F.cos(azimuth) * c1
+        north2 = F.sqrt(F.greatest(north1 * north1 + s1 * s1 - s2 * s2, F.lit(0.0)))
+        sig1, sig2 = F.atan2(s1, north1), F.atan2(s2, north2)
+        sig, c2sm, c2a = sig2 - sig1, F.cos(sig1 + sig2), 1 - sa * sa
+        k = WGS84_F / 16 * c2a * (4 + WGS84_F * (4 - 3 * c2a))
+        longitude = F.atan2(sa * s2, north2) - F.atan2(sa * s1, north1) - (1 - k) * WGS84_F * sa * (
+            sig + k * F.sin(sig) * (c2sm + k * F.cos(sig) * (-1 + 2 * c2sm * c2sm)))
+        return longitude, sa, sig, c2sm, c2a * ((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
+
+    def halve(azimuth: Column, step: Column) -> Column:
+        return azimuth + F.when(meeting(azimuth)[0] < turn, step).otherwise(-step)
+
+    def length(azimuth: Column) -> Column:
+        longitude, sa, sig, c2sm, u2 = meeting(azimuth)
+        return _arc_length(F.sin(sig), F.cos(sig), sig, c2sm, u2) + WGS84_A * sa * (turn - longitude)
+
+    steps = F.array(*(F.lit(math.pi / 2 ** k) for k in range(2, HALVINGS + 2)))
+    return F.aggregate(steps, F.lit(math.pi / 2), halve, length)
+
+
 def with_geodesic_distance(df: DataFrame, lat1, lon1, lat2, lon2, out: str = "distance",
                            iterations: int = ITERATIONS) -> DataFrame:
     """Add ``out``: metres along the WGS84 geodesic between two points.
@@ -116,16 +168,14 @@ def with_geodesic_distance(df: DataFrame, lat1, lon1, lat2, lon2, out: str = "di
             k = WGS84_F / 16 * c("c2a") * (4 + WGS84_F * (4 - 3 * c("c2a")))
             df = put(df, lam=c("L") + (1 - k) * WGS84_F * c("sa") * (
                 c("sig") + k * c("ss") * (c("c2sm") + k * c("cs") * (-1 + 2 * c("c2sm") * c("c2sm")))))
+        if step == 0:
+            df = put(df, far=c("cs") < -math.cos(ANTIPODAL_REACH))
     df = put(df, u2=c("c2a") * ((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2))
-    u2 = c("u2")
-    df = put(df, A=1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2))),
-             B=u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2))))
-    ss, cs, c2sm, big_b = c("ss"), c("cs"), c("c2sm"), c("B")
-    d_sig = big_b * ss * (c2sm + big_b / 4 * (cs * (-1 + 2 * c2sm * c2sm)
-                                              - big_b / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
-    distance = F.when(c("ok"), WGS84_B * c("A") * (c("sig") - d_sig))
+    near = _arc_length(c("ss"), c("cs"), c("sig"), c("c2sm"), c("u2"))
+    far = _antipodal_distance(su1, cu1, su2, cu2, c("L"))
+    df = put(df, metres=F.when(c("ok"), F.when(c("far"), far).otherwise(near)))
     temp = [name for name in df.columns if name.startswith(tag)]
-    return df.withColumn(out, F.explode(F.array(distance))).drop(*temp)
+    return df.withColumn(out, F.explode(F.array(c("metres")))).drop(*temp)
 
 
 def radius_box(latitude: float, longitude: float, radius_m: float):
@@ -163,7 +213,8 @@ def geodesic_distance_sql(source: str, lat: str, lon: str, lat0: float, lon0: fl
     """The same distance as SQL text over ``source`` (a table or sub-query).
 
     Used to state expected results as plain SQL, for example in DuckDB; it
-    mirrors :func:`with_geodesic_distance` step by step.  Each step is a
+    mirrors :func:`with_geodesic_distance` step by step, except for nearly
+    antipodal pairs, which it does not solve.  Each step is a
     materialized common table expression, so the engine evaluates the
     iteration once per row instead of inlining it.
     """

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.functions import geodesy
 from fleetlens.functions.geodesy import radius_box, with_geodesic_distance
 from fleetlens.operators import proximity as prox
 from fleetlens.plans.params import OFFICE_LATITUDE as LAT, OFFICE_LONGITUDE as LON
@@ -73,3 +74,30 @@ def test_distance_plan_stays_in_one_codegen_stage(spark, sf001):
         .queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude), GreaterThanOrEqual(latitude" in plan
+
+
+def test_nearly_antipodal_pairs(spark):
+    half_meridian = 20003931.459
+    pairs = [((0.0, 0.0), (0.5, 179.5), 19936288.579), ((0.0, 0.0), (0.5, 179.7), 19944127.421),
+             ((0.0, 0.0), (0.0, 180.0), half_meridian), ((90.0, 5.0), (-90.0, 70.0), half_meridian),
+             ((0.0, 0.0), (0.0, 179.0), math.radians(179) * 6378137.0),
+             ((LAT, LON), (-LAT, LON - 180), half_meridian), ((-LAT, LON - 180), (LAT, LON), half_meridian),
+             ((30.0, -180.0), (-30.0, 0.0), half_meridian)]
+    df = spark.createDataFrame([(*a, *b, metres) for a, b, metres in pairs],
+                               "a double, b double, c double, d double, metres double")
+    for r in with_geodesic_distance(df, *(F.col(x) for x in "abcd")).collect():
+        assert r.distance == pytest.approx(r.metres, rel=1e-8)
+
+
+def test_both_solvers_agree_where_they_meet(spark, monkeypatch):
+    # seven to eleven degrees from the antipode of the office, in several directions
+    df = spark.createDataFrame([(-LAT + a, LON - 180 + b) for a, b in [(7.0, 0.0), (-8.0, 1.0), (9.0, 3.0), (1.0, 18.0), (-10.9, 0.5)]],
+                               "a double, b double")
+
+    def distances(reach, iterations=geodesy.ITERATIONS):
+        monkeypatch.setattr(geodesy, "ANTIPODAL_REACH", reach)
+        return [r.distance for r in with_geodesic_distance(df, F.col("a"), F.col("b"), LAT, LON, iterations=iterations).collect()]
+
+    by_direction = distances(0.3)
+    assert distances(0.1) == pytest.approx(by_direction, rel=1e-7)
+    assert distances(0.01, iterations=9) == pytest.approx(by_direction, rel=1e-9)

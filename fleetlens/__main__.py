@@ -16,11 +16,12 @@ import datetime as dt
 import inspect
 
 from fleetlens.config import build_session
-from fleetlens.plans import (cleaning_jobs, daily_jobs, ingest_jobs, proximity_jobs, source_jobs, speed_jobs,
-                             summary_jobs)
+from fleetlens.plans import (cleaning_jobs, daily_jobs, ingest_jobs, map_jobs, proximity_jobs, source_jobs,
+                             speed_jobs, summary_jobs)
 from fleetlens.streaming import jobs as stream_jobs
 
-MODULES = [cleaning_jobs, daily_jobs, ingest_jobs, proximity_jobs, source_jobs, speed_jobs, summary_jobs, stream_jobs]
+MODULES = [cleaning_jobs, daily_jobs, ingest_jobs, map_jobs, proximity_jobs, source_jobs, speed_jobs, summary_jobs,
+           stream_jobs]
 
 
 def available_jobs() -> dict:

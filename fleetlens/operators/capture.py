@@ -5,7 +5,9 @@ the messages that arrived in [start, start + duration).  Windows may overlap
 and vary from seconds to days, so matching messages to windows is a range
 join.  It is run as an equi-join on hourly arrival buckets (each window
 lists the buckets it touches, each message falls in one bucket) followed by
-the exact range test, so no message is compared with every request.
+the exact range test, so no message is compared with every request.  With
+more windows than can be broadcast, an hour that holds very many messages is
+split into pieces, each joined with all windows of that hour.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ BUCKET_MICROS = 3_600 * 1_000_000
 # Window lists up to this many rows are broadcast to the message scan.
 BROADCAST_WINDOWS_MAX = 2_000_000
 
+# Messages of one hour that a single task should join, when windows are not broadcast.
+PIECE_ROWS = 500_000
+
 
 def validate_capture_requests(requests: DataFrame) -> DataFrame:
     """Each request's duration in seconds, or an error.
@@ -69,21 +74,30 @@ def arrival_range(messages: DataFrame):
     return row[0], row[1]
 
 
-def _prepared(windows: DataFrame) -> DataFrame:
-    return F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS_MAX else windows
+def _prepared(rows: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides ready to be joined on ``bucket`` and ``piece``."""
+    rows = _with_bucket(rows)
+    if windows.count() <= BROADCAST_WINDOWS_MAX:
+        return rows.withColumn("piece", F.lit(0)), F.broadcast(windows.withColumn("piece", F.lit(0)))
+    pieces = rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / PIECE_ROWS).cast("int").alias("pieces"))
+    busy = pieces.where("pieces > 1")
+    spread = F.pmod(F.xxhash64("id", "__arrived"), F.coalesce("pieces", F.lit(1))).cast("int")
+    rows = rows.join(busy, "bucket", "left").withColumn("piece", spread).drop("pieces")
+    each = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1))
+    return rows, windows.join(busy, "bucket", "left").withColumn("piece", each).drop("pieces")
 
 
 def in_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
-    """Rows (with ``received_at``) paired with every window that holds them: adds ``request_id``."""
-    joined = _with_bucket(rows).join(_prepared(windows), "bucket")
+    """Rows (with ``id`` and ``received_at``) paired with every window that holds them: adds ``request_id``."""
+    marked, w = _prepared(rows, windows)
+    joined = marked.join(w, ["bucket", "piece"])
     joined = joined.where((F.col("__arrived") >= F.col("start_us")) & (F.col("__arrived") < F.col("end_us")))
-    return joined.drop("bucket", "__arrived", "start_us", "end_us")
+    return joined.drop("bucket", "piece", "__arrived", "start_us", "end_us")
 
 
 def in_any_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """Rows that lie in at least one window, each kept once (copies stay copies)."""
-    marked = _with_bucket(rows)
-    w = _prepared(windows)
-    cond = ((marked["bucket"] == w["bucket"]) & (marked["__arrived"] >= w["start_us"])
-            & (marked["__arrived"] < w["end_us"]))
-    return marked.join(w, cond, "left_semi").drop("bucket", "__arrived")
+    marked, w = _prepared(rows, windows)
+    cond = ((marked["bucket"] == w["bucket"]) & (marked["piece"] == w["piece"])
+            & (marked["__arrived"] >= w["start_us"]) & (marked["__arrived"] < w["end_us"]))
+    return marked.join(w, cond, "left_semi").drop("bucket", "piece", "__arrived")

@@ -7,8 +7,8 @@ import os
 import duckdb
 import pytest
 
-from fleetlens.plans import (cleaning_jobs, daily_jobs, ingest_jobs, proximity_jobs, source_jobs, speed_jobs,
-                             summary_jobs)
+from fleetlens.plans import (cleaning_jobs, daily_jobs, ingest_jobs, map_jobs, proximity_jobs, source_jobs,
+                             speed_jobs, summary_jobs)
 from fleetlens.streaming import jobs as stream_jobs
 
 TABLES = ["feed_messages", "position_history", "route_summary", "proximity_requests", "capture_requests"]
@@ -66,6 +66,7 @@ PAIRS = {
     "refresh_daily_route_speeds": (daily_jobs.refresh_daily_route_speeds, daily_jobs.DAILY_ROUTE_SPEEDS_SQL),
     "feed_health_report": (daily_jobs.feed_health_report, daily_jobs.FEED_HEALTH_SQL),
     "live_fleet_positions": (stream_jobs.live_fleet_positions, stream_jobs.NEWEST_REPORT_PER_VEHICLE_SQL),
+    "speed_map": (map_jobs.speed_map, map_jobs.SPEED_MAP_SQL),
     "stream_office_visits": (stream_jobs.stream_office_visits, stream_jobs.OFFICE_VISITS_SQL),
     "export_results_json": (summary_jobs.export_results_json, summary_jobs.EXPORTED_ROUTE_AVERAGES_SQL),
 }

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
+SECOND_ECCENTRICITY_SQUARED = (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
 # Smallest radius of curvature of the ellipsoid, a (1 - e^2): a lower bound
 # on metres per radian of latitude, used for conservative bounding boxes.
 MIN_CURVATURE_RADIUS = WGS84_A * (1 - WGS84_F * (2 - WGS84_F))
@@ -89,6 +90,34 @@ def _arc_length(ss: Column, cs: Column, sig: Column, c2sm: Column, u2: Column) -
     return WGS84_B * big_a * (sig - d_sig)
 
 
+def _bind(values: dict[str, Column], body) -> Column:
+    """``body`` of a row of ``values``, each of which appears only once in the expression."""
+    return F.transform(F.array(F.struct(*(value.alias(name) for name, value in values.items()))), body)[0]
+
+
+def _meeting(p: Column, azimuth: Column) -> Column:
+    """Where a geodesic from point ``p`` with this azimuth at the start meets the other point's latitude."""
+    def arcs(v: Column) -> Column:
+        north2 = F.sqrt(F.greatest(v.north1 * v.north1 + p.s1 * p.s1 - p.s2 * p.s2, F.lit(0.0)))
+        return _bind({"sa": v.sa, "north1": v.north1, "north2": north2, "c2a": 1 - v.sa * v.sa}, angles)
+
+    def angles(v: Column) -> Column:
+        return _bind({"sa": v.sa, "c2a": v.c2a, "sig1": F.atan2(p.s1, v.north1), "sig2": F.atan2(p.s2, v.north2),
+                      "turned": F.atan2(v.sa * p.s2, v.north2) - F.atan2(v.sa * p.s1, v.north1),
+                      "k": WGS84_F / 16 * v.c2a * (4 + WGS84_F * (4 - 3 * v.c2a))}, sphere)
+
+    def sphere(v: Column) -> Column:
+        return _bind({"sa": v.sa, "c2a": v.c2a, "k": v.k, "turned": v.turned, "sig": v.sig2 - v.sig1,
+                      "c2sm": F.cos(v.sig1 + v.sig2)}, ellipsoid)
+
+    def ellipsoid(v: Column) -> Column:
+        bulge = v.sig + v.k * F.sin(v.sig) * (v.c2sm + v.k * F.cos(v.sig) * (-1 + 2 * v.c2sm * v.c2sm))
+        return F.struct((v.turned - (1 - v.k) * WGS84_F * v.sa * bulge).alias("longitude"), v.sa.alias("sa"),
+                        v.sig.alias("sig"), v.c2sm.alias("c2sm"), (v.c2a * SECOND_ECCENTRICITY_SQUARED).alias("u2"))
+
+    return _bind({"sa": F.sin(azimuth) * p.c1, "north1": F.cos(azimuth) * p.c1}, arcs)
+
+
 def _antipodal_distance(su1: Column, cu1: Column, su2: Column, cu2: Column, diff: Column) -> Column:
     """Distance of nearly antipodal points with reduced latitudes u1, u2 and ``diff`` radians of longitude between them.
 
@@ -97,32 +126,23 @@ def _antipodal_distance(su1: Column, cu1: Column, su2: Column, cu2: Column, diff
     so halving the range of azimuths finds the one that meets the point.
     """
     swap = F.abs(su1) < F.abs(su2)
-    s1, c1 = F.when(swap, su2).otherwise(su1), F.when(swap, cu2).otherwise(cu1)
-    s2 = F.when(swap, su1).otherwise(su2)
-    s2 = F.when(s1 > 0, -s2).otherwise(s2)
-    s1 = F.least(-F.abs(s1), F.lit(-1e-15))     # on the equator, just south of it
-    turn = F.acos(F.cos(diff))
-
-    def meeting(azimuth: Column):
-        sa = F.sin(azimuth) * c1
-        north1 = F.cos(azimuth) * c1
-        north2 = F.sqrt(F.greatest(north1 * north1 + s1 * s1 - s2 * s2, F.lit(0.0)))
-        sig1, sig2 = F.atan2(s1, north1), F.atan2(s2, north2)
-        sig, c2sm, c2a = sig2 - sig1, F.cos(sig1 + sig2), 1 - sa * sa
-        k = WGS84_F / 16 * c2a * (4 + WGS84_F * (4 - 3 * c2a))
-        longitude = F.atan2(sa * s2, north2) - F.atan2(sa * s1, north1) - (1 - k) * WGS84_F * sa * (
-            sig + k * F.sin(sig) * (c2sm + k * F.cos(sig) * (-1 + 2 * c2sm * c2sm)))
-        return longitude, sa, sig, c2sm, c2a * ((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-
-    def halve(azimuth: Column, step: Column) -> Column:
-        return azimuth + F.when(meeting(azimuth)[0] < turn, step).otherwise(-step)
-
-    def length(azimuth: Column) -> Column:
-        longitude, sa, sig, c2sm, u2 = meeting(azimuth)
-        return _arc_length(F.sin(sig), F.cos(sig), sig, c2sm, u2) + WGS84_A * sa * (turn - longitude)
-
-    steps = F.array(*(F.lit(math.pi / 2 ** k) for k in range(2, HALVINGS + 2)))
-    return F.aggregate(steps, F.lit(math.pi / 2), halve, length)
+    start, end = F.when(swap, su2).otherwise(su1), F.when(swap, su1).otherwise(su2)
+
+    def solve(p: Column) -> Column:
+        def halve(azimuth: Column, step: Column) -> Column:
+            return azimuth + F.when(_meeting(p, azimuth).longitude < p.turn, step).otherwise(-step)
+
+        def length(azimuth: Column) -> Column:
+            return _bind({"end": _meeting(p, azimuth)}, lambda v: _arc_length(
+                F.sin(v.end.sig), F.cos(v.end.sig), v.end.sig, v.end.c2sm, v.end.u2)
+                + WGS84_A * v.end.sa * (p.turn - v.end.longitude))
+
+        steps = F.array(*(F.lit(math.pi / 2 ** k) for k in range(2, HALVINGS + 2)))
+        return F.aggregate(steps, F.lit(math.pi / 2), halve, length)
+
+    # a start on the equator counts as just south of it
+    return _bind({"s1": F.least(-F.abs(start), F.lit(-1e-15)), "c1": F.when(swap, cu2).otherwise(cu1),
+                  "s2": F.when(start > 0, -end).otherwise(end), "turn": F.acos(F.cos(diff))}, solve)
 
 
 def with_geodesic_distance(df: DataFrame, lat1, lon1, lat2, lon2, out: str = "distance",
@@ -170,7 +190,7 @@ def with_geodesic_distance(df: DataFrame, lat1, lon1, lat2, lon2, out: str = "di
                 c("sig") + k * c("ss") * (c("c2sm") + k * c("cs") * (-1 + 2 * c("c2sm") * c("c2sm")))))
         if step == 0:
             df = put(df, far=c("cs") < -math.cos(ANTIPODAL_REACH))
-    df = put(df, u2=c("c2a") * ((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2))
+    df = put(df, u2=c("c2a") * SECOND_ECCENTRICITY_SQUARED)
     near = _arc_length(c("ss"), c("cs"), c("sig"), c("c2sm"), c("u2"))
     far = _antipodal_distance(su1, cu1, su2, cu2, c("L"))
     df = put(df, metres=F.when(c("ok"), F.when(c("far"), far).otherwise(near)))
@@ -251,7 +271,7 @@ def geodesic_distance_sql(source: str, lat: str, lon: str, lat0: float, lon0: fl
         lam = f"g_lam{step + 1}"
     steps.append(sphere(f"g{len(steps) - 1}", lam))
     steps.append(alpha(f"g{len(steps) - 1}"))
-    e2 = repr((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
+    e2 = repr(SECOND_ECCENTRICITY_SQUARED)
     steps.append(f"SELECT *, g_c2a * {e2} AS g_u2 FROM g{len(steps) - 1}")
     steps.append(f"SELECT *, 1 + g_u2 / 16384 * (4096 + g_u2 * (-768 + g_u2 * (320 - 175 * g_u2))) AS g_a, "
                  f"g_u2 / 1024 * (256 + g_u2 * (-128 + g_u2 * (74 - 47 * g_u2))) AS g_b FROM g{len(steps) - 1}")

@@ -72,77 +72,68 @@ def _as_col(value) -> Column:
     return value if isinstance(value, Column) else F.lit(float(value))
 
 
-def _reduced(value):
-    """sin and cos of the reduced latitude for a column or a constant in degrees."""
-    if isinstance(value, Column):
-        u = F.atan((1 - WGS84_F) * F.tan(F.radians(value)))
-        return F.sin(u), F.cos(u)
-    u = math.atan((1 - WGS84_F) * math.tan(math.radians(value)))
-    return F.lit(math.sin(u)), F.lit(math.cos(u))
+def _bind(body: str, **values: str) -> str:
+    """The expression ``body`` over the struct ``v`` of ``values``, each of which is written, and evaluated, once."""
+    fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    return f"transform(array(struct({fields})), v -> {body})[0]"
 
 
-def _arc_length(ss: Column, cs: Column, sig: Column, c2sm: Column, u2: Column) -> Column:
+def _arc_length(ss: str, cs: str, sig: str, c2sm: str, u2: str) -> str:
     """Metres along the ellipsoid for an arc ``sig`` on the auxiliary sphere."""
-    big_a = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
-    big_b = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
-    d_sig = big_b * ss * (c2sm + big_b / 4 * (cs * (-1 + 2 * c2sm * c2sm)
-                                              - big_b / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
-    return WGS84_B * big_a * (sig - d_sig)
-
-
-def _bind(values: dict[str, Column], body) -> Column:
-    """``body`` of a row of ``values``, each of which appears only once in the expression."""
-    return F.transform(F.array(F.struct(*(value.alias(name) for name, value in values.items()))), body)[0]
-
-
-def _meeting(p: Column, azimuth: Column) -> Column:
-    """Where a geodesic from point ``p`` with this azimuth at the start meets the other point's latitude."""
-    def arcs(v: Column) -> Column:
-        north2 = F.sqrt(F.greatest(v.north1 * v.north1 + p.s1 * p.s1 - p.s2 * p.s2, F.lit(0.0)))
-        return _bind({"sa": v.sa, "north1": v.north1, "north2": north2, "c2a": 1 - v.sa * v.sa}, angles)
-
-    def angles(v: Column) -> Column:
-        return _bind({"sa": v.sa, "c2a": v.c2a, "sig1": F.atan2(p.s1, v.north1), "sig2": F.atan2(p.s2, v.north2),
-                      "turned": F.atan2(v.sa * p.s2, v.north2) - F.atan2(v.sa * p.s1, v.north1),
-                      "k": WGS84_F / 16 * v.c2a * (4 + WGS84_F * (4 - 3 * v.c2a))}, sphere)
-
-    def sphere(v: Column) -> Column:
-        return _bind({"sa": v.sa, "c2a": v.c2a, "k": v.k, "turned": v.turned, "sig": v.sig2 - v.sig1,
-                      "c2sm": F.cos(v.sig1 + v.sig2)}, ellipsoid)
-
-    def ellipsoid(v: Column) -> Column:
-        bulge = v.sig + v.k * F.sin(v.sig) * (v.c2sm + v.k * F.cos(v.sig) * (-1 + 2 * v.c2sm * v.c2sm))
-        return F.struct((v.turned - (1 - v.k) * WGS84_F * v.sa * bulge).alias("longitude"), v.sa.alias("sa"),
-                        v.sig.alias("sig"), v.c2sm.alias("c2sm"), (v.c2a * SECOND_ECCENTRICITY_SQUARED).alias("u2"))
-
-    return _bind({"sa": F.sin(azimuth) * p.c1, "north1": F.cos(azimuth) * p.c1}, arcs)
-
-
-def _antipodal_distance(su1: Column, cu1: Column, su2: Column, cu2: Column, diff: Column) -> Column:
-    """Distance of nearly antipodal points with reduced latitudes u1, u2 and ``diff`` radians of longitude between them.
+    big_a = f"(1 + {u2} / 16384 * (4096 + {u2} * (-768 + {u2} * (320 - 175 * {u2}))))"
+    big_b = f"({u2} / 1024 * (256 + {u2} * (-128 + {u2} * (74 - 47 * {u2}))))"
+    d_sig = (f"{big_b} * {ss} * ({c2sm} + {big_b} / 4 * ({cs} * (-1 + 2 * {c2sm} * {c2sm}) - {big_b} / 6 * {c2sm} "
+             f"* (-3 + 4 * {ss} * {ss}) * (-3 + 4 * {c2sm} * {c2sm})))")
+    return f"{WGS84_B}D * {big_a} * ({sig} - {d_sig})"
+
+
+def _meeting(azimuth: str) -> str:
+    """Where a geodesic from the start ``p`` with this azimuth meets the other point's latitude."""
+    bulge = "(v.sig + v.k * sin(v.sig) * (v.c2sm + v.k * cos(v.sig) * (-1 + 2 * v.c2sm * v.c2sm)))"
+    end = (f"struct(v.turned - (1 - v.k) * {WGS84_F}D * v.sa * {bulge} AS longitude, v.sa, v.sig, v.c2sm, "
+           f"v.c2a * {SECOND_ECCENTRICITY_SQUARED}D AS u2)")
+    arc = _bind(end, sa="v.sa", c2a="v.c2a", turned="v.turned", sig="v.sig2 - v.sig1", c2sm="cos(v.sig1 + v.sig2)",
+                k=f"{WGS84_F}D / 16 * v.c2a * (4 + {WGS84_F}D * (4 - 3 * v.c2a))")
+    angles = _bind(arc, sa="v.sa", c2a="1 - v.sa * v.sa", sig1="atan2(p.s1, v.north1)", sig2="atan2(p.s2, v.north2)",
+                   turned="atan2(v.sa * p.s2, v.north2) - atan2(v.sa * p.s1, v.north1)")
+    north = _bind(angles, sa="v.sa", north1="v.north1",
+                  north2="sqrt(greatest(v.north1 * v.north1 + p.s1 * p.s1 - p.s2 * p.s2, 0D))")
+    return _bind(north, sa=f"sin({azimuth}) * p.c1", north1=f"cos({azimuth}) * p.c1")
+
+
+def _antipodal_distance() -> str:
+    """Distance of nearly antipodal points with reduced latitudes u1, u2 and ``$L`` radians of longitude between them.
 
     A geodesic that starts at the point farther from the equator meets the
     other point's latitude at a longitude that grows with its azimuth there,
     so halving the range of azimuths finds the one that meets the point.
     """
-    swap = F.abs(su1) < F.abs(su2)
-    start, end = F.when(swap, su2).otherwise(su1), F.when(swap, su1).otherwise(su2)
-
-    def solve(p: Column) -> Column:
-        def halve(azimuth: Column, step: Column) -> Column:
-            return azimuth + F.when(_meeting(p, azimuth).longitude < p.turn, step).otherwise(-step)
-
-        def length(azimuth: Column) -> Column:
-            return _bind({"end": _meeting(p, azimuth)}, lambda v: _arc_length(
-                F.sin(v.end.sig), F.cos(v.end.sig), v.end.sig, v.end.c2sm, v.end.u2)
-                + WGS84_A * v.end.sa * (p.turn - v.end.longitude))
+    swap = "abs($su1) < abs($su2)"
+    start, end = f"if({swap}, $su2, $su1)", f"if({swap}, $su1, $su2)"
+    steps = ", ".join(f"{math.pi / 2 ** k}D" for k in range(2, HALVINGS + 2))
+    halve = f"azimuth + if({_meeting('azimuth')}.longitude < p.turn, step, -step)"
+    length = _bind(_arc_length("sin(v.end.sig)", "cos(v.end.sig)", "v.end.sig", "v.end.c2sm", "v.end.u2")
+                   + f" + {WGS84_A}D * v.end.sa * (p.turn - v.end.longitude)", end=_meeting("azimuth"))
+    # a start on the equator counts as just south of it
+    return (f"transform(array(struct(least(-abs({start}), -1E-15D) AS s1, if({swap}, $cu2, $cu1) AS c1, "
+            f"if({start} > 0, -{end}, {end}) AS s2, acos(cos($L)) AS turn)), "
+            f"p -> aggregate(array({steps}), {math.pi / 2}D, (azimuth, step) -> {halve}, azimuth -> {length}))[0]")
 
-        steps = F.array(*(F.lit(math.pi / 2 ** k) for k in range(2, HALVINGS + 2)))
-        return F.aggregate(steps, F.lit(math.pi / 2), halve, length)
 
-    # a start on the equator counts as just south of it
-    return _bind({"s1": F.least(-F.abs(start), F.lit(-1e-15)), "c1": F.when(swap, cu2).otherwise(cu1),
-                  "s2": F.when(start > 0, -end).otherwise(end), "turn": F.acos(F.cos(diff))}, solve)
+def _sphere_steps(iterations: int):
+    """The projections of the longitude iteration: names and expressions."""
+    for step in range(iterations + 1):
+        a, b = "$cu2 * sin($lam)", "($cu1 * $su2 - $su1 * $cu2 * cos($lam))"
+        yield {"sl": "sin($lam)", "ss": f"sqrt({a} * {a} + {b} * {b})", "cs": "$su1 * $su2 + $cu1 * $cu2 * cos($lam)"}
+        sa = "if($ss = 0, 0D, $cu1 * $cu2 * $sl / $ss)"
+        c2a = f"(1 - {sa} * {sa})"
+        yield {"sig": "atan2($ss, $cs)", "sa": sa, "c2a": c2a, "c2sm": f"if({c2a} = 0, 0D, $cs - 2 * $su1 * $su2 / {c2a})",
+               **({"far": f"$cs < {-math.cos(ANTIPODAL_REACH)}D"} if step == 0 else {})}
+        if step < iterations:
+            k = f"({WGS84_F}D / 16 * $c2a * (4 + {WGS84_F}D * (4 - 3 * $c2a)))"
+            yield {"lam": f"$L + (1 - {k}) * {WGS84_F}D * $sa * ($sig + {k} * $ss * ($c2sm + {k} * $cs "
+                          "* (-1 + 2 * $c2sm * $c2sm)))"}
+    yield {"u2": f"$c2a * {SECOND_ECCENTRICITY_SQUARED}D"}
 
 
 def with_geodesic_distance(df: DataFrame, lat1, lon1, lat2, lon2, out: str = "distance",
@@ -154,48 +145,30 @@ def with_geodesic_distance(df: DataFrame, lat1, lon1, lat2, lon2, out: str = "di
     both points are valid (see :func:`valid_point`).
 
     Each iteration is three projections; values used more than once within one
-    are computed once by the generated code.  The
+    are computed once by the generated code.  Their expressions are written as
+    SQL text, because building the thousands of nodes one by one from Python
+    took longer than most queries run.  The
     result passes through a one-element ``explode``: Catalyst does not push
     filters through a generator, so a later ``distance <= r`` is evaluated on
     the finished column instead of being rewritten, alias by alias, into the
     unrolled iteration (which would grow exponentially with its depth).
     """
-    tag = "__g" + uuid.uuid4().hex[:6]
-
-    def c(name: str) -> Column:
-        return F.col(f"{tag}_{name}")
+    tag = "__g" + uuid.uuid4().hex[:6] + "_"
 
-    def put(frame: DataFrame, **cols: Column) -> DataFrame:
-        return frame.withColumns({f"{tag}_{k}": v for k, v in cols.items()})
+    def put(frame: DataFrame, values: dict[str, str]) -> DataFrame:
+        return frame.withColumns({tag + name: F.expr(text.replace("$", tag)) for name, text in values.items()})
 
     la1, lo1, la2, lo2 = (_as_col(v) for v in (lat1, lon1, lat2, lon2))
-    su1, cu1 = _reduced(lat1)
-    su2, cu2 = _reduced(lat2)
-    df = put(df, ok=valid_point(la1, lo1) & valid_point(la2, lo2), su1=su1, cu1=cu1, su2=su2, cu2=cu2,
-             L=F.radians(lo2 - lo1))
-    df = put(df, lam=c("L"))
-    su1, cu1, su2, cu2 = c("su1"), c("cu1"), c("su2"), c("cu2")
-    for step in range(iterations + 1):
-        sl, cl = F.sin(c("lam")), F.cos(c("lam"))
-        a = cu2 * sl
-        b = cu1 * su2 - su1 * cu2 * cl
-        df = put(df, sl=sl, ss=F.sqrt(a * a + b * b), cs=su1 * su2 + cu1 * cu2 * cl)
-        sa = F.when(c("ss") == 0, F.lit(0.0)).otherwise(cu1 * cu2 * c("sl") / c("ss"))
-        c2a = 1 - sa * sa
-        df = put(df, sig=F.atan2(c("ss"), c("cs")), sa=sa, c2a=c2a,
-                 c2sm=F.when(c2a == 0, F.lit(0.0)).otherwise(c("cs") - 2 * su1 * su2 / c2a))
-        if step < iterations:
-            k = WGS84_F / 16 * c("c2a") * (4 + WGS84_F * (4 - 3 * c("c2a")))
-            df = put(df, lam=c("L") + (1 - k) * WGS84_F * c("sa") * (
-                c("sig") + k * c("ss") * (c("c2sm") + k * c("cs") * (-1 + 2 * c("c2sm") * c("c2sm")))))
-        if step == 0:
-            df = put(df, far=c("cs") < -math.cos(ANTIPODAL_REACH))
-    df = put(df, u2=c("c2a") * SECOND_ECCENTRICITY_SQUARED)
-    near = _arc_length(c("ss"), c("cs"), c("sig"), c("c2sm"), c("u2"))
-    far = _antipodal_distance(su1, cu1, su2, cu2, c("L"))
-    df = put(df, metres=F.when(c("ok"), F.when(c("far"), far).otherwise(near)))
+    df = df.withColumns({tag + "ok": valid_point(la1, lo1) & valid_point(la2, lo2), tag + "la1": la1, tag + "la2": la2,
+                         tag + "L": F.radians(lo2 - lo1)})
+    reduced = f"atan({1 - WGS84_F}D * tan(radians($la%d)))"
+    df = put(df, {f"{fn[0]}u{i}": f"{fn}({reduced % i})" for fn in ("sin", "cos") for i in (1, 2)} | {"lam": "$L"})
+    for values in _sphere_steps(iterations):
+        df = put(df, values)
+    near = _arc_length("$ss", "$cs", "$sig", "$c2sm", "$u2")
+    df = put(df, {"metres": f"if($ok, if($far, {_antipodal_distance()}, {near}), NULL)"})
     temp = [name for name in df.columns if name.startswith(tag)]
-    return df.withColumn(out, F.explode(F.array(c("metres")))).drop(*temp)
+    return df.withColumn(out, F.explode(F.array(tag + "metres"))).drop(*temp)
 
 
 def radius_box(latitude: float, longitude: float, radius_m: float):

@@ -139,7 +139,7 @@ def _extend(window: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            doc, item, need, grams, at = (batch.column(i) for i in range(5))
+            doc, items, need, grams, at = (batch.column(i) for i in range(5))
             ours, theirs = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64)
                             .reshape(batch.num_rows, -1) for i in (5, 6))
             same = ours == theirs
@@ -148,8 +148,8 @@ def _extend(window: int):
             full = (right >= grams.to_numpy()) & (left + right >= need.to_numpy())
             begin = at.to_numpy() - left
             yield pa.RecordBatch.from_arrays(
-                [doc, item, pa.array(begin, pa.int32()), pa.array(begin + left + right, pa.int32())],
-                names=["doc_id", "item_id", "begin", "end"]).filter(pa.array(full))
+                [doc, items, pa.array(begin, pa.int32()), pa.array(begin + left + right, pa.int32())],
+                names=["doc_id", "items", "begin", "end"]).filter(pa.array(full))
     return run
 
 
@@ -172,12 +172,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     bitmap = spark.sparkContext.broadcast(_bitmap(prints))
     found = kept(docs.select("doc_id", "text").mapInArrow(
         _document_prints(window, shorter, bitmap), f"doc_id {doc_type}, n_words long, {_PRINTS}"), "document-fingerprints")
-    spans = (found.where("fingerprint is not null").alias("d").join(prints.alias("b"), ["fingerprint", "grams"])
-             .select("d.doc_id", "b.item_id", "b.need", "grams", "d.at",
+    # items with equal words around a fingerprint meet the documents as one row
+    passages = (prints.groupBy("fingerprint", "grams", "need", "around")
+                .agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+    spans = (found.where("fingerprint is not null").alias("d").join(passages.alias("b"), ["fingerprint", "grams"])
+             .select("d.doc_id", "b.items", "b.need", "grams", "d.at",
                      F.col("d.around").alias("ours"), F.col("b.around").alias("theirs"))
-             .mapInArrow(_extend(window), f"doc_id {doc_type}, item_id {item_type}, begin int, end int"))
+             .mapInArrow(_extend(window), f"doc_id {doc_type}, items array<{item_type}>, begin int, end int"))
     hits = spans.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"),
-                                       F.collect_set("item_id").alias("items"))
+                                       F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
     covered = F.expr("""aggregate(spans, named_struct('n', 0L, 'reach', 0),
         (s, x) -> named_struct('n', s.n + greatest(0, x.end - greatest(s.reach, x.begin)), 'reach', greatest(s.reach, x.end)),
         s -> s.n)""")

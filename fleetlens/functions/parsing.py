@@ -77,13 +77,8 @@ def report_time(text: Column) -> Column:
     before the zone shift gives the same instant as cutting after it.  The
     result does not depend on the session time zone.
     """
-    date = F.regexp_extract(text, ISO_TIME_PATTERN, 1)
-    clock = F.regexp_extract(text, ISO_TIME_PATTERN, 2)
-    fraction = F.rpad(F.substring(F.regexp_extract(text, ISO_TIME_PATTERN, 4), 1, 3), 3, "0")
-    zone = F.regexp_extract(text, ISO_TIME_PATTERN, 5)
-    zone = F.when(zone == "", F.lit("Z")).otherwise(zone)
-    iso = F.try_to_timestamp(F.concat_ws("", date, F.lit("T"), clock, F.lit("."), fraction, zone),
-                             F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))
+    zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    iso = F.timestamp_millis(F.unix_millis(F.concat(text, F.when(zoned, F.lit("")).otherwise(F.lit("Z"))).try_cast("timestamp")))
     millis = F.timestamp_millis(text.try_cast("long"))
     return (F.when(text.rlike(EPOCH_MILLIS_PATTERN), millis)
             .when(text.rlike(ISO_TIME_PATTERN), iso))

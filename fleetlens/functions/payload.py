@@ -46,10 +46,16 @@ _RAW_ENVELOPE = T.StructType([
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
+# A number that belongs to one of the report's members.  Quotes within strings are escaped, so it never lies in one.
+_REPORT_NUMBER = rf'"({"|".join(REPORT_FIELDS)})"\s*:\s*({_NUMBER})(?=\s*[,}}])'
+
 # The next number after the last one, with everything between them; strings are passed as wholes.
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*[,}}\]])'
 
-# The usual payload: one object with one member VP, which holds no further objects.
+# The usual payload: one object with one member VP, and no other braces even within strings.
+_TWO_BRACES = r'^\s*\{\s*"VP"\s*:\s*\{[^{}]*+\}\s*\}\s*\z'
+
+# The same with braces within strings.
 _ONE_FLAT_OBJECT = rf'^\s*\{{\s*"VP"\s*:\s*\{{(?:[^{{}}"]++|{_STRING})*+\}}\s*\}}\s*\z'
 
 
@@ -63,7 +69,13 @@ def _is_alone(payload: Column) -> Column:
         return F.json_array_length(F.concat(F.lit("["), payload, F.lit(after)))
 
     alone = (elements("]") == 1) & (~payload.contains("]") | (elements(",0]") == 2))
-    return payload.rlike(_ONE_FLAT_OBJECT) | F.coalesce(alone, F.lit(False))
+    return payload.rlike(_TWO_BRACES) | payload.rlike(_ONE_FLAT_OBJECT) | F.coalesce(alone, F.lit(False))
+
+
+def _with_numbers_quoted(payload: Column) -> Column:
+    """The payload with the report's numbers as strings; all numbers, if a letter of a name may be written as an escape."""
+    return (F.when(payload.contains(r"\u00"), F.regexp_replace(payload, _NEXT_NUMBER, r'$1"$2"'))
+            .otherwise(F.regexp_replace(payload, _REPORT_NUMBER, r'"$1":"$2"')))
 
 
 def decode(payload: Column) -> Column:
@@ -76,7 +88,7 @@ def decode(payload: Column) -> Column:
     numeric literal as text.
     """
     # The JSON reader prints numbers anew (60.190530 becomes 60.19053); as strings they stay as written.
-    quoted = F.regexp_replace(payload, _NEXT_NUMBER, r'$1"$2"')
+    quoted = _with_numbers_quoted(payload)
     parsed = F.from_json(quoted, _ENVELOPE, _STRICT_JSON)
     corrupt = parsed[_CORRUPT].isNotNull()
     # Only rows flagged corrupt are parsed again, to see whether the object

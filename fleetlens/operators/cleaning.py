@@ -115,19 +115,20 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     complete = ~malformed & vp_present
     for name in REPORT_FIELDS:
         complete = complete & cols[name].isNotNull()
-    ts = report_time(cols["tst"])
-    speed, lat, lon = (strict_double(cols[c]) for c in ("spd", "lat", "long"))
+    # texts are converted once, in a projection of their own, and the results pass through a generator like the decoded report
+    numbers = {"__speed": "spd", "__lat": "lat", "__lon": "long"}
+    read = decoded.withColumns({"__ts": report_time(cols["tst"]), **{out: strict_double(cols[c]) for out, c in numbers.items()}})
+    ts, speed, lat, lon = (F.col(c) for c in ("__ts", *numbers))
     reason = (F.when(malformed, F.lit("malformed_json"))
               .when(~complete, F.lit("missing_field"))
               .when(ts.isNull(), F.lit("bad_timestamp"))
               .when(speed.isNull() | lat.isNull() | lon.isNull(), F.lit("bad_number"))
               .when(~valid_point(lat, lon), F.lit("bad_coordinate"))
               .when(_too_long(cols["desi"], cols["veh"]), F.lit("key_too_long")))
-    return decoded.select(
-        "id", "topic", "payload", "received_at",
-        cols["desi"].alias("route_number"), cols["veh"].alias("vehicle_number"),
-        lat.alias("latitude"), lon.alias("longitude"), speed.alias("speed"),
-        ts.alias("timestamp"), reason.alias("reason"))
+    judged = F.struct(cols["desi"].alias("route_number"), cols["veh"].alias("vehicle_number"), lat.alias("latitude"),
+                      lon.alias("longitude"), speed.alias("speed"), ts.alias("timestamp"), reason.alias("reason"))
+    return (read.select("id", "topic", "payload", "received_at", F.explode(F.array(judged)).alias("__judged"))
+            .select("id", "topic", "payload", "received_at", "__judged.*"))
 
 
 def accepted_positions(classified: DataFrame) -> DataFrame:

@@ -123,3 +123,18 @@ def test_text_after_an_object_or_a_number_is_refused(spark):
     texts = spark.createDataFrame([("1.5", "2025-05-05T10:00:00Z"), ("1.5\n", "2025-05-05T10:00:00Z\n")], "n string, t string")
     read = texts.select(strict_double(F.col("n")).alias("n"), report_time(F.col("t")).isNull().alias("t")).collect()
     assert [(r.n, r.t) for r in read] == [(1.5, False), (None, True)]
+
+
+def test_accepted_reports_are_converted_once(spark, odd):
+    """Choosing accepted reports must not read their texts a second time."""
+    accepted = cleaning.accepted_positions(cleaning.clean_feed(feed_messages(spark, odd)))
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("[T ]") == 1
+
+
+def test_numbers_stay_as_written_under_escaped_names(spark):
+    """The payloads are made up for this test."""
+    payloads = [r'{"VP":{"lat":60.190530,"long":24.50}}', r'{"VP":{"loc":"}{","lat":60.190530 ,"long": 24.50}}',
+                r'{"VP":{"loc":"\"lat\":1,","lat":60.190530,"long":24.50}}',
+                r'{"VP":{"\u006cat":60.190530,"long":24.50}}']
+    rows = spark.createDataFrame(list(enumerate(payloads)), "id long, payload string")
+    assert [(r.lat, r.long) for r in cleaning.decode_payloads(rows).orderBy("id").collect()] == [("60.190530", "24.50")] * 4

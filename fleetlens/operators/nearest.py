@@ -1,12 +1,17 @@
 """Exact nearest reports and nearest vehicles for many points at once.
 
-Reports are counted once per cell of a latitude/longitude grid, at five cell
-sizes from 45 degrees down to about a kilometre.  Each point then descends
-through these counts.  At every size it keeps the cells that can still hold one
-of its n nearest: a cell with n reports (or n distinct vehicles) bounds how far
-the n-th can be, and whatever lies beyond that bound is dropped.  Only then is
-each point joined with the reports of the few small cells it has left, however
-far from them it lies; a point meets the whole history only if it asks for it.
+Reports are counted per cell of a latitude/longitude grid, at five cell sizes
+from 5.6 degrees down to ten metres.  Each point descends through these counts.
+At every size it keeps the cells that can still hold one of its n nearest: the
+nearest cells that together have n reports (or one with n distinct vehicles)
+bound how far the n-th can be, and whatever lies beyond that bound is dropped.
+A point stops at the size where its cells hold few more reports than it wants,
+and only then meets these reports.  So its work depends on n, not on how
+crowded the map is; a point meets the whole history only if it asks for it.
+
+A point that asks for more vehicles than any cell has would meet nearly all
+reports.  It looks at each vehicle's own cells first, and meets only the
+reports where that vehicle can have been nearest.
 
 Reports without a valid position share a cell of their own, which only points
 that want more than all valid ones keep; null distances come last.
@@ -17,7 +22,7 @@ task holds all candidates of a point that wants very many.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.config import checkpoint_root
@@ -26,9 +31,16 @@ from fleetlens.operators.ranking import with_global_position
 
 RESULT_COLUMNS = ["route_number", "vehicle_number", "speed", "latitude", "longitude", "distance"]
 
-# Cells halve three times per level: 45, 5.6, 0.7, 0.09 and 0.011 degrees.
-LEVELS = 5
-FINEST_DEG = 45.0 / 8 ** (LEVELS - 1)
+# Each cell has 16 x 16 smaller ones: 5.6, 0.35, 0.022, 0.0014 and 0.00009 degrees.
+LEVELS, _BITS = 5, 4
+COARSEST_DEG = 5.625
+FINEST_DEG = COARSEST_DEG / 2 ** (_BITS * (LEVELS - 1))
+
+# A point descends no further when its cells hold this many reports, or twice as many as it wants.
+FEW = 500
+# With more reports in its cells than this, a point that wants more vehicles than any cell has looks at the cells of
+# each vehicle, of this level.
+MANY, _VEHICLE_LEVEL = 20_000, 3
 
 # Metres per degree, at most: along a meridian and along the equator.
 _METRES_LAT, _METRES_LON = 111_700.0, 111_400.0
@@ -49,36 +61,63 @@ def _on_sphere(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column
     return 2 * _RADIUS * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
 
 
-def _parent(cell: str) -> Column:
-    return F.shiftright(F.col(cell), 3)
+def _up(cell: str, level: int) -> Column:
+    """The cell of a level that a finest cell lies in; -1 stays -1."""
+    return F.shiftright(F.col(cell), _BITS * (LEVELS - 1 - level))
 
 
-def _counts(units: DataFrame, key) -> list[DataFrame]:
-    """Per level, coarsest first: reports or distinct vehicles per cell, with the cell's parent."""
-    levels = []
-    for level in range(LEVELS):
-        size = F.count_distinct(F.struct(*key)) if key else F.sum("units")
-        cells = units.groupBy("cy", "cx").agg(size.alias("units"))
-        levels.append(cells.withColumns({"py": _parent("cy"), "px": _parent("cx")}))
-        units = (units.withColumns({"cy": _parent("cy"), "cx": _parent("cx")}) if key
-                 else cells.withColumns({"cy": _parent("cy"), "cx": _parent("cx")}))
-    return levels[::-1]
-
-
-def _descend(pairs: DataFrame, cells: DataFrame, size: float) -> DataFrame:
-    """Replace each point's cells by those of the next level that can hold one of its nearest."""
-    near = cells.join(pairs.withColumnsRenamed({"cy": "py", "cx": "px"}), ["py", "px"]).drop("py", "px")
-    lat, lon = (F.col("cy") + 0.5) * size - 90.0, (F.col("cx") + 0.5) * size - 180.0
-    near = near.withColumns({"edge": F.greatest(F.abs(lat) - size / 2, F.lit(0.0)),
-                             "middle": _on_sphere(lat, lon, F.col("plat"), F.col("plon"))})
-    half = F.lit(size / 2 * _METRES_LAT) + F.lit(size / 2 * _METRES_LON) * F.cos(F.radians("edge"))
-    half = half + F.col("middle") * _SPHERE_ERROR + 1
-    near = near.select("plat", "plon", "n", "reach", "cy", "cx", "units", (F.col("middle") - half).alias("least"),
-                       (F.col("middle") + half).alias("most")).checkpoint()
-    reach = near.groupBy("plat", "plon").agg(F.min(F.when(F.col("units") >= F.col("n"), F.col("most"))).alias("now"))
-    return (near.join(reach, ["plat", "plon"]).withColumn("reach", F.least("reach", "now"))
-            .where(F.col("reach").isNull() | (F.col("least") <= F.col("reach")))
-            .select("plat", "plon", "n", "reach", "cy", "cx"))
+def _bounds(cy: Column, cx: Column, level: int) -> tuple[Column, Column]:
+    """The least and the greatest distance that a report of a cell can have from the point ``plat, plon``."""
+    size = COARSEST_DEG / 2 ** (_BITS * level)
+    lat, lon = (cy + 0.5) * size - 90.0, (cx + 0.5) * size - 180.0
+    edge = F.greatest(F.abs(lat) - size / 2, F.lit(0.0))
+    middle = _on_sphere(lat, lon, F.col("plat"), F.col("plon"))
+    half = F.lit(size / 2 * _METRES_LAT) + F.lit(size / 2 * _METRES_LON) * F.cos(F.radians(edge))
+    half = half + middle * _SPHERE_ERROR + 1
+    return middle - half, middle + half
+
+
+def _counts(units: DataFrame, key, level: int) -> DataFrame:
+    """Reports per cell of a level, and with ``key`` its distinct vehicles, otherwise again the reports, as ``units``."""
+    cells = {"cy": _up("cy", level), "cx": _up("cx", level)}
+    if key:
+        units = units.withColumns(cells).groupBy("cy", "cx", *key).agg(F.sum("reports").alias("reports"))
+        return units.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("units"), F.sum("reports").alias("reports"))
+    units = units.withColumns(cells).groupBy("cy", "cx").agg(F.sum("reports").alias("reports"))
+    return units.withColumn("units", F.col("reports"))
+
+
+def _descend(pairs: DataFrame, cells: DataFrame, level: int, key) -> DataFrame:
+    """Replace each point's cells by those of ``level`` that can hold one of its nearest; ``ready`` if it need not go on."""
+    up = {"py": F.shiftright("cy", _BITS), "px": F.shiftright("cx", _BITS)} if level else {"py": F.lit(0), "px": F.lit(0)}
+    near = cells.withColumns(up).join(pairs.withColumnsRenamed({"cy": "py", "cx": "px"}), ["py", "px"])
+    least, most = _bounds(F.col("cy"), F.col("cx"), level)
+    near = near.select("plat", "plon", "n", "reach", "cy", "cx", "units", "reports", least.alias("least"), most.alias("most"))
+    point = Window.partitionBy("plat", "plon")
+    enough = F.col("units") if key else F.sum("units").over(point.orderBy("most", "cy", "cx"))
+    near = near.withColumn("bound", F.when(enough >= F.col("n"), F.col("most"))).withColumn("now", F.min("bound").over(point))
+    near = near.withColumn("reach", F.least("reach", "now")).where(F.col("reach").isNull() | (F.col("least") <= F.col("reach")))
+    near = near.withColumn("held", F.sum("reports").over(point))
+    # smaller cells bound a point no better if these do not
+    ready = F.col("now").isNull() | (F.col("held") <= F.greatest(F.lit(FEW), 2 * F.least("n", F.lit(1 << 60))))
+    return near.select("plat", "plon", "n", "reach", "held", F.lit(level).alias("level"), "cy", "cx",
+                       (ready | F.lit(level == LEVELS - 1)).alias("ready"))
+
+
+def _cells_by_vehicle(points: DataFrame, units: DataFrame, key) -> DataFrame:
+    """For each point and vehicle the cells where that vehicle can have been nearest the point."""
+    cells = units.select(*[F.col(k).alias(f"__{k}") for k in key],
+                         F.struct(_up("cy", _VEHICLE_LEVEL).alias("cy"), _up("cx", _VEHICLE_LEVEL).alias("cx")).alias("cell"))
+    cells = cells.groupBy(*[f"__{k}" for k in key]).agg(F.collect_set("cell").alias("cells"))
+
+    def bounded(cell: Column) -> Column:
+        least, most = _bounds(cell["cy"], cell["cx"], _VEHICLE_LEVEL)
+        return F.struct(cell["cy"].alias("cy"), cell["cx"].alias("cx"), least.alias("least"), most.alias("most"))
+
+    met = cells.crossJoin(points).withColumn("cells", F.transform("cells", bounded))
+    met = met.withColumn("reach", F.least("reach", F.array_min(F.transform("cells", lambda c: c["most"]))))
+    met = met.withColumn("cell", F.explode(F.filter("cells", lambda c: c["least"] <= F.col("reach"))))
+    return met.select("plat", "plon", "n", *[f"__{k}" for k in key], F.col("cell.cy").alias("cy"), F.col("cell.cx").alias("cx"))
 
 
 def nearest_for_points(points: DataFrame, history: DataFrame, key=None) -> DataFrame:
@@ -93,28 +132,43 @@ def nearest_for_points(points: DataFrame, history: DataFrame, key=None) -> DataF
     rows = history.select("id", *RESULT_COLUMNS[:-1]).withColumns({
         "cy": F.when(valid, _cell(F.col("latitude"), -90.0)).otherwise(F.lit(-1)),
         "cx": F.when(valid, _cell(F.col("longitude"), -180.0)).otherwise(F.lit(-1))})
-    placed = rows.where("cy >= 0")
-    units = (placed.select("cy", "cx", *key).distinct() if key
-             else placed.groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("units"))).checkpoint()
-    pairs = points.select("plat", "plon", F.col("n").cast("long").alias("n"), F.lit(None).cast("double").alias("reach"),
-                          F.lit(0).cast("long").alias("cy"), F.lit(0).cast("long").alias("cx"))
-    asked = pairs
-    for level, cells in enumerate(_counts(units, key)):
-        pairs = _descend(pairs, cells, 45.0 / 8 ** level)
-    pairs = pairs.checkpoint()
+    units = rows.where("cy >= 0").groupBy("cy", "cx", *(key or ())).agg(F.count(F.lit(1)).alias("reports")).checkpoint()
+    asked = points.select("plat", "plon", F.col("n").cast("long").alias("n"))
+    pairs = asked.select("*", F.lit(None).cast("double").alias("reach"), F.lit(0).cast("long").alias("cy"), F.lit(0).cast("long").alias("cx"))
+    found, levels = None, [0]
+    for level in range(LEVELS):
+        now = _descend(pairs, _counts(units, key, level), level, key).checkpoint()
+        ready = now.where("ready")
+        found, levels = ready if found is None else found.unionByName(ready), [*levels, level]
+        pairs = now.where("not ready").select("plat", "plon", "n", "reach", "cy", "cx")
+        if pairs.isEmpty():
+            break
     # a point without a bound wants at least all valid reports, and may need the others
-    bounded = pairs.where("reach is not null").select("plat", "plon").distinct()
-    unplaced = asked.join(bounded, ["plat", "plon"], "left_anti").withColumns({
-        "cy": F.lit(-1).cast("long"), "cx": F.lit(-1).cast("long")})
-    met = rows.join(pairs.unionByName(unplaced), ["cy", "cx"]).drop("cy", "cx")
+    bounded = found.where("reach is not null").select("plat", "plon").distinct()
+    unplaced = asked.join(bounded, ["plat", "plon"], "left_anti").select(
+        "plat", "plon", "n", F.lit(0).alias("level"), F.lit(-1).cast("long").alias("cy"), F.lit(-1).cast("long").alias("cx"))
+    apart = F.lit(bool(key)) & F.col("reach").isNull() & (F.col("held") > MANY)
+    many = found.where(apart)
+    cells = found.where(~apart).select("plat", "plon", "n", "level", "cy", "cx").unionByName(unplaced)
+    at = F.explode(F.array(*[F.struct(F.lit(x).alias("level"), _up("cy", x).alias("cy"), _up("cx", x).alias("cx")) for x in sorted(set(levels))]))
+    met = rows.withColumn("at", at).drop("cy", "cx").select("*", "at.*").drop("at").join(cells, ["level", "cy", "cx"]).drop("level", "cy", "cx")
+    if key and not many.isEmpty():
+        own = _cells_by_vehicle(many.select("plat", "plon", "n", "reach").distinct(), units, key)
+        placed = rows.where("cy >= 0").withColumns({"cy": _up("cy", _VEHICLE_LEVEL), "cx": _up("cx", _VEHICLE_LEVEL)})
+        same = (placed["cy"] == own["cy"]) & (placed["cx"] == own["cx"])
+        for k in key:
+            same = same & placed[k].eqNullSafe(own[f"__{k}"])
+        met = met.unionByName(placed.join(own, same).select(*met.columns))
+    met = met.checkpoint()
     met = with_geodesic_distance(met, F.col("latitude"), F.col("longitude"), F.col("plat"), F.col("plon"))
     met = met.withColumn("missing", F.col("distance").isNull())
     if key:
         best = F.min(F.struct("missing", "distance", "id", *[c for c in RESULT_COLUMNS if c != "distance"], "n"))
         grouped = met.select("*", *[F.col(k).alias(f"__{k}") for k in key]).groupBy("plat", "plon", *[f"__{k}" for k in key])
         met = grouped.agg(best.alias("best")).select("plat", "plon", "best.*")
-    numbered = with_global_position(met.select("plat", "plon", "n", "missing", "id", *RESULT_COLUMNS),
-                                    [F.col(c) for c in ("plat", "plon", "missing", "distance", "id")], "__at")
+    # kept, because ordering reads its input twice and distances are costly
+    met = met.select("plat", "plon", "n", "missing", "id", *RESULT_COLUMNS).checkpoint()
+    numbered = with_global_position(met, [F.col(c) for c in ("plat", "plon", "missing", "distance", "id")], "__at")
     numbered = numbered.checkpoint()
     starts = numbered.groupBy("plat", "plon").agg(F.min("__at").alias("__start"))
     return (numbered.join(starts, ["plat", "plon"]).withColumn("rank", F.col("__at") - F.col("__start") + 1)

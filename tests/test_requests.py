@@ -1,5 +1,9 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from fleetlens.functions.geodesy import with_geodesic_distance
+from fleetlens.operators import nearest
 from fleetlens.operators import proximity as prox
 from fleetlens.operators import requests as req
 from fleetlens.sources.tables import position_history, proximity_requests
@@ -87,3 +91,24 @@ def test_stored_requests(spark, sf001):
     history = position_history(spark, sf001)
     _check(spark, requests, history, "closest")
     _check(spark, requests, history, "unique-closest")
+
+
+def test_crowded_places_cost_no_more_than_the_answers(spark, monkeypatch):
+    """A point meets few more reports than it wants, however many lie around it."""
+    points = spark.createDataFrame([(60.205, 24.905, 3)], "plat double, plon double, n long")
+    met = []
+
+    def counted(rows, *points):
+        met.append(rows.count())
+        return with_geodesic_distance(rows, *points)
+
+    monkeypatch.setattr(nearest, "with_geodesic_distance", counted)
+    for key, n, step, most in ((None, 3, 1e-6, 1_000), (("vehicle_number",), 1_000, 1e-4, 15_000)):
+        reports = spark.range(30_000).selectExpr(
+            "id", "'M1' AS route_number", "string(id % 200) AS vehicle_number", f"60.2 + (id * 7919 % 10007) * {step}D AS latitude",
+            f"24.9 + (id * 104729 % 10009) * {step}D AS longitude", "1D AS speed").localCheckpoint()
+        found = nearest.nearest_for_points(points.withColumn("n", F.lit(n)), reports, key).orderBy("rank").collect()
+        one = prox.closest_vehicles if key else prox.closest_positions
+        wanted = one(reports, latitude=60.205, longitude=24.905, n=n).collect()
+        assert [r[3:] for r in found] == [tuple(r) for r in wanted]
+        assert met.pop() <= most

@@ -47,6 +47,25 @@ def test_places_at_the_edges_of_the_map(spark, radius_m):
     assert got == _plainly(reports.crossJoin(points), radius_m)
 
 
+def test_busy_places_need_few_exact_distances(spark, monkeypatch):
+    """Only pairs at the edge of a circle, and the nearest report of each route, are measured exactly."""
+    measured = []
+
+    def counted(rows, *places):
+        measured.append(rows.count())
+        return with_geodesic_distance(rows, *places)
+
+    points = spark.createDataFrame([(LAT + i * 1e-4, LON) for i in range(5)], "plat double, plon double")
+    reports = spark.range(5_000).select(
+        "id", F.lit("M1").alias("route_number"), (F.col("id") % 50).cast("string").alias("vehicle_number"),
+        (LAT + (F.col("id") * 7919 % 5003 - 2500) * 2e-6).alias("latitude"), (LON + (F.col("id") * 7907 % 4999 - 2500) * 4e-6).alias("longitude"),
+        F.lit(1.5).alias("speed"), F.lit(AT).alias("timestamp")).checkpoint()
+    monkeypatch.setattr(surroundings, "with_geodesic_distance", counted)
+    got = {tuple(r[:3]): tuple(r[3:]) for r in surroundings.routes_near(points, reports, 400.0).collect()}
+    assert got == _plainly(reports.crossJoin(points), 400.0)
+    assert sum(measured) < 100
+
+
 def test_a_small_area_reads_few_folders(spark, sf001, scratch, monkeypatch):
     reports = cleaning.clean_position_history(position_history(spark, sf001))
     folder = os.path.join(scratch, "by-place")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.config import checkpoint_root
+from fleetlens.config import checkpoint_root, work_dir
 from fleetlens.functions.geodesy import MIN_CURVATURE_RADIUS, with_geodesic_distance
 from fleetlens.functions.parsing import millis_between
 
@@ -95,7 +95,11 @@ def nearest_at_their_time(asked: DataFrame, reports: DataFrame) -> DataFrame:
     second = F.floor(F.col("moment") / 1_000_000)
     lengths = F.sequence(F.lit(0), F.lit(max(1, last // 1_000_000).bit_length()))
     moments = asked.withColumn("block", F.explode(F.transform(lengths, lambda k: _block(k, F.floor(second / F.pow(F.lit(2.0), k))))))
-    spans = standing_spans(reports.where(F.greatest(F.unix_micros("received_at"), F.unix_micros("timestamp")) <= last))
+    # stored once: the spans read the reports three times, and cleaning the feed costs more than all the rest
+    reports = reports.where(F.greatest(F.unix_micros("received_at"), F.unix_micros("timestamp")) <= last).select(*_REPORT, "received_at")
+    path = work_dir(asked.sparkSession, "counting-reports")
+    reports.write.parquet(path)
+    spans = standing_spans(asked.sparkSession.read.schema(reports.schema).parquet(path))
     until = F.coalesce("until", F.lit(last + 1))
     spans = spans.withColumn("block", F.explode(_blocks_of_span(F.floor(F.col("since") / 1_000_000), F.floor((until - 1) / 1_000_000))))
     # what stood at no moment that anyone asked about is not needed

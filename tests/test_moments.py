@@ -1,6 +1,8 @@
 """Nearest vehicles at the time of asking, against one request after the other in plain Python."""
 
 import datetime as dt
+import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +67,17 @@ def test_late_reports_and_later_messages(spark):
     early = asked.where(F.col("requested_at") < F.lit(at(15)))
     known = _answers(moments.nearest_at_their_time(early, reports.where(F.col("received_at") < F.lit(at(15)))))
     assert known == {key: got[key] for key in known} and known
+
+
+def test_reports_are_made_once(spark, odd, scratch):
+    """Cleaning the feed costs more than the search, so the search must not ask for it again."""
+    def marked(batches):
+        open(os.path.join(scratch, uuid.uuid4().hex), "w").close()
+        yield from batches
+
+    requests = proximity_requests(spark, odd)
+    asked = (validate_proximity_requests(requests).where("error is null")
+             .join(requests.select("request_id", "requested_at"), "request_id"))
+    reports = cleaning.clean_feed(feed_messages(spark, odd)).where("reason is null").checkpoint().coalesce(1)
+    assert moments.nearest_at_their_time(asked, reports.mapInArrow(marked, reports.schema)).count() > 0
+    assert len(os.listdir(scratch)) == 1

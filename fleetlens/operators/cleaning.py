@@ -18,6 +18,8 @@ re-sent reports are kept, each judged on its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,6 +148,20 @@ def clean_feed(messages: DataFrame) -> DataFrame:
     return classify_messages(filter_journey_topic(messages))
 
 
+def may_be_on_routes(messages: DataFrame, routes: Sequence[str]) -> DataFrame:
+    """``messages`` without those whose payload cannot name any of the ``routes``, found without decoding it.
+
+    A route of letters and digits stands in the payload as it is, unless it is written with escapes; payloads with a
+    backslash therefore stay.  What stays may still be on another route.
+    """
+    if not all(route.isalnum() for route in routes):
+        return messages
+    named = F.col("payload").contains("\\")
+    for route in routes:
+        named = named | F.col("payload").contains(route)
+    return messages.where(named)
+
+
 def history_reason(width: int = KEY_WIDTH) -> Column:
     """The first ingest rule a stored position row breaks, or null."""
     required = ["route_number", "vehicle_number", "latitude", "longitude", "speed", "timestamp"]

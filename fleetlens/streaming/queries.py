@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators import visits
-from fleetlens.operators.cleaning import accepted_positions, clean_feed
+from fleetlens.operators.cleaning import accepted_positions, clean_feed, may_be_on_routes
 from fleetlens.operators.proximity import with_distance
 from fleetlens.operators.speeds import OBSERVATION_KEYS, geofence_reports
 from fleetlens.operators.summary import batch_totals
@@ -167,7 +167,7 @@ def visit_stream(messages: DataFrame, table: ChangedTable, checkpoint: str, *, l
     def publish(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch.sparkSession, batch_id):
             return
-        near = geofence_reports(accepted_positions(clean_feed(batch)), latitude=latitude, longitude=longitude,
+        near = geofence_reports(accepted_positions(clean_feed(may_be_on_routes(batch, routes))), latitude=latitude, longitude=longitude,
                                 radius_m=radius_m, routes=routes)
         parts = visits.visit_parts(near, gap_s).persist()
         table.publish(visits.changed_visits(table.read(batch.sparkSession), parts, gap_s), batch_id)

@@ -81,3 +81,25 @@ def test_visit_stream_survives_restart(spark, sf001, scratch):
     want = visits.join_parts(visits.visit_parts(near)).select(*queries.VISIT_STATE.names).collect()
     assert want
     _same_rows(queries.visit_table(out).read(spark).collect(), want)
+
+
+def test_visit_stream_decodes_only_payloads_that_may_count(spark, sf001, scratch, monkeypatch):
+    # some routes are written with an escape, made up for the test
+    escaped = F.regexp_replace("payload", '"desi":"M1"', r'"desi":"\\\\u004d1"')
+    messages = feed_messages(spark, sf001).withColumn("payload", F.when(F.col("id") % 2 == 0, escaped).otherwise(F.col("payload")))
+    assert messages.where(F.col("payload").contains("u004d1")).count() > 0
+    circle, landing, decoded = dict(latitude=LAT, longitude=LON, radius_m=400.0, routes=("M1", "M2")), os.path.join(scratch, "landing"), []
+    messages.coalesce(1).write.parquet(landing)
+    near = speeds.geofence_reports(cleaning.accepted_positions(cleaning.clean_feed(messages)), **circle)
+    want = visits.join_parts(visits.visit_parts(near)).select(*queries.VISIT_STATE.names).collect()
+
+    def counted(batch):
+        decoded.append(batch.count())
+        return cleaning.clean_feed(batch)
+
+    monkeypatch.setattr(queries, "clean_feed", counted)
+    table = queries.visit_table(os.path.join(scratch, "visits"))
+    queries.visit_stream(_stream(spark, messages, landing), table, os.path.join(scratch, "checkpoint"), **circle).awaitTermination()
+    assert want
+    _same_rows(table.read(spark).collect(), want)
+    assert sum(decoded) < messages.count() / 2

@@ -1,5 +1,7 @@
 """Document operators against brute-force versions, on small made-up texts with odd rows."""
 
+import contextlib
+import io
 import itertools
 import random
 import re
@@ -9,7 +11,7 @@ import numpy as np
 import pytest
 from fleetlens.llm import decontamination, line_dedup, near_duplicates
 from fleetlens.llm.components import components
-from fleetlens.llm.tables import send_package
+from fleetlens.llm.tables import kept, send_package
 
 SCHEMA = "doc_id long, text string, node long, kept boolean, n_lines string, __keepsake int"
 
@@ -122,3 +124,19 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7), (None, 3), (101, 100)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
+
+
+def test_components_are_found_by_small_queries(spark, monkeypatch):
+    """A query that spans several steps reads its input many times over, and planning it fills the driver's memory."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+    exchanges = []
+
+    def explained(df, name):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            df.explain()
+        exchanges.append(plan.getvalue().count("Exchange"))
+        return kept(df, name)
+
+    monkeypatch.setattr("fleetlens.llm.components.kept", explained)
+    assert {r.component for r in components(links).collect()} == {0}
+    assert 0 < max(exchanges) <= 12

@@ -112,3 +112,22 @@ def test_crowded_places_cost_no_more_than_the_answers(spark, monkeypatch):
         wanted = one(reports, latitude=60.205, longitude=24.905, n=n).collect()
         assert [r[3:] for r in found] == [tuple(r) for r in wanted]
         assert met.pop() <= most
+
+
+def test_spread_vehicles_cost_no_more_than_the_answers(spark, monkeypatch):
+    """A point that wants more vehicles than any street corner has does not meet the whole district."""
+    met = []
+
+    def counted(rows, *points):
+        met.append(rows.count())
+        return with_geodesic_distance(rows, *points)
+
+    monkeypatch.setattr(nearest, "with_geodesic_distance", counted)
+    reports = spark.range(30_000).selectExpr(
+        "id", "'M1' AS route_number", "string(id % 3000) AS vehicle_number", "60.1 + (id * 7919 % 10007) * 2e-5D AS latitude",
+        "24.8 + (id * 104729 % 10009) * 2e-5D AS longitude", "1D AS speed").localCheckpoint()
+    points = spark.createDataFrame([(60.205, 24.905, 60)], "plat double, plon double, n long")
+    found = nearest.nearest_for_points(points, reports, ("vehicle_number",)).orderBy("rank").collect()
+    wanted = prox.closest_vehicles(reports, latitude=60.205, longitude=24.905, n=60).collect()
+    assert [r[3:] for r in found] == [tuple(r) for r in wanted]
+    assert met.pop() <= 120

@@ -33,6 +33,8 @@ _MISS = 1e-6
 #: Rows of a bucket, and documents of a family, that meet in one block.
 _BUCKET_BLOCK, _FAMILY_BLOCK = 20_000, 256
 _COLUMNS = 4096
+#: Up to so many ids of documents in families go to every executor, so that the texts of all others stay where they are.
+_SENT = 2_000_000
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -170,6 +172,12 @@ class Families(NamedTuple):
 EQUAL = ["n_shingles", "d1", "d2"]
 
 
+def _shared(members: DataFrame) -> DataFrame:
+    """The rows whose ``bucket`` has others.  Most have none, so sketches are only added to what this returns."""
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes.where("size > 1"), "bucket", "left_semi")
+
+
 def candidate_families(docs: DataFrame, shingle: int, percent: int) -> Families:
     """Which documents may be linked, directly or over others; similar ones share a family."""
     bands, rows = banding(percent / 100)
@@ -177,16 +185,24 @@ def candidate_families(docs: DataFrame, shingle: int, percent: int) -> Families:
         _signatures(shingle, bands, rows),
         "doc_id long, n_shingles long, d1 long, d2 long, bits binary, buckets array<long>"), "signatures")
     classes = signed.where("n_shingles > 0").groupBy(*EQUAL).agg(F.min("doc_id").alias("first"))
-    firsts = (signed.where("n_shingles > 0").join(classes, EQUAL)
-              .where("doc_id = first").dropDuplicates(["doc_id"]))
-    buckets = firsts.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles", "bits")
+    # equal sets have equal signatures
+    firsts = (signed.where("n_shingles > 0").groupBy(*EQUAL)
+              .agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("buckets").alias("buckets")).where("doc_id is not null"))
+    buckets = kept(_shared(firsts.select(F.explode("buckets").alias("bucket"), "doc_id"))
+                   .join(firsts.select("doc_id", "n_shingles", "bits"), "doc_id"), "buckets")
     near = _family_links(percent, _most_differing(-(-bands * rows // 8) * 8, percent / 100))
     return Families(signed, classes, components(links_within(buckets, "bucket", _BUCKET_BLOCK, near)))
 
 
+def _with_family(docs: DataFrame, families: DataFrame) -> DataFrame:
+    """The documents that have a ``family``; few do, and the texts of the others are not shuffled."""
+    families = families.withColumnsRenamed({"node": "doc_id", "component": "family"})
+    return docs.join(F.broadcast(families) if families.count() <= _SENT else families, "doc_id")
+
+
 def family_sets(docs: DataFrame, families: DataFrame, shingle: int) -> DataFrame:
     """The documents that have a family: ``doc_id, family, shingles``, their sets as sorted 64-bit hashes."""
-    members = docs.join(families.withColumnsRenamed({"node": "doc_id", "component": "family"}), "doc_id").dropDuplicates(["doc_id"])
+    members = _with_family(docs, families).dropDuplicates(["doc_id"])
     return kept(members.mapInArrow(_shingles(shingle), "doc_id long, family long, shingles binary"), "shingles")
 
 

@@ -68,3 +68,34 @@ def test_components_equal_all_pairs(spark, monkeypatch, join, block):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similarity_join.similar_documents(docs).collect() == []
+
+
+def test_texts_without_a_family_are_not_shuffled(spark, monkeypatch, capsys):
+    docs = spark.range(1_000).selectExpr("id AS doc_id", "string(id) AS text")
+    families = spark.createDataFrame([(3, 1), (1, 1)], "node long, component long")
+    monkeypatch.setattr(near_duplicates, "_SENT", 1)
+    many = near_duplicates._with_family(docs, families)
+    monkeypatch.setattr(near_duplicates, "_SENT", 2)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = near_duplicates._with_family(docs, families)
+        few.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(few.collect()) == sorted(many.collect()) == [(1, "1", 1), (3, "3", 1)]
+
+
+def test_sketches_are_only_added_to_shared_buckets(spark, monkeypatch):
+    met = []
+
+    def counted(rows, group, *args):
+        met.append(rows.count())
+        return grouped.links_within(rows, group, *args)
+
+    monkeypatch.setattr(near_duplicates, "links_within", counted)
+    texts = ["one two three four five six", "one two three four five six", *(f"only{i} here{i} and nowhere else" for i in range(50))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    near_duplicates.candidate_families(docs, 5, 80)
+    assert met == [0]

@@ -69,7 +69,9 @@ def _is_alone(payload: Column) -> Column:
         return F.json_array_length(F.concat(F.lit("["), payload, F.lit(after)))
 
     alone = (elements("]") == 1) & (~payload.contains("]") | (elements(",0]") == 2))
-    return payload.rlike(_TWO_BRACES) | payload.rlike(_ONE_FLAT_OBJECT) | F.coalesce(alone, F.lit(False))
+    # As branches, the later tests run only for payloads that fail the earlier ones.
+    return (F.when(payload.rlike(_TWO_BRACES), F.lit(True)).when(payload.rlike(_ONE_FLAT_OBJECT), F.lit(True))
+            .otherwise(F.coalesce(alone, F.lit(False))))
 
 
 def _with_numbers_quoted(payload: Column) -> Column:
@@ -93,7 +95,7 @@ def decode(payload: Column) -> Column:
     corrupt = parsed[_CORRUPT].isNotNull()
     # Only rows flagged corrupt are parsed again, to see whether the object
     # itself is fine and merely its VP member is not an object.
-    reparsed = F.from_json(quoted, _RAW_ENVELOPE, _STRICT_JSON)
+    reparsed = F.from_json(F.when(corrupt, quoted), _RAW_ENVELOPE, _STRICT_JSON)
     malformed = (payload.isNull() | parsed.isNull() | ~_is_alone(payload)
                  | (corrupt & F.when(corrupt, reparsed[_CORRUPT].isNotNull() | reparsed.isNull())))
     vp = parsed["VP"]

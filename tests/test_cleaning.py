@@ -138,3 +138,19 @@ def test_numbers_stay_as_written_under_escaped_names(spark):
                 r'{"VP":{"\u006cat":60.190530,"long":24.50}}']
     rows = spark.createDataFrame(list(enumerate(payloads)), "id long, payload string")
     assert [(r.lat, r.long) for r in cleaning.decode_payloads(rows).orderBy("id").collect()] == [("60.190530", "24.50")] * 4
+
+
+def test_usual_payloads_are_parsed_once(spark, monkeypatch):
+    """A well-formed report is neither parsed a second time nor examined for text after it.  The payload is made up."""
+    from fleetlens.functions import payload
+
+    def refuse(text):
+        return F.when(text.isNotNull(), F.raise_error(F.lit("parsed again")).cast("string"))
+
+    parse, length = F.from_json, F.json_array_length
+    monkeypatch.setattr(F, "from_json", lambda text, schema, options: parse(
+        refuse(text) if schema is payload._RAW_ENVELOPE else text, schema, options))
+    monkeypatch.setattr(F, "json_array_length", lambda text: length(refuse(text)))
+    rows = spark.createDataFrame([(0, '{"VP":{"desi":"5","lat":60.190530}}')], "id long, payload string")
+    got = cleaning.decode_payloads(rows).first()
+    assert (got.malformed, got.vp_present, got.desi, got.lat) == (False, True, "5", "60.190530")
